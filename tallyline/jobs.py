@@ -21,8 +21,8 @@ from tallyline.config import (
     ReconConfig,
 )
 from tallyline.operators.notices import credited_transfers
-from tallyline.plans import recon, reports, statement
-from tallyline.session import apply_runtime_defaults, output_folder
+from tallyline.plans import analytics, breaks, holders, recon, reports, state, statement
+from tallyline.session import apply_runtime_defaults, output_folder, run_folder
 from tallyline.sources import sinks
 from tallyline.sources.tables import Tables
 
@@ -171,8 +171,9 @@ def run_recon_backfill(
     t = _tables(spark, tables_dir)
     root = output_root or output_folder(spark, "recon_backfill")
     df = recon.three_way_recon(t.ledger, t.holders, t.notices, t.settlements, first, last, cfg)
-    sinks.replace_dates(df, root, DateRange(first, last).days)
-    return sinks.read_dates(spark, root, DateRange(first, last).days).select(
+    days = DateRange(first, last).days
+    sinks.replace_dates(df, root, days, column="business_date")
+    return sinks.read_dates(spark, root, days, column="business_date").select(
         "business_date", *recon.RECON_COLUMNS
     )
 
@@ -227,12 +228,7 @@ def run_control_totals(
     root = output_root or output_folder(spark, "control_totals")
     df = reports.control_totals(t.ledger, log, t.notices, business_date, bank_date, cfg)
     sinks.replace_date(df, root, business_date)
-    back = sinks.read_date(spark, root, business_date)
-    from pyspark.sql import functions as F
-
-    return back.select(
-        F.lit(business_date).alias("business_date"), *reports.CONTROL_COLUMNS[1:]
-    )
+    return sinks.read_date(spark, root, business_date).select(*reports.CONTROL_COLUMNS)
 
 
 def run_control_totals_complete(
@@ -262,3 +258,225 @@ def run_credited_transfers(
     spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
     return credited_transfers(_tables(spark, tables_dir).notices, cfg)
+
+
+# ---------------------------------------------------------------- breaks
+
+
+def _credited(t: Tables, cfg: ReconConfig) -> DataFrame:
+    return credited_transfers(t.notices, cfg)
+
+
+def run_gateway_without_ledger(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.gateway_without_ledger(_credited(t, cfg), t.ledger, cfg)
+
+
+def run_ledger_without_gateway(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.ledger_without_gateway(t.ledger, t.notices, cfg)
+
+
+def run_credit_without_bank(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.credit_without_bank(_credited(t, cfg), t.settlements)
+
+
+def run_bank_without_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.bank_without_gateway(t.settlements, t.notices)
+
+
+def run_amount_mismatch_breaks(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.amount_mismatch_breaks(_credited(t, cfg), t.ledger, cfg)
+
+
+def run_cross_day_matches(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.cross_day_matches(_credited(t, cfg), t.ledger, cfg)
+
+
+def run_break_aging(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_LAST_DATE,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.break_aging(_credited(t, cfg), t.ledger, as_of, cfg)
+
+
+def run_returned_without_reversal(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.returned_without_reversal(t.notices, t.ledger, cfg)
+
+
+def run_client_mismatch(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    current = holders.holder_current_mapping(t.holders)
+    return breaks.client_mismatch(_credited(t, cfg), t.ledger, current, cfg)
+
+
+def run_double_credit_detection(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return breaks.double_credit_detection(_tables(spark, tables_dir).ledger, cfg)
+
+
+def run_loan_reversal_pairs(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return breaks.loan_reversal_pairs(_tables(spark, tables_dir).ledger, cfg)
+
+
+def run_orphan_ledger_wallets(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breaks.orphan_ledger_wallets(t.ledger, t.holders, cfg)
+
+
+def run_label_daily_totals(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return breaks.label_daily_totals(_tables(spark, tables_dir).ledger, cfg)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def run_retailer_daily_topups(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.retailer_daily_topups(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_top_retailers_monthly(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.top_retailers_monthly(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_hourly_rail_volume(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.hourly_rail_volume(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_agent_daily_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.agent_daily_settlement(_tables(spark, tables_dir).settlements)
+
+
+def run_monthly_source_rollup(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return analytics.monthly_source_rollup(_credited(t, cfg), t.ledger, t.settlements, cfg)
+
+
+def run_wallet_topup_running_total(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.wallet_topup_running_total(_tables(spark, tables_dir).ledger, cfg)
+
+
+def run_notification_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.notification_delay_profile(_tables(spark, tables_dir).notices)
+
+
+def run_retailer_topup_velocity(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.retailer_topup_velocity(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_rail_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rail_daily_totals(_tables(spark, tables_dir).notices)
+
+
+def run_approx_distinct_payers(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.approx_distinct_payers(_tables(spark, tables_dir).notices, cfg)
+
+
+def run_approx_amount_quantiles(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.approx_amount_quantiles(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_heavy_hitter_clients(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    return analytics.heavy_hitter_clients(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_audit_sample(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    return analytics.audit_sample(_credited(_tables(spark, tables_dir), cfg), fraction, seed)
+
+
+def run_duplicate_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.duplicate_notifications(_tables(spark, tables_dir).notices)
+
+
+def run_rrn_agent_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rrn_agent_fanout(_tables(spark, tables_dir).settlements)
+
+
+def run_statement_vs_settlement(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    backfill = statement.statement_backfill(t.statement_lines, cfg)
+    return analytics.statement_vs_settlement(backfill, t.settlements, cfg)
+
+
+def run_notification_latest_status(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """Upsert every notice into a new latest-status state table and return it."""
+    t = _tables(spark, tables_dir)
+    root = output_root or run_folder(spark, "notification_latest_status")
+    return state.upsert_latest_status(spark, t.notices, root, cfg)
+
+
+# ---------------------------------------------------------------- holders
+
+
+def run_holder_current_mapping(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Write the current wallet-holder mapping, replacing the previous one."""
+    t = _tables(spark, tables_dir)
+    root = output_root or output_folder(spark, "holder_current_mapping")
+    holders.holder_current_mapping(t.holders).write.mode("overwrite").parquet(root)
+    return spark.read.parquet(root)
+
+
+def run_wallet_mapping_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holders.wallet_mapping_conflicts(_tables(spark, tables_dir).holders)
+
+
+def run_retailer_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyline.session import shared_dir
+
+    shared_dir(spark)
+    return holders.retailer_entity_clusters(_tables(spark, tables_dir).holders)

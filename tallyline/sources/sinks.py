@@ -1,6 +1,7 @@
 """Output sinks: Parquet datasets partitioned by business date.
 
-Every daily output is a folder ``<root>/business_date=YYYY-MM-DD``. A run
+Every daily output is a folder ``<root>/report_date=YYYY-MM-DD`` (a key of
+its own, as some reports carry a nullable ``business_date`` column). A run
 for date D replaces exactly that folder with Spark's overwrite save mode,
 which also clears it when D's result is empty; other dates are never
 touched, so reruns are idempotent and backfills can be split freely.
@@ -13,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DATE_COLUMN = "business_date"
+DATE_COLUMN = "report_date"
 
 
 def partition_path(root: str, day: dt.date, column: str = DATE_COLUMN) -> str:
@@ -23,8 +24,7 @@ def partition_path(root: str, day: dt.date, column: str = DATE_COLUMN) -> str:
 def replace_date(df: DataFrame, root: str, day: dt.date, column: str = DATE_COLUMN) -> None:
     """Replace the rows of one date with ``df`` (which holds only that date).
 
-    ``df`` may or may not carry the date column; it is dropped because the
-    folder name holds it.
+    A column named like the folder key is dropped, as the folder holds it.
     """
     out = df.drop(column) if column in df.columns else df
     out.write.mode("overwrite").parquet(partition_path(root, day, column))
