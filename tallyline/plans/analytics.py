@@ -130,25 +130,50 @@ def wallet_topup_running_total(ledger: DataFrame, cfg: ReconConfig = DEFAULT) ->
     )
 
 
-def notification_delay_profile(notices: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Arrival delay of notices per (date, rail) with exact nearest-rank percentiles.
+def nearest_rank(
+    df: DataFrame, group: list[str], value: str, percents: dict[str, int]
+) -> DataFrame:
+    """Exact nearest-rank percentiles of ``value`` per group.
 
-    ``percentile_disc`` returns the smallest delay whose cumulative share
-    reaches q, which is the delay at position ceil(q x n); its partial
-    aggregates are value counts, which merge on the map side.
+    The value at position ceil(p x n / 100) of the sorted values, with the
+    position computed in integers. Rows are first counted per (group,
+    value), so the window that accumulates counts sees one row per distinct
+    value of a group, never the group's rows.
     """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*group).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cum = counts.withColumn("_cum", F.sum("_c").over(order)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(*group))
+    )
+    picks = []
+    for name, p in percents.items():
+        position = F.floor((F.col("_n") * p + 99) / 100)
+        prev = F.col("_cum") - F.col("_c")
+        hit = (prev < position) & (F.col("_cum") >= position)
+        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return cum.groupBy(*group).agg(*picks)
+
+
+def notification_delay_profile(notices: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Arrival delay of notices per (date, rail) with exact nearest-rank percentiles."""
     delays = notices.where(F.col("transfer_type").isNotNull()).select(
         F.to_date("transfer_timestamp").alias("business_date"),
         F.col("transfer_type").alias("rail"),
         seconds_between("transfer_timestamp", "received_at").alias("delay"),
     )
-    return delays.groupBy("business_date", "rail").agg(
+    keys = ["business_date", "rail"]
+    stats = delays.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("notices"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("p50"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("p95"),
         F.max("delay").alias("max_delay"),
         F.count_if(F.col("delay") > late_after_seconds).alias("late_notices"),
     )
+    ranks = nearest_rank(delays, keys, "delay", {"p50": 50, "p95": 95})
+    return stats.join(ranks, keys).select(
+        *keys, "notices", F.col("p50").cast("bigint").alias("p50"),
+        F.col("p95").cast("bigint").alias("p95"), "max_delay", "late_notices",
+    )
 
 
 def retailer_topup_velocity(credited: DataFrame, window_seconds: int = 3600) -> DataFrame:
