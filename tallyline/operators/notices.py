@@ -77,38 +77,27 @@ def credited_transfers(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFr
     )
 
 
-def latest_status(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
-    """Each request's latest known notice, as an upsert of notices would leave it.
-
-    The winner has the latest ``received_at``; ties go to the status
-    precedence (unknown statuses after the configured ones), then the
-    largest transfer time, then the smallest transfer number with NULL
-    last. Descending keys are negated so that one ``min`` over an ordered
-    struct picks the winner: applying the notices in any order or in
-    batches gives the same row, and exact repeats collapse.
+def latest_notice_order(cfg: ReconConfig = DEFAULT) -> Column:
+    """Struct whose ``min`` is a request's latest notice, carrying its columns.
+
+    Order: latest ``received_at``, then the status precedence (unknown
+    statuses after the configured ones), then the latest transfer time,
+    then the smallest transfer number with NULL last; notices still tied
+    prefer non-NULL client, rail and amount. Descending keys are negated,
+    so one ``min`` decides, whatever order or batching the notices come in.
     """
-    order = F.struct(
+    def nn(name: str) -> list[Column]:
+        return [F.col(name).isNull().alias(f"{name}_null"), F.col(name).alias(name)]
+
+    return F.struct(
         (-epoch_micros("received_at")).alias("k1"),
         (-status_rank(F.col("status"), cfg)).alias("k2"),
+        F.col("status").alias("status"),
         (-epoch_micros("transfer_timestamp")).alias("k3"),
-        F.col("transfer_unique_no").isNull().alias("k4"),
-        F.col("transfer_unique_no").alias("k5"),
-        "client_id", "transfer_type", "status", "transfer_amt",
-        "transfer_timestamp", "received_at",
-    )
-    best = (
-        notices.where(F.col("request_id").isNotNull())
-        .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("notices"), F.min(order).alias("w"))
-    )
-    return best.select(
-        "request_id",
-        F.col("w.client_id").alias("client_id"),
-        F.col("w.k5").alias("transfer_unique_no"),
-        F.col("w.transfer_type").alias("transfer_type"),
-        F.col("w.status").alias("status"),
-        F.col("w.transfer_amt").alias("transfer_amt"),
-        F.col("w.transfer_timestamp").alias("transfer_timestamp"),
-        F.col("w.received_at").alias("received_at"),
-        F.col("notices").cast("bigint").alias("notices"),
+        *nn("transfer_unique_no"),
+        *nn("client_id"),
+        *nn("transfer_type"),
+        *nn("transfer_amt"),
+        F.col("transfer_timestamp").alias("transfer_timestamp"),
+        F.col("received_at").alias("received_at"),
     )

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
-from tallyline.functions.dates import epoch_micros
-from tallyline.operators.notices import status_rank
+from tallyline.operators.notices import latest_notice_order
 
 
 def _fs(spark: SparkSession, root: str):
@@ -58,17 +57,10 @@ def write_next(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
 
 def _notice_candidates(notices: DataFrame, cfg: ReconConfig) -> DataFrame:
-    order = F.struct(
-        (-epoch_micros("received_at")).alias("k1"),
-        (-status_rank(F.col("status"), cfg)).alias("k2"),
-        (-epoch_micros("transfer_timestamp")).alias("k3"),
-        F.col("transfer_unique_no").isNull().alias("k4"),
-        F.col("transfer_unique_no").alias("transfer_unique_no"),
-        "client_id", "transfer_type", "status", "transfer_amt", "transfer_timestamp",
-        "received_at",
-    )
     return notices.where(F.col("request_id").isNotNull()).select(
-        "request_id", F.lit(1).cast("bigint").alias("notices"), order.alias("best")
+        "request_id",
+        F.lit(1).cast("bigint").alias("notices"),
+        latest_notice_order(cfg).alias("best"),
     )
 
 
