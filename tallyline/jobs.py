@@ -22,13 +22,14 @@ from tallyline.config import (
 )
 from tallyline.operators.notices import credited_transfers
 from tallyline.plans import analytics, breaks, holders, recon, reports, state, statement
-from tallyline.session import apply_runtime_defaults, output_folder, run_folder
+from tallyline.session import apply_runtime_defaults, output_folder, run_folder, shared_dir
 from tallyline.sources import sinks
 from tallyline.sources.tables import Tables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     apply_runtime_defaults(spark)
+    shared_dir(spark)
     return Tables(spark, tables_dir)
 
 
@@ -476,7 +477,59 @@ def run_wallet_mapping_conflicts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_retailer_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tallyline.session import shared_dir
-
-    shared_dir(spark)
     return holders.retailer_entity_clusters(_tables(spark, tables_dir).holders)
+
+
+# ---------------------------------------------------------------- daily pipeline
+
+
+def run_daily_recon_run(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date = DEFAULT_BUSINESS_DATE + dt.timedelta(days=1),
+    output_root: str | None = None,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """The daily entry point: business date = run date - 1, five outputs, manifest."""
+    from tallyline.plans import daily
+
+    _tables(spark, tables_dir)
+    root = output_root or run_folder(spark, "daily_recon")
+    return daily.daily_recon_run(spark, tables_dir, run_date, root, cfg)
+
+
+def run_backfill_restart(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = DEFAULT_FIRST_DATE,
+    last: dt.date = DEFAULT_LAST_DATE,
+    output_root: str | None = None,
+    chunk_days: int = 31,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """Run the daily job over a range, resuming after completed dates; returns the manifest."""
+    from tallyline.plans import daily
+
+    _tables(spark, tables_dir)
+    root = output_root or run_folder(spark, "daily_recon")
+    return daily.backfill(spark, tables_dir, first, last, root, chunk_days, cfg)
+
+
+HISTORY_RUNS = (
+    dt.date(2024, 1, 16), dt.date(2024, 1, 15), dt.date(2024, 1, 16), dt.date(2024, 1, 17),
+)
+
+
+def run_recon_history_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    days: tuple[dt.date, ...] = HISTORY_RUNS,
+    output_root: str | None = None,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """Merge each date's reconciliation into a history table, in the order given."""
+    from tallyline.plans import daily
+
+    _tables(spark, tables_dir)
+    root = output_root or run_folder(spark, "recon_history")
+    return daily.history_upsert(spark, tables_dir, list(days), root, cfg)

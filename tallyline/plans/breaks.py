@@ -20,7 +20,10 @@ from tallyline.functions.text import near_label
 from tallyline.operators.settlements import distinct_settlements
 
 MONEY = "decimal(38,2)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _recharges(ledger: DataFrame, cfg: ReconConfig) -> DataFrame:
@@ -124,7 +127,7 @@ def amount_mismatch_breaks(
     """Credited transfers whose net wallet credit differs from the notified amount."""
     by_ref = _ledger_by_reference(ledger, cfg).where(F.col("recharge_rows") > 0)
     ledger_amount = (
-        F.coalesce(F.col("recharged"), ZERO) - F.coalesce(F.col("reversed"), ZERO)
+        F.coalesce(F.col("recharged"), _zero()) - F.coalesce(F.col("reversed"), _zero())
     ).cast(MONEY)
     return (
         credited.join(by_ref, "request_id")
@@ -267,8 +270,8 @@ def double_credit_detection(ledger: DataFrame, cfg: ReconConfig = DEFAULT) -> Da
         .agg(
             F.count_if(is_credit).alias("credits"),
             F.count_if(label == cfg.recharge_reversal).alias("reversals"),
-            F.coalesce(F.sum(F.when(is_credit, amount)).cast(MONEY), ZERO).alias("credited_amount"),
-            F.coalesce(F.sum(F.when(~is_credit, amount)).cast(MONEY), ZERO).alias("reversed_amount"),
+            F.coalesce(F.sum(F.when(is_credit, amount)).cast(MONEY), _zero()).alias("credited_amount"),
+            F.coalesce(F.sum(F.when(~is_credit, amount)).cast(MONEY), _zero()).alias("reversed_amount"),
             F.max(F.when(is_credit, amount)).alias("largest"),
             F.count_distinct(F.when(is_credit, F.col("retailer_wallet_id"))).alias("wallets"),
             F.min(F.when(is_credit, F.col("transfer_date"))).alias("first_credit_at"),
@@ -303,8 +306,8 @@ def loan_reversal_pairs(ledger: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFr
         .agg(
             F.count_if(is_loan).alias("loans"),
             F.count_if(~is_loan).alias("reversals"),
-            F.coalesce(F.sum(F.when(is_loan, amount)).cast(MONEY), ZERO).alias("loan_amount"),
-            F.coalesce(F.sum(F.when(~is_loan, amount)).cast(MONEY), ZERO).alias("reversal_amount"),
+            F.coalesce(F.sum(F.when(is_loan, amount)).cast(MONEY), _zero()).alias("loan_amount"),
+            F.coalesce(F.sum(F.when(~is_loan, amount)).cast(MONEY), _zero()).alias("reversal_amount"),
             F.min(F.when(is_loan, F.col("transfer_date"))).alias("first_loan_at"),
         )
     )
@@ -335,7 +338,7 @@ def orphan_ledger_wallets(
         F.count(F.lit(1)).alias("movements"),
         F.coalesce(
             F.sum(F.when(F.col("comments") == cfg.recharge, F.col("amount_transferred"))).cast(MONEY),
-            ZERO,
+            _zero(),
         ).alias("recharge_amount"),
         F.min("transfer_date").alias("first_seen"),
         F.max("transfer_date").alias("last_seen"),

@@ -311,3 +311,141 @@ def debit_credit_daily(
             .alias("credit_amount"),
         )
     )
+
+
+# ---------------------------------------------------------------- per-day forms over a range
+#
+# The daily pipeline runs a whole range of business dates as one job per
+# output; these forms carry the date in every key and give, for each date
+# D, exactly the rows the single-day report gives for D.
+
+
+def debit_credit_summary_by_day(log: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """``debit_credit_summary`` for every ``report_date`` of a dated statement log.
+
+    ``log`` carries ``report_date`` (the business date whose files the line
+    came from). The credit side has one row per (date, narration code); the
+    log holds one product's code, so it is at most one row per date and is
+    broadcast.
+    """
+    rows = log.where(F.to_date("transaction_date") == F.col("report_date"))
+    debit = (
+        rows.where(F.col("drcr_flag") == cfg.debit_flag)
+        .groupBy("report_date", "transaction_date", "txns_id")
+        .agg(F.sum("amount").alias("debit_amount"))
+        .select("report_date", "debit_amount")
+    )
+    credit = (
+        rows.where(F.col("drcr_flag") == cfg.credit_flag)
+        .groupBy(
+            "report_date",
+            F.to_date("transaction_date").alias("business_date"),
+            F.col("txns_id").alias("narrative"),
+        )
+        .agg(F.sum("amount").alias("credit_amount"))
+    )
+    paired = debit.join(F.broadcast(credit), "report_date", "left")
+    credit_only = credit.join(debit.select("report_date").distinct(), "report_date", "left_anti")
+    return paired.unionByName(
+        credit_only.withColumn("debit_amount", F.lit(None).cast(MONEY))
+    ).select(
+        "report_date",
+        "business_date",
+        "narrative",
+        F.col("debit_amount").cast(MONEY).alias("debit_amount"),
+        F.col("credit_amount").cast(MONEY).alias("credit_amount"),
+    )
+
+
+def rail_extremes_by_day(
+    notices: DataFrame, first: dt.date, last: dt.date, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """``rail_extremes`` of every date of a range, keyed by ``report_date``."""
+    rows = (
+        notices.where(in_days("transfer_timestamp", first, last))
+        .where(F.col("status") == cfg.credited)
+        .where(F.col("transfer_type").isNotNull())
+        .select(
+            F.to_date("transfer_timestamp").alias("report_date"),
+            F.col("transfer_type").alias("rail"),
+            F.col("transfer_unique_no").alias("tn"),
+            F.col("transfer_amt").alias("amt"),
+        )
+    )
+    keys = ["report_date", "rail"]
+    ext = (
+        rows.groupBy(*keys)
+        .agg(F.max("amt").alias("max_amount"), F.min("amt").alias("min_amount"))
+        .where(F.col("max_amount").isNotNull())
+    )
+    tagged = rows.join(ext, keys)
+
+    def winner(bound: str, prefix: str) -> DataFrame:
+        held = (
+            tagged.where(F.col("amt") == F.col(bound))
+            .groupBy(*keys, "tn")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        return held.groupBy(*keys).agg(
+            F.min(F.struct(F.col("tn").isNotNull().alias("has"), "tn", "n")).alias("w")
+        ).select(*keys, F.col("w.tn").alias(f"{prefix}_transfer_no"),
+                 F.col("w.n").alias(f"{prefix}_n"))
+
+    both = ext.join(winner("max_amount", "max"), keys).join(winner("min_amount", "min"), keys)
+    return both.select(
+        "report_date",
+        "max_transfer_no",
+        "min_transfer_no",
+        "max_amount",
+        "min_amount",
+        "rail",
+        F.lit(cfg.report_label).alias("report"),
+        F.lit(cfg.aggregator_label).alias("aggregator"),
+        F.lit(cfg.credited).alias("status"),
+        F.explode(F.sequence(F.lit(1), F.col("max_n") * F.col("min_n"))).alias("copy"),
+    ).drop("copy")
+
+
+def control_totals_by_day(
+    spark: SparkSession,
+    ledger: DataFrame,
+    log: DataFrame,
+    notices: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """``control_totals`` (bank date = business date) of every date of a range.
+
+    ``log`` carries ``report_date``. A date gets its row only when it has a
+    RECHARGE or LOAN row and a credited notice on every configured rail.
+    """
+    spine = spark.range(1).select(F.explode(days_of(first, last)).alias("business_date"))
+    led = (
+        ledger.where(in_days("transfer_date", first, last))
+        .groupBy(F.to_date("transfer_date").alias("business_date"))
+        .agg(*_ledger_figures(cfg))
+    )
+    bank = (
+        log.where(F.col("drcr_flag") == cfg.credit_flag)
+        .where(F.to_date("transaction_date") == F.col("report_date"))
+        .groupBy(F.col("report_date").alias("business_date"))
+        .agg(F.sum("amount").alias("bank_credit_amount"))
+    )
+    gate = (
+        notices.where(in_days("transfer_timestamp", first, last))
+        .where(F.col("status") == cfg.credited)
+        .groupBy(F.to_date("transfer_timestamp").alias("business_date"))
+        .agg(*_gateway_figures(cfg))
+    )
+    joined = (
+        spine.join(led, "business_date")
+        .join(bank, "business_date", "left")
+        .join(gate, "business_date")
+    )
+    present = F.col("txn_count") > 0
+    for r in cfg.rails:
+        present = present & (F.col(f"{r.lower()}_notices") > 0)
+    return _finish(joined.where(present), cfg, fill_zero=False).withColumn(
+        "report_date", F.col("business_date")
+    )

@@ -322,3 +322,26 @@ def product_code_mix(backfill: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFra
         F.count_if(~F.coalesce(flag.isin(cfg.credit_flag, cfg.debit_flag), F.lit(False)))
         .alias("other_flag_lines"),
     )
+
+
+# A file of folder YYYY/MM/DD whose name carries the same date stamp.
+DATED_FILE_RX = r"^(\d{4})/(\d{2})/(\d{2})/(?:.*/)?BS_\1\2\3_[^/]+\.(?i:csv)$"
+
+
+def statement_log_by_day(
+    lines: DataFrame, first: dt.date, last: dt.date, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """The statement log of every business date of a range, keyed by ``report_date``.
+
+    For each date D, exactly ``statement_log(lines, D)``: lines of D's
+    folder whose file name carries D's stamp, one copy of each file.
+    """
+    if cfg.statement_prefix != "BS_":
+        raise ValueError("dated file pattern assumes the BS_ prefix")
+    lo, hi = first.strftime("%Y/%m/%d"), (last + dt.timedelta(days=1)).strftime("%Y/%m/%d")
+    path = F.col("source_path")
+    dated = lines.where((path >= lo) & (path < hi)).where(path.rlike(DATED_FILE_RX))
+    typed = typed_lines(one_copy_per_file(dated), cfg)
+    return typed.where(F.col("failed_field").isNull()).where(
+        F.col("txns_id") == cfg.product_code
+    ).select(F.col("file_date").alias("report_date"), *LOG_COLUMNS)
