@@ -25,6 +25,11 @@ def stamp_for(day: dt.date) -> str:
     return day.strftime("%Y%m%d")
 
 
+def lit_timestamp(moment: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, independent of the session time zone."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def lit_date(day: dt.date | str) -> Column:
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
@@ -57,7 +62,7 @@ def epoch_micros(ts: Column | str) -> Column:
 
 
 def day_end(day: Column) -> Column:
-    """Midnight after a DATE, as TIMESTAMP_NTZ."""
+    """Midnight after a DATE, as TIMESTAMP_NTZ (a date casts without a zone)."""
     return F.date_add(day, 1).cast("timestamp_ntz")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, DEFAULT_LAST_DATE, ReconConfig
-from tallyline.functions.dates import seconds_between
+from tallyline.functions.dates import lit_timestamp, seconds_between
 from tallyline.functions.text import near_label
 from tallyline.operators.settlements import distinct_settlements
 
@@ -174,7 +174,7 @@ def break_aging(
     cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
     credited_refs = (
         _recharges(ledger, cfg)
-        .where(F.col("transfer_date") < F.lit(cutoff).cast("timestamp_ntz"))
+        .where(F.col("transfer_date") < lit_timestamp(cutoff))
         .where(F.col("unique_identification_no").isNotNull())
         .select(F.col("unique_identification_no").alias("request_id"))
         .distinct()

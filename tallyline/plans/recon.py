@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
+from tallyline.functions.dates import lit_timestamp
 from tallyline.operators.joins import full_outer_routed
 
 MONEY = "decimal(38,2)"
@@ -35,9 +36,7 @@ def in_days(ts: str, first: dt.date, last: dt.date) -> Column:
     """``ts`` (a timestamp column) falls on a calendar day from first to last."""
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (
-        F.col(ts) < F.lit(hi).cast("timestamp_ntz")
-    )
+    return (F.col(ts) >= lit_timestamp(lo)) & (F.col(ts) < lit_timestamp(hi))
 
 
 def on_dates(col: str, first: dt.date, last: dt.date) -> Column:
