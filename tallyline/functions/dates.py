@@ -69,3 +69,18 @@ def day_end(day: Column) -> Column:
 def days_of(first: dt.date, last: dt.date) -> Column:
     """Array of every date from ``first`` to ``last``, inclusive."""
     return F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
+
+
+def to_event_time(ts: Column | str) -> Column:
+    """A zone-less timestamp as the instant with the same UTC wall clock.
+
+    Streaming watermarks and windows need TIMESTAMP (an instant); going
+    through epoch microseconds keeps the session time zone out of it.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def from_event_time(ts: Column | str) -> Column:
+    """Back from an event-time instant to the zone-less timestamp."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(EPOCH_NTZ))

@@ -533,3 +533,141 @@ def run_recon_history_upsert(
     _tables(spark, tables_dir)
     root = output_root or run_folder(spark, "recon_history")
     return daily.history_upsert(spark, tables_dir, list(days), root, cfg)
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Each live job below runs its stream over everything available now (a
+# restartable run with its own checkpoint under the shared folder) and
+# returns the resulting table.
+
+CREDITED_SCHEMA = (
+    "request_id STRING, transfer_no STRING, client_id STRING, rail STRING, "
+    "amount DECIMAL(18,2), transfer_timestamp TIMESTAMP_NTZ, business_date DATE, "
+    "notices BIGINT, final_status STRING"
+)
+
+
+def _credited_stream(spark: SparkSession, t: Tables, work: str, cfg: ReconConfig) -> DataFrame:
+    """Write the credited-transfer table and read it back as a stream of its files."""
+    from tallyline.streaming.common import stream_folder
+
+    folder = f"{work}/credited_transfers"
+    credited_transfers(t.notices, cfg).write.mode("overwrite").parquet(folder)
+    return stream_folder(spark, folder, CREDITED_SCHEMA)
+
+
+def run_notification_stream_dedup(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
+    from tallyline.sources.tables import NOTICES
+    from tallyline.streaming import notices as live
+    from tallyline.streaming.common import stream_table
+
+    _tables(spark, tables_dir)
+    work = work or run_folder(spark, "notification_stream_dedup")
+    live.run_until_drained(
+        live.start_dedup(stream_table(spark, tables_dir, NOTICES), f"{work}/out", f"{work}/chk")
+    )
+    return spark.read.parquet(f"{work}/out").select(*live.NOTICE_COLUMNS)
+
+
+def run_notification_stream_totals(
+    spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.sources.tables import NOTICES
+    from tallyline.streaming import notices as live
+    from tallyline.streaming.common import stream_table
+
+    _tables(spark, tables_dir)
+    work = work or run_folder(spark, "notification_stream_totals")
+    live.run_until_drained(live.start_counted(
+        stream_table(spark, tables_dir, NOTICES), f"{work}/counted", f"{work}/chk_counted", cfg
+    ))
+    live.run_until_drained(live.start_late(
+        stream_table(spark, tables_dir, NOTICES), f"{work}/late", f"{work}/chk_late", cfg
+    ))
+    return live.stream_totals_view(spark, f"{work}/counted", f"{work}/late")
+
+
+def run_rolling_rail_volume(
+    spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.streaming import notices as live
+
+    t = _tables(spark, tables_dir)
+    work = work or run_folder(spark, "rolling_rail_volume")
+    credited = _credited_stream(spark, t, work, cfg)
+    live.run_until_drained(live.start_rolling_volume(credited, f"{work}/out", f"{work}/chk"))
+    return live.rolling_volume_view(spark, f"{work}/out")
+
+
+def run_ledger_gateway_stream_match(
+    spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.sources.tables import LEDGER
+    from tallyline.streaming import matching
+    from tallyline.streaming.common import run_until_drained, stream_table
+
+    t = _tables(spark, tables_dir)
+    work = work or run_folder(spark, "ledger_gateway_stream_match")
+    credited = _credited_stream(spark, t, work, cfg)
+    ledger = stream_table(spark, tables_dir, LEDGER)
+    run_until_drained(matching.start_match(credited, ledger, f"{work}/out", f"{work}/chk", cfg))
+    return spark.read.schema(
+        "request_id STRING, ledger_txn_id BIGINT, gateway_amount DECIMAL(18,2), "
+        "ledger_amount DECIMAL(18,2), lag_seconds BIGINT"
+    ).parquet(f"{work}/out")
+
+
+def run_unmatched_credit_alerts(
+    spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """Alerts from the live join, plus those a finished input leaves pending."""
+    from tallyline.sources.tables import LEDGER
+    from tallyline.streaming import matching
+    from tallyline.streaming.common import run_until_drained, stream_table
+
+    t = _tables(spark, tables_dir)
+    work = work or run_folder(spark, "unmatched_credit_alerts")
+    credited = _credited_stream(spark, t, work, cfg)
+    ledger = stream_table(spark, tables_dir, LEDGER)
+    run_until_drained(matching.start_alerts(credited, ledger, f"{work}/out", f"{work}/chk", cfg))
+    schema = (
+        "request_id STRING, client_id STRING, rail STRING, amount DECIMAL(18,2), "
+        "transfer_timestamp TIMESTAMP_NTZ, alert_at TIMESTAMP_NTZ"
+    )
+    emitted = spark.read.schema(schema).parquet(f"{work}/out")
+    static_credited = spark.read.schema(CREDITED_SCHEMA).parquet(f"{work}/credited_transfers")
+    pending = matching.pending_alerts(static_credited, t.ledger, emitted, cfg)
+    return emitted.unionByName(pending)
+
+
+def run_settlement_stream_merge(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
+    from tallyline.sources.tables import SETTLEMENTS
+    from tallyline.streaming import ingest
+    from tallyline.streaming.common import run_until_drained, stream_table
+
+    _tables(spark, tables_dir)
+    work = work or run_folder(spark, "settlement_stream_merge")
+    run_until_drained(ingest.start_settlement_merge(
+        stream_table(spark, tables_dir, SETTLEMENTS), f"{work}/state", f"{work}/chk"
+    ))
+    return ingest.settlement_state_view(spark, f"{work}/state")
+
+
+def run_statement_stream_ingest(
+    spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.sources.tables import STATEMENT_LINES
+    from tallyline.streaming import ingest
+    from tallyline.streaming.common import run_until_drained, stream_table
+
+    _tables(spark, tables_dir)
+    work = work or run_folder(spark, "statement_stream_ingest")
+    run_until_drained(ingest.start_statement_ingest(
+        spark, stream_table(spark, tables_dir, STATEMENT_LINES), f"{work}/out", f"{work}/chk", cfg
+    ))
+    return ingest.ingested_statements(spark, f"{work}/out")
