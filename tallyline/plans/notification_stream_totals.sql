@@ -1,5 +1,6 @@
 -- Per (day, rail): requests counted at their first on-time CREDITED notice
--- (earliest received_at, ties to the larger amount), and late notices dropped.
+-- (earliest received_at, ties to the larger amount, then rail, NULL last, then
+-- the earlier day), and late notices dropped.
 WITH c AS (
   SELECT request_id, CAST(transfer_timestamp AS DATE) AS business_date, transfer_type AS rail,
          transfer_amt, received_at,
@@ -7,7 +8,8 @@ WITH c AS (
   FROM collect_notifications WHERE status = 'CREDITED'
 ), firsts AS (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at,
-                               transfer_amt DESC NULLS LAST) AS rn
+                               transfer_amt DESC NULLS LAST, rail NULLS LAST,
+                               business_date) AS rn
   FROM c WHERE on_time
 ), counted AS (
   SELECT business_date, rail, count(*) AS transfers, sum(transfer_amt) AS amount

@@ -71,17 +71,21 @@ def start_counted(
 ):
     """Each request's first on-time credited notice, kept current in ``root``.
 
-    First = earliest ``received_at``, ties to the larger amount. The key
+    First = earliest ``received_at``, ties to the larger amount (NULL last),
+    then the rail (NULL last) and the earlier transfer day. The key
     carries the notice's deadline, and the watermark on it (the newest
     deadline seen, less ``lateness``) drops a request's state once no
-    on-time notice of its day can still arrive.
+    on-time notice of its day can still arrive. A request whose notices
+    name different days has one row per day here; the view keeps its first.
     """
     first = F.min(
         F.struct(
             "received_at",
+            F.col("transfer_amt").isNull().alias("amt_null"),
             (-F.col("transfer_amt")).alias("neg_amt"),
-            "business_date",
+            F.col("rail").isNull().alias("rail_null"),
             "rail",
+            "business_date",
             "transfer_amt",
         )
     )
@@ -94,6 +98,7 @@ def start_counted(
         .select(
             "request_id",
             from_event_time("deadline").alias("deadline"),
+            F.col("f.received_at").alias("received_at"),
             F.col("f.business_date").alias("business_date"),
             F.col("f.rail").alias("rail"),
             F.col("f.transfer_amt").alias("transfer_amt"),
@@ -127,10 +132,22 @@ def start_late(notices: DataFrame, root: str, checkpoint: str, cfg: ReconConfig
 
 def stream_totals_view(spark: SparkSession, counted_root: str, late_root: str) -> DataFrame:
     """Per (day, rail): counted transfers, their amount and notices dropped as late."""
-    counted = read_latest(
+    per_day = read_latest(
         spark, counted_root, ["request_id", "deadline"],
-        "request_id STRING, deadline TIMESTAMP_NTZ, business_date DATE, rail STRING, "
-        "transfer_amt DECIMAL(18,2)",
+        "request_id STRING, deadline TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
+        "business_date DATE, rail STRING, transfer_amt DECIMAL(18,2)",
+    )
+    first = F.min(F.struct(
+        "received_at",
+        F.col("transfer_amt").isNull().alias("amt_null"),
+        (-F.col("transfer_amt")).alias("neg_amt"),
+        F.col("rail").isNull().alias("rail_null"),
+        "rail",
+        "business_date",
+        "transfer_amt",
+    ))
+    counted = per_day.groupBy("request_id").agg(first.alias("f")).select(
+        "f.business_date", "f.rail", "f.transfer_amt"
     )
     late = read_latest(
         spark, late_root, ["business_date", "rail"],
