@@ -671,3 +671,12 @@ def run_statement_stream_ingest(
         spark, stream_table(spark, tables_dir, STATEMENT_LINES), f"{work}/out", f"{work}/chk", cfg
     ))
     return ingest.ingested_statements(spark, f"{work}/out")
+
+
+def run_fifo_settlement_allocation(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.plans.allocation import fifo_settlement_allocation
+
+    t = _tables(spark, tables_dir)
+    return fifo_settlement_allocation(_credited(t, cfg), t.holders, t.settlements)

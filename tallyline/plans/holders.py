@@ -108,3 +108,12 @@ def retailer_entity_clusters(holders: DataFrame) -> DataFrame:
         F.col("cluster_size").cast("bigint").alias("cluster_size"),
         F.col("wallets").cast("bigint").alias("wallets"),
     )
+
+
+def retailer_agents(current: DataFrame) -> DataFrame:
+    """The collecting agent of each retailer: smallest agent code of its current rows."""
+    return (
+        current.where(F.col("retailer_id").isNotNull() & F.col("agent_code").isNotNull())
+        .groupBy("retailer_id")
+        .agg(F.min("agent_code").alias("aggent_id"))
+    )
