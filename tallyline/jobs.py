@@ -680,3 +680,30 @@ def run_fifo_settlement_allocation(
 
     t = _tables(spark, tables_dir)
     return fifo_settlement_allocation(_credited(t, cfg), t.holders, t.settlements)
+
+
+# ---------------------------------------------------------------- behaviour
+
+
+def run_topup_anomaly_scores(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.plans.behaviour import topup_anomaly_scores
+
+    return topup_anomaly_scores(_credited(_tables(spark, tables_dir), cfg))
+
+
+def run_retailer_segments(
+    spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 7, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.plans.behaviour import retailer_segments
+
+    return retailer_segments(_credited(_tables(spark, tables_dir), cfg), cfg.rails, k, seed)
+
+
+def run_daily_volume_forecast(
+    spark: SparkSession, tables_dir: str, horizon: int = 7, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.plans.behaviour import daily_volume_forecast
+
+    return daily_volume_forecast(_credited(_tables(spark, tables_dir), cfg), horizon)
