@@ -707,3 +707,12 @@ def run_daily_volume_forecast(
     from tallyline.plans.behaviour import daily_volume_forecast
 
     return daily_volume_forecast(_credited(_tables(spark, tables_dir), cfg), horizon)
+
+
+def run_split_credit_matching(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    from tallyline.plans.splits import split_credit_matching
+
+    t = _tables(spark, tables_dir)
+    return split_credit_matching(_credited(t, cfg), t.holders, t.settlements)
