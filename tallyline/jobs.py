@@ -264,8 +264,11 @@ def run_credited_transfers(
 # ---------------------------------------------------------------- breaks
 
 
-def _credited(t: Tables, cfg: ReconConfig) -> DataFrame:
-    return credited_transfers(t.notices, cfg)
+def _credited(t: Tables, cfg: ReconConfig, reused: bool = False) -> DataFrame:
+    """Credited transfers; materialised once in the shared folder when a job
+    reads them in several branches, so the notices are reduced only once."""
+    df = credited_transfers(t.notices, cfg)
+    return df.checkpoint(eager=True) if reused else df
 
 
 def run_gateway_without_ledger(
@@ -430,7 +433,7 @@ def run_audit_sample(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7,
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
-    return analytics.audit_sample(_credited(_tables(spark, tables_dir), cfg), fraction, seed)
+    return analytics.audit_sample(_credited(_tables(spark, tables_dir), cfg, reused=True), fraction, seed)
 
 
 def run_duplicate_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -679,7 +682,7 @@ def run_fifo_settlement_allocation(
     from tallyline.plans.allocation import fifo_settlement_allocation
 
     t = _tables(spark, tables_dir)
-    return fifo_settlement_allocation(_credited(t, cfg), t.holders, t.settlements)
+    return fifo_settlement_allocation(_credited(t, cfg, reused=True), t.holders, t.settlements)
 
 
 # ---------------------------------------------------------------- behaviour
@@ -690,7 +693,7 @@ def run_topup_anomaly_scores(
 ) -> DataFrame:
     from tallyline.plans.behaviour import topup_anomaly_scores
 
-    return topup_anomaly_scores(_credited(_tables(spark, tables_dir), cfg))
+    return topup_anomaly_scores(_credited(_tables(spark, tables_dir), cfg, reused=True))
 
 
 def run_retailer_segments(
@@ -698,7 +701,7 @@ def run_retailer_segments(
 ) -> DataFrame:
     from tallyline.plans.behaviour import retailer_segments
 
-    return retailer_segments(_credited(_tables(spark, tables_dir), cfg), cfg.rails, k, seed)
+    return retailer_segments(_credited(_tables(spark, tables_dir), cfg, reused=True), cfg.rails, k, seed)
 
 
 def run_daily_volume_forecast(
@@ -706,7 +709,7 @@ def run_daily_volume_forecast(
 ) -> DataFrame:
     from tallyline.plans.behaviour import daily_volume_forecast
 
-    return daily_volume_forecast(_credited(_tables(spark, tables_dir), cfg), horizon)
+    return daily_volume_forecast(_credited(_tables(spark, tables_dir), cfg, reused=True), horizon)
 
 
 def run_split_credit_matching(
@@ -715,4 +718,4 @@ def run_split_credit_matching(
     from tallyline.plans.splits import split_credit_matching
 
     t = _tables(spark, tables_dir)
-    return split_credit_matching(_credited(t, cfg), t.holders, t.settlements)
+    return split_credit_matching(_credited(t, cfg, reused=True), t.holders, t.settlements)

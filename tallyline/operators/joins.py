@@ -1,10 +1,13 @@
-"""Join helpers that keep NULL join keys from piling into one task.
+"""Joins that keep NULL join keys from piling into one task.
 
 In a shuffled equi-join every row with a NULL key hashes to the same
-partition, and NULL never matches, so those rows only create skew. Here
-they bypass the join and are unioned back with the other side's columns
-as NULL, which is exactly what a full (or one-sided outer) join would
-have produced for them.
+partition, and NULL never matches, so at scale those rows only create a
+hot task. Each side gets one more join key, ``_spread``: 0 for rows whose
+keys are all present and a hash of the row for rows with a NULL key
+(positive on the left, negative on the right). Present keys join as
+before; NULL-key rows are spread over all partitions by their hash and
+still match nothing, because their own key is NULL and the two sides'
+spreads never coincide. Each input is planned once (no split-and-union).
 """
 
 from __future__ import annotations
@@ -14,11 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = "_spread"
 
-def _null_padded(df: DataFrame, other_columns: list[tuple[str, str]]) -> DataFrame:
-    return df.select(
-        "*", *[F.lit(None).cast(dtype).alias(name) for name, dtype in other_columns]
-    )
+
+def _any_null(keys: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
+def spread_null_keys(df: DataFrame, keys: list[str], side: int, name: str = SPREAD) -> DataFrame:
+    """Add the spreading key: 0, or for a row with a NULL key a hash signed by ``side``."""
+    magnitude = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % F.lit(2**62) + 1
+    return df.withColumn(name, F.when(_any_null(keys), magnitude * side).otherwise(F.lit(0)))
 
 
 def full_outer_routed(
@@ -27,42 +36,36 @@ def full_outer_routed(
     left_keys: list[str],
     right_keys: list[str],
 ) -> DataFrame:
-    """``left FULL JOIN right ON left_keys = right_keys`` with NULL keys routed.
+    """``left FULL JOIN right ON left_keys = right_keys``; NULL keys never match.
 
-    Column names of the two sides must be distinct. A row with any NULL key
-    matches nothing, so it is passed around the shuffle.
+    Column names of the two sides must be distinct.
     """
     if len(left_keys) != len(right_keys):
         raise ValueError("key lists differ in length")
-    l_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in left_keys])
-    r_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in right_keys])
-    cond: Column = reduce(
+    lhs = spread_null_keys(left, left_keys, 1, "_spread_l")
+    rhs = spread_null_keys(right, right_keys, -1, "_spread_r")
+    cond = reduce(
         lambda a, b: a & b,
-        [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)],
-    )
-    left_ok, left_nk = left.where(~l_null), left.where(l_null)
-    right_ok, right_nk = right.where(~r_null), right.where(r_null)
-    joined = left_ok.join(right_ok, cond, "full")
-    cols = joined.columns
-    left_only = _null_padded(left_nk, [(f.name, f.dataType.simpleString()) for f in right.schema])
-    right_only = _null_padded(right_nk, [(f.name, f.dataType.simpleString()) for f in left.schema])
-    return joined.unionByName(left_only.select(*cols)).unionByName(right_only.select(*cols))
-
-
-def left_routed(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: list[str],
-    right_keys: list[str],
+        [lhs[lk] == rhs[rk] for lk, rk in zip(left_keys, right_keys)],
+    ) & (lhs["_spread_l"] == rhs["_spread_r"])
+    return lhs.join(rhs, cond, "full").drop("_spread_l", "_spread_r")
+
+
+def anti_join_spread(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left`` rows with no ``right`` row on ``keys`` (a NULL key matches nothing)."""
+    lhs = spread_null_keys(left, keys, 1)
+    rhs = right.where(~_any_null(keys)).select(*keys).distinct().withColumn(SPREAD, F.lit(0))
+    return lhs.join(rhs, [*keys, SPREAD], "left_anti").select(*left.columns)
+
+
+def left_join_spread(
+    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]
 ) -> DataFrame:
-    """``left LEFT JOIN right`` with NULL-key left rows passed around the shuffle."""
-    l_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in left_keys])
-    cond: Column = reduce(
+    """``left LEFT JOIN right``; left rows with a NULL key keep NULL right columns."""
+    lhs = spread_null_keys(left, left_keys, 1, "_spread_l")
+    rhs = right.withColumn("_spread_r", F.lit(0))
+    cond = reduce(
         lambda a, b: a & b,
-        [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)],
-    )
-    joined = left.where(~l_null).join(right, cond, "left")
-    padded = _null_padded(
-        left.where(l_null), [(f.name, f.dataType.simpleString()) for f in right.schema]
-    )
-    return joined.unionByName(padded.select(*joined.columns))
+        [lhs[lk] == rhs[rk] for lk, rk in zip(left_keys, right_keys)],
+    ) & (lhs["_spread_l"] == rhs["_spread_r"])
+    return lhs.join(rhs, cond, "left").drop("_spread_l", "_spread_r")

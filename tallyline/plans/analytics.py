@@ -38,13 +38,13 @@ def top_retailers_monthly(credited: DataFrame, k: int = 10) -> DataFrame:
     each task forwards at most ``k`` rows per month to the final ranking
     instead of every retailer.
     """
-    monthly = credited.withColumn("month", month_start("business_date"))
-    totals = monthly.groupBy("month").agg(F.sum("amount").alias("month_total"))
-    per_client = (
-        monthly.where(F.col("client_id").isNotNull())
-        .groupBy("month", "client_id")
+    all_clients = (
+        credited.groupBy(month_start("business_date").alias("month"), "client_id")
         .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("transfers"))
     )
+    # Both branches read the same (month, client) aggregate, so its shuffle is reused.
+    totals = all_clients.groupBy("month").agg(F.sum("amount").alias("month_total"))
+    per_client = all_clients.where(F.col("client_id").isNotNull())
     order = Window.partitionBy("month").orderBy(F.col("amount").desc(), F.col("client_id").asc())
     top = per_client.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return top.join(totals, "month").select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.config import DEFAULT, DEFAULT_LAST_DATE, ReconConfig
 from tallyline.functions.dates import lit_timestamp, seconds_between
 from tallyline.functions.text import near_label
+from tallyline.operators.joins import anti_join_spread, left_join_spread
 from tallyline.operators.settlements import distinct_settlements
 
 MONEY = "decimal(38,2)"
@@ -72,37 +73,24 @@ def ledger_without_gateway(
         "amount_transferred",
         "transfer_date",
     )
-    keyed = tops.where(F.col("reference").isNotNull()).join(
-        requests, tops["reference"] == requests["request_id"], "left"
-    )
-    unmatched = keyed.where(~F.coalesce(F.col("credited"), F.lit(False))).select(
+    keyed = left_join_spread(tops, requests, ["reference"], ["request_id"])
+    return keyed.where(~F.coalesce(F.col("credited"), F.lit(False))).select(
         *tops.columns, F.col("request_id").isNotNull().alias("has_notice")
     )
-    no_ref = tops.where(F.col("reference").isNull()).withColumn("has_notice", F.lit(False))
-    return unmatched.unionByName(no_ref)
 
 
 def credit_without_bank(credited: DataFrame, settlements: DataFrame) -> DataFrame:
     """Credited transfers whose transfer number never appears in the settlement feed."""
-    rrns = settlements.where(F.col("rrn_num").isNotNull()).select(
-        F.col("rrn_num").alias("transfer_no")
-    ).distinct()
+    rrns = settlements.select(F.col("rrn_num").alias("transfer_no"))
     cols = ["request_id", "transfer_no", "rail", "amount", "business_date"]
-    keyed = credited.where(F.col("transfer_no").isNotNull()).join(rrns, "transfer_no", "left_anti")
-    return keyed.select(*cols).unionByName(
-        credited.where(F.col("transfer_no").isNull()).select(*cols)
-    )
+    return anti_join_spread(credited.select(*cols), rrns, ["transfer_no"])
 
 
 def bank_without_gateway(settlements: DataFrame, notices: DataFrame) -> DataFrame:
     """Distinct settlements whose RRN is NULL or on no notice of any status."""
-    dist = distinct_settlements(settlements)
-    numbers = notices.where(F.col("transfer_unique_no").isNotNull()).select(
-        F.col("transfer_unique_no").alias("rrn_num")
-    ).distinct()
+    numbers = notices.select(F.col("transfer_unique_no").alias("rrn_num"))
     cols = ["rrn_num", "aggent_id", "amount", "value_date", "loads"]
-    keyed = dist.where(F.col("rrn_num").isNotNull()).join(numbers, "rrn_num", "left_anti")
-    return keyed.select(*cols).unionByName(dist.where(F.col("rrn_num").isNull()).select(*cols))
+    return anti_join_spread(distinct_settlements(settlements).select(*cols), numbers, ["rrn_num"])
 
 
 def _ledger_by_reference(ledger: DataFrame, cfg: ReconConfig) -> DataFrame:

@@ -70,19 +70,32 @@ EXTREMES_COLUMNS = (
 )
 
 
-def _winner(tagged: DataFrame, bound: str, prefix: str) -> DataFrame:
-    """Per rail: the smallest transfer number (NULL smallest) holding ``bound``,
-    and how many rows hold that number at that amount."""
-    holders = (
-        tagged.where(F.col("amt") == F.col(bound))
-        .groupBy("rail", "tn")
+def _extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the largest and smallest amount, the smallest transfer number
+    holding each (NULL smallest) and how many rows hold that number there.
+
+    Rows are first counted per (keys, amount, number); then one ordered
+    ``min`` per key finds the max side (amount negated) and one the min side,
+    so the notices are scanned once and no row is joined back.
+    """
+    counted = (
+        rows.where(F.col("amt").isNotNull())
+        .groupBy(*keys, "amt", "tn")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pick = holders.groupBy("rail").agg(
-        F.min(F.struct(F.col("tn").isNotNull().alias("has"), "tn", "n")).alias("w")
+    top = counted.groupBy(*keys).agg(
+        F.min(F.struct((-F.col("amt")).alias("k"), F.col("tn").isNotNull().alias("has"),
+                       "tn", "n", "amt")).alias("mx"),
+        F.min(F.struct(F.col("amt").alias("k"), F.col("tn").isNotNull().alias("has"),
+                       "tn", "n", "amt")).alias("mn"),
     )
-    return pick.select(
-        "rail", F.col("w.tn").alias(f"{prefix}_transfer_no"), F.col("w.n").alias(f"{prefix}_n")
+    return top.select(
+        *keys,
+        F.col("mx.tn").alias("max_transfer_no"),
+        F.col("mn.tn").alias("min_transfer_no"),
+        F.col("mx.amt").alias("max_amount"),
+        F.col("mn.amt").alias("min_amount"),
+        (F.col("mx.n") * F.col("mn.n")).alias("copies"),
     )
 
 
@@ -98,11 +111,8 @@ def rail_extremes(
     holding it (NULL smallest). If the winning max number sits on k rows
     and the winning min number on j rows, the rail gets k x j identical
     rows, as pairing every tied row and ranking the pairs would give.
-    Rails with no non-NULL amount, and the NULL rail, give no rows.
-
-    Plan: one aggregate per rail (tiny, broadcast back), then only the rows
-    at an extreme are grouped per (rail, number); no tie product is ever
-    materialised except the k x j output itself.
+    Rails with no non-NULL amount, and the NULL rail, give no rows. No tie
+    product is ever built except the k x j output itself.
     """
     last = last or first
     rows = (
@@ -115,16 +125,7 @@ def rail_extremes(
             F.col("transfer_amt").alias("amt"),
         )
     )
-    ext = (
-        rows.groupBy("rail")
-        .agg(F.max("amt").alias("max_amount"), F.min("amt").alias("min_amount"))
-        .where(F.col("max_amount").isNotNull())
-    )
-    tagged = rows.join(ext, "rail")
-    both = ext.join(_winner(tagged, "max_amount", "max"), "rail").join(
-        _winner(tagged, "min_amount", "min"), "rail"
-    )
-    return both.select(
+    return _extremes(rows, ["rail"]).select(
         "max_transfer_no",
         "min_transfer_no",
         "max_amount",
@@ -133,7 +134,7 @@ def rail_extremes(
         F.lit(cfg.report_label).alias("report"),
         F.lit(cfg.aggregator_label).alias("aggregator"),
         F.lit(cfg.credited).alias("status"),
-        F.explode(F.sequence(F.lit(1), F.col("max_n") * F.col("min_n"))).alias("copy"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
     ).drop("copy")
 
 
@@ -372,27 +373,7 @@ def rail_extremes_by_day(
             F.col("transfer_amt").alias("amt"),
         )
     )
-    keys = ["report_date", "rail"]
-    ext = (
-        rows.groupBy(*keys)
-        .agg(F.max("amt").alias("max_amount"), F.min("amt").alias("min_amount"))
-        .where(F.col("max_amount").isNotNull())
-    )
-    tagged = rows.join(ext, keys)
-
-    def winner(bound: str, prefix: str) -> DataFrame:
-        held = (
-            tagged.where(F.col("amt") == F.col(bound))
-            .groupBy(*keys, "tn")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        return held.groupBy(*keys).agg(
-            F.min(F.struct(F.col("tn").isNotNull().alias("has"), "tn", "n")).alias("w")
-        ).select(*keys, F.col("w.tn").alias(f"{prefix}_transfer_no"),
-                 F.col("w.n").alias(f"{prefix}_n"))
-
-    both = ext.join(winner("max_amount", "max"), keys).join(winner("min_amount", "min"), keys)
-    return both.select(
+    return _extremes(rows, ["report_date", "rail"]).select(
         "report_date",
         "max_transfer_no",
         "min_transfer_no",
@@ -402,7 +383,7 @@ def rail_extremes_by_day(
         F.lit(cfg.report_label).alias("report"),
         F.lit(cfg.aggregator_label).alias("aggregator"),
         F.lit(cfg.credited).alias("status"),
-        F.explode(F.sequence(F.lit(1), F.col("max_n") * F.col("min_n"))).alias("copy"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
     ).drop("copy")
 
 
