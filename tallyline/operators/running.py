@@ -27,27 +27,32 @@ def blocked_running_sum(
 
     ``block`` must be constant within a run of the order (e.g. the day of
     the ordering timestamp), so that blocks follow each other in order.
+    Within-block figures and block totals are windows over the same
+    (group, block) partitioning, so the input is shuffled once; the block
+    totals (one row per block) are accumulated by a window per group.
     """
     blocked = df.withColumn("_block", block)
     in_block_order = Window.partitionBy(*group, "_block").orderBy(*order)
     in_block = in_block_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_block = blocked.groupBy(*group, "_block").agg(
-        F.sum(value).alias("_block_sum"), F.count(F.lit(1)).alias("_block_n")
+    whole_block = Window.partitionBy(*group, "_block")
+    runs = (
+        blocked.withColumn("_run_sum", F.sum(value).over(in_block))
+        .withColumn("_run_n", F.row_number().over(in_block_order))
+        .withColumn("_block_sum", F.sum(value).over(whole_block))
+        .withColumn("_block_n", F.count(F.lit(1)).over(whole_block))
     )
     before = Window.partitionBy(*group).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_block.select(
+    offsets = runs.where(F.col("_run_n") == 1).select(
         *group,
         "_block",
         F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_sum_before"),
         F.coalesce(F.sum("_block_n").over(before), F.lit(0)).alias("_n_before"),
     )
     return (
-        blocked.withColumn("_run_sum", F.sum(value).over(in_block))
-        .withColumn("_run_n", F.row_number().over(in_block_order))
-        .join(offsets, [*group, "_block"])
+        runs.join(offsets, [*group, "_block"])
         .withColumn(sum_name, F.col("_sum_before") + F.col("_run_sum"))
         .withColumn(position_name, (F.col("_n_before") + F.col("_run_n")).cast("bigint"))
-        .drop("_block", "_run_sum", "_run_n", "_sum_before", "_n_before")
+        .drop("_block", "_run_sum", "_run_n", "_sum_before", "_n_before", "_block_sum", "_block_n")
     )

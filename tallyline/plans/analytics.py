@@ -130,17 +130,14 @@ def wallet_topup_running_total(ledger: DataFrame, cfg: ReconConfig = DEFAULT) ->
     )
 
 
-def nearest_rank(
-    df: DataFrame, group: list[str], value: str, percents: dict[str, int]
-) -> DataFrame:
-    """Exact nearest-rank percentiles of ``value`` per group.
+def nearest_rank(counts: DataFrame, group: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Exact nearest-rank percentiles of ``value`` per group from value counts.
 
-    The value at position ceil(p x n / 100) of the sorted values, with the
-    position computed in integers. Rows are first counted per (group,
-    value), so the window that accumulates counts sees one row per distinct
-    value of a group, never the group's rows.
+    ``counts`` holds one row per (group, value) with its count ``_c``. The
+    value at position ceil(p x n / 100) of the sorted values is picked with
+    integer arithmetic; the window accumulating counts sees one row per
+    distinct value of a group, never the group's rows.
     """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     order = Window.partitionBy(*group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -157,22 +154,36 @@ def nearest_rank(
 
 
 def notification_delay_profile(notices: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Arrival delay of notices per (date, rail) with exact nearest-rank percentiles."""
-    delays = notices.where(F.col("transfer_type").isNotNull()).select(
-        F.to_date("transfer_timestamp").alias("business_date"),
-        F.col("transfer_type").alias("rail"),
-        seconds_between("transfer_timestamp", "received_at").alias("delay"),
-    )
+    """Arrival delay of notices per (date, rail) with exact nearest-rank percentiles.
+
+    One scan: notices are counted per (date, rail, delay in seconds), and
+    every figure, percentiles included, comes from those counts.
+    """
     keys = ["business_date", "rail"]
-    stats = delays.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("notices"),
+    counts = (
+        notices.where(F.col("transfer_type").isNotNull())
+        .select(
+            F.to_date("transfer_timestamp").alias("business_date"),
+            F.col("transfer_type").alias("rail"),
+            seconds_between("transfer_timestamp", "received_at").alias("delay"),
+        )
+        .groupBy(*keys, "delay")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranked = nearest_rank(counts, keys, "delay", {"p50": 50, "p95": 95}).alias("r")
+    stats = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("notices"),
         F.max("delay").alias("max_delay"),
-        F.count_if(F.col("delay") > late_after_seconds).alias("late_notices"),
+        F.coalesce(F.sum(F.when(F.col("delay") > late_after_seconds, F.col("_c"))), F.lit(0))
+        .alias("late_notices"),
     )
-    ranks = nearest_rank(delays, keys, "delay", {"p50": 50, "p95": 95})
-    return stats.join(ranks, keys).select(
-        *keys, "notices", F.col("p50").cast("bigint").alias("p50"),
-        F.col("p95").cast("bigint").alias("p95"), "max_delay", "late_notices",
+    return stats.join(ranked, keys).select(
+        *keys,
+        F.col("notices").cast("bigint").alias("notices"),
+        F.col("p50").cast("bigint").alias("p50"),
+        F.col("p95").cast("bigint").alias("p95"),
+        "max_delay",
+        F.col("late_notices").cast("bigint").alias("late_notices"),
     )
 
 
@@ -191,17 +202,24 @@ def retailer_topup_velocity(credited: DataFrame, window_seconds: int = 3600) ->
         "transfer_timestamp",
         "amount",
         epoch_micros("transfer_timestamp").alias("t"),
-    ).withColumn("bucket", F.floor(F.col("t") / width))
-    own = base.withColumn("is_start", F.lit(True))
-    spill = base.withColumn("bucket", F.col("bucket") - 1).withColumn("is_start", F.lit(False))
+    ).withColumn("own_bucket", F.floor(F.col("t") / width))
+    # Each transfer opens windows in its own bucket and is a candidate for the previous one.
+    copies = base.select(
+        "*",
+        F.explode(
+            F.array(
+                F.struct(F.col("own_bucket").alias("bucket"), F.lit(True).alias("is_start")),
+                F.struct((F.col("own_bucket") - 1).alias("bucket"), F.lit(False).alias("is_start")),
+            )
+        ).alias("copy"),
+    ).select("client_id", "transfer_timestamp", "amount", "t", "copy.bucket", "copy.is_start")
     frame = (
         Window.partitionBy("client_id", "bucket")
         .orderBy("t")
         .rangeBetween(0, width - 1)
     )
     windows = (
-        own.unionByName(spill)
-        .withColumn("n", F.count(F.lit(1)).over(frame))
+        copies.withColumn("n", F.count(F.lit(1)).over(frame))
         .withColumn("amt", F.sum("amount").over(frame))
         .where(F.col("is_start"))
     )
@@ -284,12 +302,10 @@ def heavy_hitter_clients(credited: DataFrame, threshold: float = 0.01) -> DataFr
     the total is a one-row aggregate joined to it, so the answer needs no
     sketch and is within any error bound.
     """
-    total = credited.agg(F.count(F.lit(1)).alias("n_total"))
-    per_client = (
-        credited.where(F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    all_clients = credited.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
+    # The total and the per-client counts share one aggregate (and its shuffle).
+    total = all_clients.agg(F.sum("n").alias("n_total"))
+    per_client = all_clients.where(F.col("client_id").isNotNull())
     return (
         per_client.crossJoin(total)
         .where(F.col("n") >= F.lit(threshold) * F.col("n_total"))

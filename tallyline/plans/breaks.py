@@ -333,7 +333,7 @@ def orphan_ledger_wallets(
     )
     known = holders.select(F.col("ret_wallet_id").alias("retailer_wallet_id")).distinct()
     trimmed = (
-        holders.select(F.trim("ret_wallet_id").alias("trimmed_id"))
+        known.select(F.trim("retailer_wallet_id").alias("trimmed_id"))
         .distinct()
         .withColumn("trimmed_match", F.lit(True))
     )

@@ -201,47 +201,102 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
     ``identical`` is exact: every (line_no, twelve fields) row is grouped
     across the copies, NULL equal to NULL, and the file is identical when
-    every such row is held by every copy and all copies have the same
-    number of lines. Only lines of redelivered files take part.
+    every such row is held by every copy. Paths and their line counts come
+    from one pass reading only ``source_path``; only the lines of
+    redelivered files are read in full.
     """
-    key = F.lower("source_path")
-    paths = lines.select("source_path").distinct().withColumn("file_key", key)
+    per_path = lines.groupBy("source_path").agg(F.count(F.lit(1)).alias("n_lines"))
     groups = (
-        paths.groupBy("file_key")
+        per_path.groupBy(F.lower("source_path").alias("file_key"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.sort_array(F.collect_list("source_path")).alias("paths"),
+            F.sort_array(F.collect_list(F.struct("source_path", "n_lines"))).alias("files"),
         )
         .where(F.col("copies") >= 2)
     )
-    dup_lines = lines.withColumn("file_key", key).join(
-        groups.select("file_key", "copies"), "file_key"
-    )
-    per_path = dup_lines.groupBy("file_key", "source_path").agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    row_holders = dup_lines.groupBy("file_key", "copies", "line_no", *RAW_FIELDS).agg(
-        F.count_distinct("source_path").alias("holders")
+    dup_lines = lines.join(
+        groups.select("file_key", "copies"), F.lower(lines["source_path"]) == groups["file_key"]
     )
     differing = (
-        row_holders.where(F.col("holders") < F.col("copies"))
+        dup_lines.groupBy("file_key", "copies", "line_no", *RAW_FIELDS)
+        .agg(F.count_distinct("source_path").alias("holders"))
+        .where(F.col("holders") < F.col("copies"))
         .select("file_key")
         .distinct()
         .withColumn("differs", F.lit(True))
     )
-    first_lines = per_path.join(
-        groups.select("file_key", F.col("paths")[0].alias("source_path")),
-        ["file_key", "source_path"],
-    ).select("file_key", F.col("n_lines").alias("lines"))
+    return groups.join(differing, "file_key", "left").select(
+        "file_key",
+        F.col("copies").cast("bigint").alias("copies"),
+        F.transform("files", lambda f: f["source_path"]).alias("paths"),
+        F.col("files")[0]["n_lines"].cast("bigint").alias("lines"),
+        F.col("differs").isNull().alias("identical"),
+    )
+
+
+def balance_breaks(
+    lines: DataFrame, cfg: ReconConfig = DEFAULT, block_lines: int = 4096
+) -> DataFrame:
+    """Lines whose running balance does not follow from the previous typed line.
+
+    The previous typed line is the nearest earlier line of the same file
+    that typed cleanly. To avoid gathering a whole file into one task,
+    lines are cut into blocks of ``block_lines`` line numbers: windows
+    inside each block give most predecessors (and each block's last line),
+    and the first line of a block takes the last typed line of the nearest
+    earlier non-empty block from a window over one row per block. Both
+    branches read the same (file, block) partitioning, so lines are
+    shuffled once.
+    """
+    typed = typed_lines(lines, cfg)
+    good = typed.where(F.col("failed_field").isNull()).select(
+        "source_path",
+        "line_no",
+        "running_balance",
+        "amount",
+        F.upper(F.col("drcr_flag")).alias("flag"),
+        F.floor(F.col("line_no") / block_lines).alias("block"),
+    )
+    in_block = Window.partitionBy("source_path", "block").orderBy("line_no")
+    whole_block = Window.partitionBy("source_path", "block")
+    windowed = (
+        good.withColumn("prev_line", F.lag("line_no").over(in_block))
+        .withColumn("prev_balance", F.lag("running_balance").over(in_block))
+        .withColumn("block_last", F.max("line_no").over(whole_block))
+    )
+    block_ends = windowed.where(F.col("line_no") == F.col("block_last")).select(
+        "source_path",
+        "block",
+        F.lag("line_no").over(Window.partitionBy("source_path").orderBy("block")).alias("earlier_line"),
+        F.lag("running_balance").over(Window.partitionBy("source_path").orderBy("block"))
+        .alias("earlier_balance"),
+    )
+    checked = (
+        windowed.join(block_ends, ["source_path", "block"])
+        .withColumn("previous_line_no", F.coalesce("prev_line", "earlier_line"))
+        .withColumn(
+            "previous_balance",
+            F.when(F.col("prev_line").isNotNull(), F.col("prev_balance"))
+            .otherwise(F.col("earlier_balance")),
+        )
+        .where(F.col("previous_line_no").isNotNull() & F.col("previous_balance").isNotNull())
+        .where(F.col("amount").isNotNull() & F.col("flag").isin(cfg.credit_flag, cfg.debit_flag))
+        .where(F.col("running_balance").isNotNull())
+    )
+    signed = F.when(F.col("flag") == cfg.credit_flag, F.col("amount")).otherwise(-F.col("amount"))
+    expected = (F.col("previous_balance") + signed).cast("decimal(38,2)")
     return (
-        groups.join(first_lines, "file_key", "left")
-        .join(differing, "file_key", "left")
+        checked.withColumn("expected_balance", expected)
+        .where(F.col("running_balance") != F.col("expected_balance"))
         .select(
-            "file_key",
-            F.col("copies").cast("bigint").alias("copies"),
-            "paths",
-            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-            F.col("differs").isNull().alias("identical"),
+            "source_path",
+            "line_no",
+            F.col("previous_line_no").cast("int").alias("previous_line_no"),
+            "expected_balance",
+            "running_balance",
+            (F.col("running_balance") - F.col("expected_balance"))
+            .cast("decimal(38,2)")
+            .alias("gap"),
         )
     )
 
