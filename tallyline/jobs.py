@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.config import (
     DEFAULT,
@@ -50,13 +51,15 @@ def run_statement_ingest(
     """
     t = _tables(spark, tables_dir)
     root = output_root or output_folder(spark, "statement_log")
-    log = statement.statement_log(t.statement_lines, business_date, cfg)
-    sinks.replace_date(log, root, business_date)
-    sinks.replace_date(
-        statement.quarantine_of_day(t.statement_lines, business_date, cfg),
-        root + "_quarantine",
-        business_date,
+    day_files = statement.one_copy_per_file(
+        statement.files_of_day(t.statement_lines, business_date, cfg)
     )
+    typed = statement.typed_lines(day_files, cfg).persist()
+    try:
+        sinks.replace_date(statement.product_lines(typed, cfg), root, business_date)
+        sinks.replace_date(statement.quarantined(typed), root + "_quarantine", business_date)
+    finally:
+        typed.unpersist()
     return sinks.read_date(spark, root, business_date).select(*statement.LOG_COLUMNS)
 
 
@@ -67,11 +70,16 @@ def run_statement_backfill_ingest(
     """Type every statement file into one table partitioned by file date."""
     t = _tables(spark, tables_dir)
     root = output_root or output_folder(spark, "statement_table")
-    table = statement.statement_backfill(t.statement_lines, cfg)
-    table.write.mode("overwrite").partitionBy("file_date").parquet(root)
-    statement.line_quarantine(t.statement_lines, cfg).write.mode("overwrite").parquet(
-        root + "_quarantine"
-    )
+    typed = statement.typed_lines(statement.one_copy_per_file(t.statement_lines), cfg).persist()
+    try:
+        typed.where(F.col("failed_field").isNull()).select(
+            "file_date", "line_no", *statement.LOG_COLUMNS
+        ).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "file_date"
+        ).parquet(root)
+        statement.quarantined(typed).write.mode("overwrite").parquet(root + "_quarantine")
+    finally:
+        typed.unpersist()
     back = spark.read.parquet(root)
     return back.select(
         back["file_date"].cast("date").alias("file_date"), "line_no", *statement.LOG_COLUMNS
@@ -238,10 +246,8 @@ def run_control_totals_complete(
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
-    backfill = statement.statement_backfill(t.statement_lines, cfg)
-    return reports.control_totals_complete(
-        spark, t.ledger, backfill, t.notices, first, last, cfg
-    )
+    log = statement.statement_log_by_day(t.statement_lines, first, last, cfg)
+    return reports.control_totals_complete(spark, t.ledger, log, t.notices, first, last, cfg)
 
 
 def run_debit_credit_daily(
@@ -250,9 +256,8 @@ def run_debit_credit_daily(
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.debit_credit_daily(
-        statement.statement_backfill(t.statement_lines, cfg), first, last, cfg
-    )
+    log = statement.statement_log_by_day(t.statement_lines, first, last, cfg)
+    return reports.debit_credit_daily(log, first, last, cfg)
 
 
 def run_credited_transfers(

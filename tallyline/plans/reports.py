@@ -248,7 +248,7 @@ def control_totals(
 def control_totals_complete(
     spark: SparkSession,
     ledger: DataFrame,
-    backfill: DataFrame,
+    log: DataFrame,
     notices: DataFrame,
     first: dt.date,
     last: dt.date,
@@ -256,10 +256,10 @@ def control_totals_complete(
 ) -> DataFrame:
     """Control totals for every date of a range, zeros where a source was quiet.
 
-    ``backfill`` is the typed statement table with ``file_date``; a date's
-    statement log is its files' product lines, and the bank credit of D
-    counts the credit lines of D's files dated D. Each source is grouped
-    by date once; the date spine is generated by Spark from the range.
+    ``log`` is the statement log of the range keyed by ``report_date``
+    (``statement_log_by_day``); the bank credit of D counts the credit
+    lines of D's log dated D. Each source is grouped by date once; the date
+    spine is generated by Spark from the range.
     """
     spine = spark.range(1).select(F.explode(days_of(first, last)).alias("business_date"))
     led = (
@@ -268,11 +268,10 @@ def control_totals_complete(
         .agg(*_ledger_figures(cfg))
     )
     bank = (
-        backfill.where(on_dates("file_date", first, last))
-        .where(F.col("txns_id") == cfg.product_code)
+        log.where(on_dates("report_date", first, last))
         .where(F.col("drcr_flag") == cfg.credit_flag)
-        .where(F.to_date("transaction_date") == F.col("file_date"))
-        .groupBy(F.col("file_date").alias("business_date"))
+        .where(F.to_date("transaction_date") == F.col("report_date"))
+        .groupBy(F.col("report_date").alias("business_date"))
         .agg(F.sum("amount").alias("bank_credit_amount"))
     )
     gate = (
@@ -290,21 +289,21 @@ def control_totals_complete(
 
 
 def debit_credit_daily(
-    backfill: DataFrame, first: dt.date, last: dt.date, cfg: ReconConfig = DEFAULT
+    log: DataFrame, first: dt.date, last: dt.date, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
     """Debit and credit totals per date and narration code over a date range.
 
-    A date's rows are its files' product lines dated that day; flags other
-    than the configured debit and credit flags count in neither total but
-    still create their group.
+    ``log`` is the statement log of the range keyed by ``report_date``; a
+    date's rows are its log's lines dated that day. Flags other than the
+    configured debit and credit flags count in neither total but still
+    create their group.
     """
     flag = F.col("drcr_flag")
     zero = F.lit(0).cast(MONEY)
     return (
-        backfill.where(on_dates("file_date", first, last))
-        .where(F.col("txns_id") == cfg.product_code)
-        .where(F.to_date("transaction_date") == F.col("file_date"))
-        .groupBy(F.col("file_date").alias("business_date"), F.col("txns_id").alias("narrative"))
+        log.where(on_dates("report_date", first, last))
+        .where(F.to_date("transaction_date") == F.col("report_date"))
+        .groupBy(F.col("report_date").alias("business_date"), F.col("txns_id").alias("narrative"))
         .agg(
             F.coalesce(F.sum(F.when(flag == cfg.debit_flag, F.col("amount"))).cast(MONEY), zero)
             .alias("debit_amount"),

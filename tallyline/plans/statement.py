@@ -131,6 +131,13 @@ def typed_lines(lines: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     )
 
 
+def product_lines(typed: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The statement log rows of typed lines: clean lines of this product."""
+    return typed.where(F.col("failed_field").isNull()).where(
+        F.col("txns_id") == cfg.product_code
+    ).select(*LOG_COLUMNS)
+
+
 def statement_log(lines: DataFrame, day: dt.date, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Business day ``day``'s statement log: this product's typed lines.
 
@@ -138,10 +145,7 @@ def statement_log(lines: DataFrame, day: dt.date, cfg: ReconConfig = DEFAULT) ->
     quarantined lines and keeps lines whose narration code is the product
     code. Lines of other transaction dates stay.
     """
-    typed = typed_lines(one_copy_per_file(files_of_day(lines, day, cfg)), cfg)
-    return typed.where(F.col("failed_field").isNull()).where(
-        F.col("txns_id") == cfg.product_code
-    ).select(*LOG_COLUMNS)
+    return product_lines(typed_lines(one_copy_per_file(files_of_day(lines, day, cfg)), cfg), cfg)
 
 
 def quarantine_of_day(lines: DataFrame, day: dt.date, cfg: ReconConfig = DEFAULT) -> DataFrame:
