@@ -72,11 +72,13 @@ def run_statement_backfill_ingest(
     root = output_root or output_folder(spark, "statement_table")
     typed = statement.typed_lines(statement.one_copy_per_file(t.statement_lines), cfg).persist()
     try:
-        typed.where(F.col("failed_field").isNull()).select(
-            "file_date", "line_no", *statement.LOG_COLUMNS
-        ).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "file_date"
-        ).parquet(root)
+        clean = statement.clean_rows(typed, ["file_date", "line_no", *statement.LOG_COLUMNS])
+        (
+            clean.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("file_date")
+            .parquet(root)
+        )
         statement.quarantined(typed).write.mode("overwrite").parquet(root + "_quarantine")
     finally:
         typed.unpersist()

@@ -1,0 +1,19 @@
+"""Parallelism guard for CPU-heavy per-row work on narrow inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it has fewer partitions than the cluster has cores.
+
+    A small input (one file, one row group) is scanned by a single task, so
+    expensive per-row expressions after it use one core. Large inputs
+    already arrive in many splits and pass through untouched, so this adds
+    a shuffle only where the data is small.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -61,7 +61,9 @@ def dates_with_statements(
     path = F.col("source_path")
     found = (
         lines.where((path >= lo) & (path < hi))
-        .where(path.rlike(statement.DATED_FILE_RX))
+        .select("source_path")
+        .distinct()
+        .where(statement.dated_file())
         .select(statement.folder_date().alias("d"))
         .distinct()
         .collect()

@@ -24,6 +24,7 @@ from tallyline.config import DEFAULT, ReconConfig
 from tallyline.functions.dates import folder_for, stamp_for
 from tallyline.functions.parse import parse_date, parse_digits, parse_money, parse_timestamp
 from tallyline.functions.text import NARRATION_PARTS, clean_text, narration_columns, part_count
+from tallyline.operators.parallelism import spread_if_narrow
 
 RAW_FIELDS = (
     "row_number", "transaction_date", "cod_account_number", "narration", "value_date",
@@ -85,18 +86,22 @@ def folder_date(path: Column | str = "source_path") -> Column:
     return F.when(iso != "", ymd.try_cast("date"))
 
 
-def one_copy_per_file(lines: DataFrame) -> DataFrame:
+def one_copy_per_file(lines: DataFrame, keep_path: Column | None = None) -> DataFrame:
     """Keep one copy of a file delivered under names differing only in case.
 
     The copy with the smallest path wins. The choice is a per-file
     aggregate (a handful of rows per file after map-side combining) and a
-    semi-join back, so no file's lines are gathered in one task.
+    semi-join back, so no file's lines are gathered in one task. An
+    optional rule on the path (``keep_path``, over column ``source_path``)
+    is checked once per file on that aggregate, not once per line.
     """
     chosen = (
         lines.groupBy(F.lower("source_path").alias("file_key"))
         .agg(F.min("source_path").alias("source_path"))
         .select("source_path")
     )
+    if keep_path is not None:
+        chosen = chosen.where(keep_path)
     return lines.join(chosen, "source_path", "left_semi")
 
 
@@ -106,36 +111,63 @@ def typed_lines(lines: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     Output: source_path, line_no, file_date, the statement log columns,
     plus ``failed_field`` / ``failed_raw`` naming the first field whose
     non-NULL text does not type (NULL for a clean line).
+
+    Built as three projections (clean, parse, check) so that each field is
+    cleaned and parsed once per line: the failure tests read the parsed
+    columns instead of repeating the parsers inside conditional branches.
     """
-    body = lines.where(F.col("line_no") != 1)
-    cleaned = {name: clean_text(F.col(name), cfg) for name in RAW_FIELDS}
-    typed: dict[str, Column] = {}
-    failures = []
-    for name, parser in TYPED_FIELDS:
-        value = parser(cleaned[name])
-        typed[name] = value
-        failures.append((name, cleaned[name].isNotNull() & value.isNull()))
-    failed_field = F.coalesce(*[F.when(bad, F.lit(name)) for name, bad in failures])
-    failed_raw = F.coalesce(*[F.when(bad, F.col(name)) for name, bad in failures])
-    for name in TEXT_FIELDS:
-        typed[name] = cleaned[name]
-    parts = narration_columns(cleaned["narration"], cfg)
-    return body.select(
+    body = spread_if_narrow(lines.where(F.col("line_no") != 1))
+    typed_names = [name for name, _ in TYPED_FIELDS]
+    cleaned = body.select(
         "source_path",
         "line_no",
+        *[clean_text(F.col(name), cfg).alias(f"c_{name}") for name in RAW_FIELDS],
+        *[F.col(name).alias(f"raw_{name}") for name in typed_names],
+    )
+    parsed = cleaned.select(
+        "*",
+        *[parser(F.col(f"c_{name}")).alias(f"t_{name}") for name, parser in TYPED_FIELDS],
+        *[
+            part.alias(f"p_{key}")
+            for key, part in narration_columns(F.col("c_narration"), cfg).items()
+        ],
         folder_date().alias("file_date"),
-        *[typed[c].alias(c) for c in LOG_COLUMNS if c not in NARRATION_PARTS],
-        *[parts[c].alias(c) for c in NARRATION_PARTS],
+    )
+    bad = {name: F.col(f"c_{name}").isNotNull() & F.col(f"t_{name}").isNull() for name in typed_names}
+    failed_field = F.coalesce(*[F.when(bad[n], F.lit(n)) for n in typed_names])
+    failed_raw = F.coalesce(*[F.when(bad[n], F.col(f"raw_{n}")) for n in typed_names])
+    out = []
+    for c in LOG_COLUMNS:
+        if c in NARRATION_PARTS:
+            out.append(F.col(f"p_{c}").alias(c))
+        elif c in typed_names:
+            out.append(F.col(f"t_{c}").alias(c))
+        else:
+            out.append(F.col(f"c_{c}").alias(c))
+    return parsed.select(
+        "source_path",
+        "line_no",
+        "file_date",
+        *out,
         failed_field.alias("failed_field"),
         failed_raw.alias("failed_raw"),
     )
 
 
+def clean_rows(typed: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """The given columns of the lines that typed cleanly.
+
+    The selection is a generator over each line's own values, so the
+    failure test is read from the typed columns instead of being pushed
+    below them (which would run every parser twice per line).
+    """
+    ok = F.col("failed_field").isNull()
+    return typed.select(F.inline(F.when(ok, F.array(F.struct(*columns)))))
+
+
 def product_lines(typed: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """The statement log rows of typed lines: clean lines of this product."""
-    return typed.where(F.col("failed_field").isNull()).where(
-        F.col("txns_id") == cfg.product_code
-    ).select(*LOG_COLUMNS)
+    return clean_rows(typed, LOG_COLUMNS).where(F.col("txns_id") == cfg.product_code)
 
 
 def statement_log(lines: DataFrame, day: dt.date, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -164,9 +196,7 @@ def quarantined(typed: DataFrame) -> DataFrame:
 def statement_backfill(lines: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Every file typed into one table with its folder date; no product filter."""
     typed = typed_lines(one_copy_per_file(lines), cfg)
-    return typed.where(F.col("failed_field").isNull()).select(
-        "file_date", "line_no", *LOG_COLUMNS
-    )
+    return clean_rows(typed, ["file_date", "line_no", *LOG_COLUMNS])
 
 
 def line_quarantine(lines: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -253,7 +283,9 @@ def balance_breaks(
     shuffled once.
     """
     typed = typed_lines(lines, cfg)
-    good = typed.where(F.col("failed_field").isNull()).select(
+    good = clean_rows(
+        typed, ["source_path", "line_no", "running_balance", "amount", "drcr_flag"]
+    ).select(
         "source_path",
         "line_no",
         "running_balance",
@@ -305,67 +337,6 @@ def balance_breaks(
     )
 
 
-def balance_breaks(
-    lines: DataFrame, cfg: ReconConfig = DEFAULT, block_lines: int = 4096
-) -> DataFrame:
-    """Lines whose running balance does not follow from the previous typed line.
-
-    The previous typed line is the nearest earlier line of the same file
-    that typed cleanly. To avoid gathering a whole file into one task,
-    lines are cut into blocks of ``block_lines`` line numbers: a window
-    inside each block finds most predecessors, and the first line of a
-    block takes the last typed line of the nearest earlier non-empty block
-    (a window over one row per block).
-    """
-    typed = typed_lines(lines, cfg)
-    good = typed.where(F.col("failed_field").isNull()).select(
-        "source_path",
-        "line_no",
-        "running_balance",
-        "amount",
-        F.upper(F.col("drcr_flag")).alias("flag"),
-        F.floor(F.col("line_no") / block_lines).alias("block"),
-    )
-    in_block = Window.partitionBy("source_path", "block").orderBy("line_no")
-    block_last = good.groupBy("source_path", "block").agg(F.max("line_no").alias("block_last"))
-    earlier_block = block_last.select(
-        "source_path",
-        "block",
-        F.lag("block_last").over(Window.partitionBy("source_path").orderBy("block"))
-        .alias("earlier_last"),
-    )
-    checked = (
-        good.withColumn("prev_in_block", F.lag("line_no").over(in_block))
-        .join(earlier_block, ["source_path", "block"])
-        .withColumn("previous_line_no", F.coalesce("prev_in_block", "earlier_last"))
-        .where(F.col("previous_line_no").isNotNull())
-        .where(F.col("amount").isNotNull() & F.col("flag").isin(cfg.credit_flag, cfg.debit_flag))
-        .where(F.col("running_balance").isNotNull())
-    )
-    prev = good.where(F.col("running_balance").isNotNull()).select(
-        "source_path",
-        F.col("line_no").alias("previous_line_no"),
-        F.col("running_balance").alias("previous_balance"),
-    )
-    signed = F.when(F.col("flag") == cfg.credit_flag, F.col("amount")).otherwise(-F.col("amount"))
-    expected = (F.col("previous_balance") + signed).cast("decimal(38,2)")
-    return (
-        checked.join(prev, ["source_path", "previous_line_no"])
-        .withColumn("expected_balance", expected)
-        .where(F.col("running_balance") != F.col("expected_balance"))
-        .select(
-            "source_path",
-            "line_no",
-            F.col("previous_line_no").cast("int").alias("previous_line_no"),
-            "expected_balance",
-            "running_balance",
-            (F.col("running_balance") - F.col("expected_balance"))
-            .cast("decimal(38,2)")
-            .alias("gap"),
-        )
-    )
-
-
 def product_code_mix(backfill: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Lines and values per narration code and posting day of the typed table."""
     flag = F.col("drcr_flag")
@@ -385,6 +356,15 @@ def product_code_mix(backfill: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFra
 
 # A file of folder YYYY/MM/DD whose name carries the same date stamp.
 DATED_FILE_RX = r"^(\d{4})/(\d{2})/(\d{2})/(?:.*/)?BS_\1\2\3_[^/]+\.(?i:csv)$"
+STAMP_RX = r"/BS_(\d{8})_[^/]+\.(?i:csv)$"
+
+
+def dated_file(path: Column | str = "source_path") -> Column:
+    """The path is a statement file whose name stamp is its folder's date."""
+    c = F.col(path) if isinstance(path, str) else path
+    folder_stamp = F.concat(F.substring(c, 1, 4), F.substring(c, 6, 2), F.substring(c, 9, 2))
+    stamp = F.regexp_extract(c, STAMP_RX, 1)
+    return c.rlike(FOLDER_DATE_RX) & (stamp != "") & (stamp == folder_stamp)
 
 
 def statement_log_by_day(
@@ -399,8 +379,8 @@ def statement_log_by_day(
         raise ValueError("dated file pattern assumes the BS_ prefix")
     lo, hi = first.strftime("%Y/%m/%d"), (last + dt.timedelta(days=1)).strftime("%Y/%m/%d")
     path = F.col("source_path")
-    dated = lines.where((path >= lo) & (path < hi)).where(path.rlike(DATED_FILE_RX))
-    typed = typed_lines(one_copy_per_file(dated), cfg)
-    return typed.where(F.col("failed_field").isNull()).where(
-        F.col("txns_id") == cfg.product_code
-    ).select(F.col("file_date").alias("report_date"), *LOG_COLUMNS)
+    in_range = lines.where((path >= lo) & (path < hi))
+    typed = typed_lines(one_copy_per_file(in_range, dated_file()), cfg)
+    return clean_rows(
+        typed.withColumnRenamed("file_date", "report_date"), ["report_date", *LOG_COLUMNS]
+    ).where(F.col("txns_id") == cfg.product_code)

@@ -39,9 +39,8 @@ def statement_batch_writer(spark: SparkSession, root: str, cfg: ReconConfig = DE
         chosen = keyed.groupBy("file_key").agg(F.min("source_path").alias("source_path"))
         fresh = keyed.join(chosen, ["file_key", "source_path"], "left_semi").drop("file_key")
         typed = statement.typed_lines(fresh, cfg).persist()
-        typed.where(F.col("failed_field").isNull()).select(
-            "file_date", "line_no", *statement.LOG_COLUMNS
-        ).write.mode("overwrite").parquet(f"{table}/_batch={batch_id}")
+        clean = statement.clean_rows(typed, ["file_date", "line_no", *statement.LOG_COLUMNS])
+        clean.write.mode("overwrite").parquet(f"{table}/_batch={batch_id}")
         statement.quarantined(typed).write.mode("overwrite").parquet(
             f"{quarantine}/_batch={batch_id}"
         )
