@@ -726,3 +726,11 @@ def run_split_credit_matching(
 
     t = _tables(spark, tables_dir)
     return split_credit_matching(_credited(t, cfg, reused=True), t.holders, t.settlements)
+
+
+def run_statement_credit_without_notice(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    backfill = statement.statement_backfill(t.statement_lines, cfg)
+    return breaks.statement_credit_without_notice(backfill, t.notices, cfg)

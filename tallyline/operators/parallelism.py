@@ -13,7 +13,12 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     already arrive in many splits and pass through untouched, so this adds
     a shuffle only where the data is small.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except AttributeError:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

@@ -368,3 +368,20 @@ def label_daily_totals(ledger: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFra
             near_label("comments", cfg.configured_labels).alias("near_label"),
         )
     )
+
+
+def statement_credit_without_notice(backfill: DataFrame, notices: DataFrame,
+                                    cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Product credit lines on the bank statement whose RRN no gateway notice carries.
+
+    The bank received the money for this product, but the gateway never
+    notified the transfer (in any status), so no wallet could have been
+    credited for it. One row per such statement line.
+    """
+    credits = (
+        backfill.where(F.col("txns_id") == cfg.product_code)
+        .where(F.col("drcr_flag") == cfg.credit_flag)
+        .select("file_date", "line_no", "rrn_num", "transaction_date", "amount", "aggent_id")
+    )
+    numbers = notices.select(F.col("transfer_unique_no").alias("rrn_num"))
+    return anti_join_spread(credits, numbers, ["rrn_num"])
