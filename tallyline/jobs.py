@@ -522,7 +522,8 @@ def run_backfill_restart(
 
     _tables(spark, tables_dir)
     root = output_root or run_folder(spark, "daily_recon")
-    return daily.backfill(spark, tables_dir, first, last, root, chunk_days, cfg)
+    manifest = daily.backfill(spark, tables_dir, first, last, root, chunk_days, cfg)
+    return manifest.select("business_date", "output", "row_count")
 
 
 HISTORY_RUNS = (
