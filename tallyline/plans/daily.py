@@ -46,11 +46,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def completed_dates(spark: SparkSession, root: str, days: tuple[dt.date, ...]) -> set[dt.date]:
-    """Dates of ``days`` whose manifest folder holds a committed write."""
-    return {
-        d for d in days
-        if _exists(spark, sinks.partition_path(f"{root}/{MANIFEST}", d) + "/_SUCCESS")
-    }
+    """Dates of ``days`` whose manifest folder exists.
+
+    The manifest is written with dynamic partition overwrite, which stages
+    the rows and moves each date's folder into place when the write
+    commits, so a folder is there only for a committed date.
+    """
+    return {d for d in days if _exists(spark, sinks.partition_path(f"{root}/{MANIFEST}", d))}
 
 
 def dates_with_statements(
@@ -98,12 +100,18 @@ def run_chunk(
         reports.control_totals_by_day(spark, t.ledger, written_log, t.notices, first, last, cfg),
         f"{root}/control_totals", days,
     )
-    for day in days:
-        rows = [(name, day, counts[name][day]) for name in OUTPUTS]
-        manifest = spark.createDataFrame(
-            rows, "output STRING, business_date DATE, row_count BIGINT"
-        )
-        sinks.replace_date(manifest, f"{root}/{MANIFEST}", day)
+    # The manifest rows of the whole chunk (five per date, so every date of the
+    # chunk has a folder) replace the chunk's manifest folders in one write.
+    rows = [(name, day, counts[name][day], day) for day in days for name in OUTPUTS]
+    manifest = spark.createDataFrame(
+        rows, "output STRING, business_date DATE, row_count BIGINT, report_date DATE"
+    )
+    (
+        manifest.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report_date")
+        .parquet(f"{root}/{MANIFEST}")
+    )
 
 
 def read_manifest(spark: SparkSession, root: str, days: tuple[dt.date, ...]) -> DataFrame:
