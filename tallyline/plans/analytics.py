@@ -307,7 +307,7 @@ def heavy_hitter_clients(credited: DataFrame, threshold: float = 0.01) -> DataFr
     total = all_clients.agg(F.sum("n").alias("n_total"))
     per_client = all_clients.where(F.col("client_id").isNotNull())
     return (
-        per_client.crossJoin(total)
+        per_client.crossJoin(F.broadcast(total))
         .where(F.col("n") >= F.lit(threshold) * F.col("n_total"))
         .select(
             "client_id",

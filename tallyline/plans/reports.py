@@ -154,34 +154,66 @@ CONTROL_COLUMNS = (
 )
 
 
-def _ledger_figures(cfg: ReconConfig) -> list[Column]:
-    label = F.col("comments")
-    amount = F.col("amount_transferred")
-    return [
-        F.count_if(label.isin(*cfg.volume_labels)).alias("txn_count"),
-        F.count_if(label == cfg.recharge).alias("recharge_count"),
-        F.count_if(label == cfg.loan).alias("loan_count"),
-        F.sum(F.when(label == cfg.recharge_reversal, amount)).alias("recharge_reversal_amount"),
-        F.sum(F.when(label == cfg.loan_reversal, amount)).alias("loan_reversal_amount"),
-        F.sum(F.when(label.isin(*cfg.recon_ledger_labels), amount)).alias("ledger_net_amount"),
-    ]
-
-
 def _rail_name(rail: str) -> str:
     return f"{rail.lower()}_amount"
 
 
-def _gateway_figures(cfg: ReconConfig) -> list[Column]:
-    rail = F.col("transfer_type")
-    amt = F.col("transfer_amt")
-    figures = []
+def _contributions(ledger: DataFrame, bank: DataFrame, gateway: DataFrame) -> DataFrame:
+    """The three sources' rows as one stream of (date, source, label, rail, flag, amount).
+
+    Each input is already filtered to its dates and carries ``business_date``;
+    ``ledger`` has ``comments`` and ``amount_transferred``, ``bank`` has
+    ``drcr_flag`` and ``amount``, ``gateway`` has ``transfer_type`` and
+    ``transfer_amt``.
+    """
+    none = F.lit(None).cast("string")
+    return (
+        ledger.select(
+            "business_date", F.lit("ledger").alias("source"), F.col("comments").alias("label"),
+            none.alias("rail"), none.alias("flag"), F.col("amount_transferred").alias("amt"),
+        )
+        .unionByName(bank.select(
+            "business_date", F.lit("bank").alias("source"), none.alias("label"),
+            none.alias("rail"), F.col("drcr_flag").alias("flag"), F.col("amount").alias("amt"),
+        ))
+        .unionByName(gateway.select(
+            "business_date", F.lit("gateway").alias("source"), none.alias("label"),
+            F.col("transfer_type").alias("rail"), none.alias("flag"),
+            F.col("transfer_amt").alias("amt"),
+        ))
+    )
+
+
+def _figures(cfg: ReconConfig) -> list[Column]:
+    """Every control figure as a conditional aggregate over the contributions."""
+    src, label, amt = F.col("source"), F.col("label"), F.col("amt")
+    led = src == "ledger"
+    gate = src == "gateway"
+    figures = [
+        F.count_if(led & label.isin(*cfg.volume_labels)).alias("txn_count"),
+        F.sum(F.when((src == "bank") & (F.col("flag") == cfg.credit_flag), amt))
+        .alias("bank_credit_amount"),
+        F.count_if(led & (label == cfg.recharge)).alias("recharge_count"),
+        F.count_if(led & (label == cfg.loan)).alias("loan_count"),
+        F.sum(F.when(led & (label == cfg.recharge_reversal), amt)).alias("recharge_reversal_amount"),
+        F.sum(F.when(led & (label == cfg.loan_reversal), amt)).alias("loan_reversal_amount"),
+        F.sum(F.when(led & label.isin(*cfg.recon_ledger_labels), amt)).alias("ledger_net_amount"),
+    ]
     for r in cfg.rails:
-        figures.append(F.sum(F.when(rail == r, amt)).alias(_rail_name(r)))
-        figures.append(F.count_if(rail == r).alias(f"{r.lower()}_notices"))
-    figures.append(F.sum(amt).alias("gateway_net_amount"))
+        figures.append(F.sum(F.when(gate & (F.col("rail") == r), amt)).alias(_rail_name(r)))
+        figures.append(F.count_if(gate & (F.col("rail") == r)).alias(f"{r.lower()}_notices"))
+    figures.append(F.sum(F.when(gate, amt)).alias("gateway_net_amount"))
     return figures
 
 
+def _present(cfg: ReconConfig) -> Column:
+    """A day reports only with a RECHARGE or LOAN row and credits on every rail."""
+    present = F.col("txn_count") > 0
+    for r in cfg.rails:
+        present = present & (F.col(f"{r.lower()}_notices") > 0)
+    return present
+
+
 def _finish(df: DataFrame, cfg: ReconConfig, fill_zero: bool) -> DataFrame:
     def money(name: str) -> Column:
         c = F.col(name).cast(MONEY)
@@ -220,29 +252,26 @@ def control_totals(
 ) -> DataFrame:
     """One row of the day's control totals from ledger, statement and gateway.
 
-    Each source is read once and reduced by one global conditional
-    aggregate (partial sums on every executor, one row at the end); the
-    three one-row results are cross-joined, a join whose size is fixed at
-    one row. The row is dropped when the day has no RECHARGE or LOAN row,
-    or no credited notice on one of the configured rails.
+    The day's rows of the three sources (the statement on ``bank_date``)
+    form one union, and a single global aggregate of conditional figures
+    reduces it to one row: each source is read once and no join is needed.
+    The row is dropped when the day has no RECHARGE or LOAN row, or no
+    credited notice on one of the configured rails.
     """
     bank_date = bank_date or day
-    led = ledger.where(in_days("transfer_date", day, day)).agg(*_ledger_figures(cfg))
-    bank = (
+    rows = _contributions(
+        ledger.where(in_days("transfer_date", day, day))
+        .where(F.col("comments").isin(*cfg.configured_labels))
+        .withColumn("business_date", F.lit(day)),
         log.where(F.col("drcr_flag") == cfg.credit_flag)
         .where(in_days("transaction_date", bank_date, bank_date))
-        .agg(F.sum("amount").alias("bank_credit_amount"))
-    )
-    gate = (
+        .withColumn("business_date", F.lit(day)),
         notices.where(in_days("transfer_timestamp", day, day))
         .where(F.col("status") == cfg.credited)
-        .agg(*_gateway_figures(cfg))
+        .withColumn("business_date", F.lit(day)),
     )
-    row = led.crossJoin(bank).crossJoin(gate).withColumn("business_date", F.lit(day))
-    present = F.col("txn_count") > 0
-    for r in cfg.rails:
-        present = present & (F.col(f"{r.lower()}_notices") > 0)
-    return _finish(row.where(present), cfg, fill_zero=False)
+    row = rows.agg(*_figures(cfg)).withColumn("business_date", F.lit(day))
+    return _finish(row.where(_present(cfg)), cfg, fill_zero=False)
 
 
 def control_totals_complete(
@@ -258,34 +287,34 @@ def control_totals_complete(
 
     ``log`` is the statement log of the range keyed by ``report_date``
     (``statement_log_by_day``); the bank credit of D counts the credit
-    lines of D's log dated D. Each source is grouped by date once; the date
-    spine is generated by Spark from the range.
+    lines of D's log dated D. The three sources form one union grouped by
+    date once; the date spine is generated by Spark from the range.
     """
     spine = spark.range(1).select(F.explode(days_of(first, last)).alias("business_date"))
-    led = (
-        ledger.where(in_days("transfer_date", first, last))
-        .groupBy(F.to_date("transfer_date").alias("business_date"))
-        .agg(*_ledger_figures(cfg))
+    return _finish(
+        spine.join(_daily_figures(ledger, log, notices, first, last, cfg), "business_date", "left"),
+        cfg,
+        fill_zero=True,
     )
-    bank = (
+
+
+def _daily_figures(
+    ledger: DataFrame, log: DataFrame, notices: DataFrame, first: dt.date, last: dt.date,
+    cfg: ReconConfig,
+) -> DataFrame:
+    rows = _contributions(
+        ledger.where(in_days("transfer_date", first, last))
+        .where(F.col("comments").isin(*cfg.configured_labels))
+        .withColumn("business_date", F.to_date("transfer_date")),
         log.where(on_dates("report_date", first, last))
         .where(F.col("drcr_flag") == cfg.credit_flag)
         .where(F.to_date("transaction_date") == F.col("report_date"))
-        .groupBy(F.col("report_date").alias("business_date"))
-        .agg(F.sum("amount").alias("bank_credit_amount"))
-    )
-    gate = (
+        .withColumn("business_date", F.col("report_date")),
         notices.where(in_days("transfer_timestamp", first, last))
         .where(F.col("status") == cfg.credited)
-        .groupBy(F.to_date("transfer_timestamp").alias("business_date"))
-        .agg(*_gateway_figures(cfg))
-    )
-    joined = (
-        spine.join(led, "business_date", "left")
-        .join(bank, "business_date", "left")
-        .join(gate, "business_date", "left")
+        .withColumn("business_date", F.to_date("transfer_timestamp")),
     )
-    return _finish(joined, cfg, fill_zero=True)
+    return rows.groupBy("business_date").agg(*_figures(cfg))
 
 
 def debit_credit_daily(
@@ -400,32 +429,7 @@ def control_totals_by_day(
     ``log`` carries ``report_date``. A date gets its row only when it has a
     RECHARGE or LOAN row and a credited notice on every configured rail.
     """
-    spine = spark.range(1).select(F.explode(days_of(first, last)).alias("business_date"))
-    led = (
-        ledger.where(in_days("transfer_date", first, last))
-        .groupBy(F.to_date("transfer_date").alias("business_date"))
-        .agg(*_ledger_figures(cfg))
-    )
-    bank = (
-        log.where(F.col("drcr_flag") == cfg.credit_flag)
-        .where(F.to_date("transaction_date") == F.col("report_date"))
-        .groupBy(F.col("report_date").alias("business_date"))
-        .agg(F.sum("amount").alias("bank_credit_amount"))
-    )
-    gate = (
-        notices.where(in_days("transfer_timestamp", first, last))
-        .where(F.col("status") == cfg.credited)
-        .groupBy(F.to_date("transfer_timestamp").alias("business_date"))
-        .agg(*_gateway_figures(cfg))
-    )
-    joined = (
-        spine.join(led, "business_date")
-        .join(bank, "business_date", "left")
-        .join(gate, "business_date")
-    )
-    present = F.col("txn_count") > 0
-    for r in cfg.rails:
-        present = present & (F.col(f"{r.lower()}_notices") > 0)
-    return _finish(joined.where(present), cfg, fill_zero=False).withColumn(
+    figures = _daily_figures(ledger, log, notices, first, last, cfg)
+    return _finish(figures.where(_present(cfg)), cfg, fill_zero=False).withColumn(
         "report_date", F.col("business_date")
     )
