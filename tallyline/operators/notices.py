@@ -90,10 +90,10 @@ def latest_notice_order(cfg: ReconConfig = DEFAULT) -> Column:
         return [F.col(name).isNull().alias(f"{name}_null"), F.col(name).alias(name)]
 
     return F.struct(
-        (-epoch_micros("received_at")).alias("k1"),
-        (-status_rank(F.col("status"), cfg)).alias("k2"),
+        (-epoch_micros("received_at")).alias("latest_received_first"),
+        (-status_rank(F.col("status"), cfg)).alias("status_order"),
         F.col("status").alias("status"),
-        (-epoch_micros("transfer_timestamp")).alias("k3"),
+        (-epoch_micros("transfer_timestamp")).alias("latest_transfer_first"),
         *nn("transfer_unique_no"),
         *nn("client_id"),
         *nn("transfer_type"),

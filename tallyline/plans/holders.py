@@ -25,11 +25,11 @@ def holder_current_mapping(holders: DataFrame) -> DataFrame:
     struct (the time negated so that the latest sorts first).
     """
     order = F.struct(
-        (-epoch_micros("updated_at")).alias("k1"),
-        F.col("retailer_id").isNull().alias("k2"),
-        F.col("retailer_id").alias("k3"),
-        F.col("retailer_name").isNull().alias("k4"),
-        F.col("retailer_name").alias("k5"),
+        (-epoch_micros("updated_at")).alias("latest_first"),
+        F.col("retailer_id").isNull().alias("retailer_missing"),
+        F.col("retailer_id").alias("retailer_id"),
+        F.col("retailer_name").isNull().alias("name_missing"),
+        F.col("retailer_name").alias("retailer_name"),
         *[c for c in HOLDER_COLUMNS if c not in ("ret_wallet_id", "retailer_id", "retailer_name")],
     )
     best = holders.groupBy("ret_wallet_id").agg(
@@ -38,8 +38,8 @@ def holder_current_mapping(holders: DataFrame) -> DataFrame:
     )
     return best.select(
         "ret_wallet_id",
-        F.col("w.k3").alias("retailer_id"),
-        F.col("w.k5").alias("retailer_name"),
+        F.col("w.retailer_id").alias("retailer_id"),
+        F.col("w.retailer_name").alias("retailer_name"),
         F.col("w.agent_code").alias("agent_code"),
         F.col("w.mobile_no").alias("mobile_no"),
         F.col("w.state_code").alias("state_code"),
