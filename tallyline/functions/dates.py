@@ -30,18 +30,6 @@ def lit_timestamp(moment: dt.datetime) -> Column:
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def lit_date(day: dt.date | str) -> Column:
-    if isinstance(day, str):
-        day = dt.date.fromisoformat(day)
-    return F.lit(day)
-
-
-def calendar_date(ts: Column | str) -> Column:
-    """Calendar date of a zone-less timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)
-
-
 def month_start(day: Column | str) -> Column:
     """First day of the month of a DATE column."""
     c = F.col(day) if isinstance(day, str) else day

@@ -180,12 +180,6 @@ def statement_log(lines: DataFrame, day: dt.date, cfg: ReconConfig = DEFAULT) ->
     return product_lines(typed_lines(one_copy_per_file(files_of_day(lines, day, cfg)), cfg), cfg)
 
 
-def quarantine_of_day(lines: DataFrame, day: dt.date, cfg: ReconConfig = DEFAULT) -> DataFrame:
-    """Lines of ``day``'s files that fail to type, with file and line number."""
-    typed = typed_lines(one_copy_per_file(files_of_day(lines, day, cfg)), cfg)
-    return quarantined(typed)
-
-
 def quarantined(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("failed_field").isNotNull()).select(
         "source_path", "line_no", F.col("failed_field").alias("field"),
@@ -355,7 +349,6 @@ def product_code_mix(backfill: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFra
 
 
 # A file of folder YYYY/MM/DD whose name carries the same date stamp.
-DATED_FILE_RX = r"^(\d{4})/(\d{2})/(\d{2})/(?:.*/)?BS_\1\2\3_[^/]+\.(?i:csv)$"
 STAMP_RX = r"/BS_(\d{8})_[^/]+\.(?i:csv)$"
 
 

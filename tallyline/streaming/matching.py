@@ -8,7 +8,7 @@ dropped from state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
@@ -150,8 +150,4 @@ def pending_alerts(
             F.timestamp_add("SECOND", F.lit(within_seconds), F.col("transfer_timestamp"))
             .alias("alert_at"),
         )
-    )
-
-
-def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(folder)
+    )
\ No newline at end of file
