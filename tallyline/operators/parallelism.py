@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` when it has fewer partitions than the cluster has cores.
+def spread_if_narrow(df: DataFrame, min_files: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it is read from fewer files than the cluster has cores.
 
-    A small input (one file, one row group) is scanned by a single task, so
-    expensive per-row expressions after it use one core. Large inputs
-    already arrive in many splits and pass through untouched, so this adds
-    a shuffle only where the data is small.
+    A small input (a file or two) is scanned by very few tasks, so expensive
+    per-row expressions after it use few cores. Large inputs arrive as many
+    files and pass through untouched, so the extra shuffle happens only
+    where the data is small. The decision reads the plan's file list only;
+    it runs no Spark job.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except AttributeError:
-        # Sessions without RDD access (remote clients) keep the input as it is.
-        return df
-    if current >= target:
+    sc = df.sparkSession.sparkContext
+    target = min_files or sc.defaultParallelism
+    if len(df.inputFiles()) >= target:
         return df
     return df.repartition(target)
