@@ -80,3 +80,21 @@ def test_daily_run_refuses_a_date_without_statement_files(spark, small_dir, tmp_
     with pytest.raises(MissingStatementError):
         jobs.run_daily_recon_run(spark, small_dir, dt.date(2030, 1, 2), str(tmp_path / "x"))
     assert not os.path.exists(tmp_path / "x")
+
+
+def test_readers_see_only_dates_with_a_committed_manifest(spark, small_dir, tmp_path):
+    from tallyline.plans import daily
+
+    root = str(tmp_path / "daily")
+    first = dt.date(2024, 1, 10)
+    jobs.run_backfill_restart(spark, small_dir, first, first, root, 1)
+    # A later date whose outputs exist but whose manifest was never written,
+    # as after a stop between the outputs and the manifest.
+    later = first + dt.timedelta(days=1)
+    daily.run_chunk(spark, Tables(spark, small_dir), root, (later,))
+    manifest_folder = os.path.join(root, "manifest", f"report_date={later.isoformat()}")
+    os.rename(manifest_folder, manifest_folder + ".stopped")
+    visible = daily.read_output(spark, root, "three_way_recon", (first, later))
+    assert {r["report_date"] for r in visible.select("report_date").distinct().collect()} == {first}
+    resumed = jobs.run_backfill_restart(spark, small_dir, first, later, root, 1)
+    assert {r["business_date"] for r in resumed.collect()} == {first, later}
