@@ -591,9 +591,10 @@ def run_notification_stream_totals(
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "notification_stream_totals")
-    live.run_until_drained(live.start_counted(
+    counted = live.run_until_drained(live.start_counted(
         stream_table(spark, tables_dir, NOTICES), f"{work}/counted", f"{work}/chk_counted", cfg
     ))
+    live.record_watermark(spark, counted, f"{work}/watermark")
     live.run_until_drained(live.start_late(
         stream_table(spark, tables_dir, NOTICES), f"{work}/late", f"{work}/chk_late", cfg
     ))

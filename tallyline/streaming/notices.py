@@ -215,3 +215,26 @@ __all__ = [
     "dedup_notices", "start_dedup", "start_counted", "start_late", "stream_totals_view",
     "start_rolling_volume", "rolling_volume_view", "run_until_drained",
 ]
+
+
+def record_watermark(spark: SparkSession, query, folder: str) -> str | None:
+    """Store the event-time watermark a finished run reached (ISO text, UTC)."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    spark.createDataFrame([(mark,)], "watermark STRING").write.mode("overwrite").parquet(folder)
+    return mark
+
+
+def final_days(totals: DataFrame, watermark: str | None) -> DataFrame:
+    """Rows of days whose on-time window has closed by ``watermark``.
+
+    A day's last on-time notice can arrive until the end of the next day;
+    once the counted stream's watermark has passed that deadline the day's
+    counted transfers and amount cannot change any more (late notices can
+    still add to ``late_dropped``).
+    """
+    if watermark is None:
+        return totals.limit(0)
+    closes = F.date_add("business_date", 2).cast("timestamp_ntz")
+    mark = F.lit(watermark[:19].replace("T", " ")).cast("timestamp_ntz")
+    return totals.where(closes <= mark)

@@ -63,3 +63,26 @@ def test_stream_totals_match_reference_after_split_arrival(spark, small_dir, tmp
     got = bag(jobs.run_notification_stream_totals(spark, src, work).collect())
     want = bag(duckdb_rows(small_dir, reference_sql("notification_stream_totals")))
     assert got == want
+
+
+def test_days_reported_final_keep_their_counted_figures(spark, small_dir, tmp_path):
+    src = str(tmp_path / "src")
+    work = str(tmp_path / "work")
+    parts = _split_table(spark, small_dir, NOTICES, src, parts=4)
+    next(parts)
+    next(parts)
+    early = jobs.run_notification_stream_totals(spark, src, work)
+    mark = spark.read.parquet(f"{work}/watermark").first()["watermark"]
+    final_early = {
+        (r["business_date"], r["rail"]): (r["transfers"], r["amount"])
+        for r in live.final_days(early, mark).collect()
+    }
+    assert final_early
+    for _ in parts:
+        pass
+    full = {
+        (r["business_date"], r["rail"]): (r["transfers"], r["amount"])
+        for r in jobs.run_notification_stream_totals(spark, src, work).collect()
+    }
+    for key, value in final_early.items():
+        assert full[key] == value, key
