@@ -68,6 +68,16 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on, where there are so many."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    up, down = _PowerTables.upto(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up)))
+    return mix((sums[size:] - sums[:n]) * down[:n], size)
+
+
 @dataclass
 class Words:
     """The words of consecutive texts: byte ranges in ``data`` and a hash each.
