@@ -54,91 +54,112 @@ def chunks(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame
             return {k: [] for k in ("row1", "row2", "key", "mark", "first", "last", "periodic")}
         hashes = byte_hashes(data, gram)
         keys = _sliding_minimum(hashes, width)
-        text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
-        starts = np.flatnonzero(np.arange(n) + length <= offsets[text_of + 1])
-        new = np.ones(len(starts), bool)
-        new[1:] = (np.diff(starts) > 1) | (keys[starts[1:]] != keys[starts[:-1]]) | (text_of[starts[1:]] != text_of[starts[:-1]])
-        begin = np.flatnonzero(new)
-        # Runs that are too long are cut at fixed distances from their start.
-        into = np.arange(len(starts)) - np.repeat(begin, np.diff(np.append(begin, len(starts))))
-        begin = np.flatnonzero(into % LONGEST_RUN == 0)
-        first, last = starts[begin], starts[np.append(begin[1:], len(starts)) - 1] if len(starts) else starts
+        stop = offsets[1:] - length  # last start in each text
+        begin = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        begin = begin[begin <= stop[np.searchsorted(offsets, begin, "right") - 1]]
+        begin = np.union1d(begin, offsets[:-1][stop >= offsets[:-1]])
+        own = np.searchsorted(offsets, begin, "right") - 1
+        last = np.minimum(np.append(begin[1:], len(data)) - 1, stop[own])
+        long = last - begin >= LONGEST_RUN
+        more = [np.arange(a + LONGEST_RUN, b + 1, LONGEST_RUN) for a, b in zip(begin[long], last[long], strict=True)]
+        first = np.sort(np.concatenate([begin, *more]))
+        own = np.searchsorted(offsets, first, "right") - 1
+        last = np.minimum(np.append(first[1:], len(data)) - 1, stop[own])
         view = memoryview(np.ascontiguousarray(data))
         ranges = list(zip(first.tolist(), last.tolist(), strict=True))
-        own = text_of[first]
+        grams, wanted = hashes.tobytes(), [k.to_bytes(8, "little") for k in keys[first].tolist()]
         return {
             "row1": rows.column("row1").to_numpy()[own], "row2": rows.column("row2").to_numpy()[own],
             "key": keys[first].view(np.int64),
             "mark": [hashlib.md5(view[a : b + length], usedforsecurity=False).digest() for a, b in ranges],
             "first": first - offsets[own], "last": last - offsets[own],
-            "periodic": [np.count_nonzero(hashes[a : b + width] == keys[a]) > 1 for a, b in ranges],
+            "periodic": [grams.count(k, 8 * a, 8 * (b + width)) > 1 for k, (a, b) in zip(wanted, ranges, strict=True)],
         }
 
     return map_texts(docs, cut, "row1 long, row2 int, key long, mark binary, first int, last int, periodic boolean")
 
 
-def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Order of all suffixes; a suffix ends where its text does (``ends``, for each position).
+#: Bytes that one number holds, with room for a mark of the text's end.
+HEAD = 7
+
+
+def heads(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The next seven bytes from each position on as one number, and where each text begins.
+
+    Each text has one more position, its end, which comes before all bytes.
+    """
+    offsets = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
+    symbols = np.frombuffer(b"\0".join(texts) + bytes(1 + HEAD), np.uint8).astype(np.uint64) + np.uint64(1)
+    symbols[offsets[1:] - 1] = 0
+    symbols[offsets[-1] :] = 0
+    out, going = np.zeros(offsets[-1], np.uint64), np.ones(offsets[-1], bool)
+    for k in range(HEAD):
+        following = symbols[k : k + len(out)]
+        going &= following > 0
+        out = (out << np.uint64(9)) | following * going
+    return out, offsets
+
+
+def suffix_array(head: np.ndarray) -> np.ndarray:
+    """Order of all suffixes of the texts behind ``heads``, each ending with its text.
 
     Larsson-Sadakane: order by the first bytes, then double the depth, sorting anew only
-    groups that are still equal. Ends of different texts differ, by the texts' order.
+    groups that are still equal. Ends of texts differ, by the texts' order; so what is equal
+    to the depth reached does not reach beyond its text.
     """
-    n = len(data)
-    at = np.arange(n)
-    symbols = np.append(data.astype(np.uint64) + np.uint64(1), np.zeros(4, np.uint64))
-    head = np.zeros(n, np.uint64)
-    for k in range(4):
-        head = (head << np.uint64(9)) | np.where(at + k < ends, symbols[k : n + k], np.uint64(0))
+    n = len(head)
     order = np.argsort(head, kind="stable")
     rank = np.empty(n, np.int64)  # place of the first suffix of each one's group
 
-    def number(places: np.ndarray, new: np.ndarray) -> np.ndarray:
-        """Renumber groups given by ``new`` at the places; return places in groups of two and more."""
-        heads = np.flatnonzero(new)
-        sizes = np.diff(np.append(heads, len(new)))
-        rank[order[places]] = np.repeat(places[heads], sizes)
-        return places[np.repeat(sizes > 1, sizes)]
-
-    changed = np.ones(n, bool)
-    changed[1:] = head[order][1:] != head[order][:-1]
-    open_places, depth = number(at, changed), 4
-    while open_places.size:
-        own = order[open_places]
-        beyond = own + depth
-        inside = beyond < ends[own]
-        second = np.where(inside, rank[np.minimum(beyond, n - 1)] + n + 1, ends[own])
-        first = rank[own]
-        sorting = np.argsort(first * (2 * n + 2) + second)
-        order[open_places] = own[sorting]
-        first, second = first[sorting], second[sorting]
-        changed = np.ones(len(own), bool)
-        changed[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-        open_places, depth = number(open_places, changed), 2 * depth
+    def number(places: np.ndarray, own: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank the suffixes ``own`` at these places by groups; return those in groups of two and more."""
+        begin = np.flatnonzero(new)
+        sizes = np.diff(np.append(begin, len(new)))
+        rank[own] = np.repeat(places[begin], sizes)
+        still = np.repeat(sizes > 1, sizes)
+        return places[still], own[still]
+
+    ordered = head[order]
+    new = (ordered & np.uint64(511)) == 0  # reaches its text's end
+    new[1:] |= ordered[1:] != ordered[:-1]
+    new[:1] = True
+    (places, own), depth = number(np.arange(n), order, new), HEAD
+    while places.size:
+        keys = rank[own] * n + rank[own + depth]
+        sorting = np.argsort(keys)
+        own, keys = own[sorting], keys[sorting]
+        order[places] = own
+        new = np.ones(len(own), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        (places, own), depth = number(places, own, new), 2 * depth
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, offsets: np.ndarray, counts: np.ndarray, cap: int) -> np.ndarray:
+def common_prefixes(head: np.ndarray, order: np.ndarray, offsets: np.ndarray, counts: np.ndarray, cap: int) -> np.ndarray:
     """Common prefix, up to ``cap``, of the first ``counts`` suffixes of each text with those before them.
 
     Kasai: a suffix shares at most one byte less than the suffix one byte earlier did. All
-    texts advance together.
+    texts advance together, and compare seven bytes at once.
     """
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    before = np.full(len(data), -1)
+    ends = np.repeat(offsets[1:] - 1, np.diff(offsets))
+    before = np.full(len(head), -1)
     before[order[1:]] = order[:-1]
-    shared, length = np.zeros(len(data), np.int64), np.zeros(len(counts), np.int64)
+    shared, length = np.zeros(len(head), np.int64), np.zeros(len(counts), np.int64)
+    top = np.uint64(9 * (HEAD - 1))
     for step in range(int(counts.max(initial=0))):
         live = np.flatnonzero(counts > step)
         i = offsets[live] + step
         j = before[i]
-        l = np.where(j >= 0, np.maximum(length[live] - 1, 0), 0)
         room = np.where(j >= 0, np.minimum(np.minimum(ends[i] - i, ends[j] - j), cap), 0)
-        going = np.flatnonzero(l < room)
-        while going.size:
-            going = going[data[i[going] + l[going]] == data[j[going] + l[going]]]
-            l[going] += 1
-            going = going[l[going] < room[going]]
-        length[live] = shared[i] = l
+        same = np.minimum(np.maximum(length[live] - 1, 0), room)
+        for width in (HEAD, 1):
+            going = np.flatnonzero(same < room)
+            while going.size:
+                x, y = head[i[going] + same[going]], head[j[going] + same[going]]
+                going = going[x == y if width == HEAD else (x >> top) == (y >> top)]
+                same[going] += width
+                going = going[same[going] < room[going]]
+        length[live] = shared[i] = np.minimum(same, room)
     return shared
 
 
@@ -155,34 +176,38 @@ def _search_shard(length: int):
 
     def search(table: pa.Table) -> pa.Table:
         texts = table.column("text").to_pylist()
-        offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        counts = np.diff(offsets) - length + 1
-        order = suffix_array(data, np.repeat(offsets[1:], np.diff(offsets)))
-        shared = common_prefixes(data, order, offsets, counts, length)
+        head, offsets = heads(texts)
+        counts = np.array([len(t) - length + 1 for t in texts])
+        order = suffix_array(head)
+        shared = common_prefixes(head, order, offsets, counts, length)
         again = np.flatnonzero(shared[order] >= length)
-        twice = np.zeros(len(data), bool)
+        twice = np.zeros(len(head), bool)
         twice[order[again]] = twice[order[again - 1]] = True
         out = defaultdict(list)
         parts = table.column("parts").to_pylist()
-        strings = byte_hashes(data, length) if max(parts) > 1 else None
+        strings = byte_hashes(np.frombuffer(b"\0".join(texts), np.uint8), length) if max(parts) > 1 else None
         for row, (a, n, p) in enumerate(zip(offsets[:-1], counts, parts, strict=True)):
             common = {k: table.column(k)[row].as_py() for k in ("key", "mark", "part")}
             spans = _ranges(twice[a : a + n])
-            slices = (strings[a : a + n] >> np.uint64(20)) % np.uint64(p) if p > 1 else None
-            for s in range(p) if p > 1 else [0] * bool(spans):
-                at = np.flatnonzero(slices == s) if p > 1 else np.empty(0, np.int64)
-                values = common | {
-                    "spans": [] if s else spans, "slice": s, "strings": strings[a + at].tobytes() if p > 1 else None,
-                    "starts": at.astype(np.int32).tobytes() if p > 1 else None,
-                }
-                for k, v in values.items():
-                    out[k].append(v)
+            values = [common | {"spans": spans}] if spans else []
+            if p > 1:
+                slices = (strings[a : a + n] >> np.uint64(20)) % np.uint64(p)
+                for s in np.unique(slices):
+                    at = np.flatnonzero(slices == s)
+                    values.append(common | {
+                        "slice": int(s), "strings": strings[a + at].tobytes(), "starts": at.astype(np.int32).tobytes()
+                    })
+            for found in values:
+                for k in _FIELDS:
+                    out[k].append(found.get(k))
         return _as_found(out)
 
     return search
 
 
+_FIELDS = ("key", "mark", "spans", "slice", "part", "strings", "starts")
+
+
 def _as_found(out: dict) -> pa.Table:
     span = pa.struct([("a", pa.int32()), ("b", pa.int32())])
     kinds = {
@@ -226,7 +251,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         F.count("*").alias("copies"), F.max("periodic").alias("periodic"),
         F.min(F.struct(*ROW, "first", "last")).alias("sample"),
     )
-    keys = kinds.groupBy("key").agg(F.count("*").alias("variants"), F.max(F.col("periodic") | (F.col("copies") > 1)).alias("some"))
+    # A sample is never null; with the same columns on both sides, Spark finds the kinds once.
+    keys = kinds.groupBy("key").agg(F.count("*").alias("variants"), F.max(F.col("periodic") | (F.col("copies") > 1) | F.col("sample").isNull()).alias("some"))
     kinds = stored(kinds.join(keys.where("variants > 1 OR some"), "key").drop("some"))
     whole = kinds.where("copies > 1").select(
         "key", "mark", F.array(F.struct(F.lit(0).alias("a"), (F.col("sample.last") - F.col("sample.first")).alias("b"))).alias("spans")

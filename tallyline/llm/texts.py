@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.session import shared_dir
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _ascii = np.arange(256)
 #: Bytes that belong to words when words are separated by white space only.
@@ -75,7 +75,7 @@ def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     up, down = _PowerTables.upto(len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up)))
-    return mix((sums[size:] - sums[:n]) * down[:n], size)
+    return (sums[size:] - sums[:n]) * down[:n]
 
 
 @dataclass

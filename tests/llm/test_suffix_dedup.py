@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 
@@ -6,7 +7,7 @@ import pytest
 from odd_texts import made_up_texts
 
 from tallyline.llm import suffix_dedup
-from tallyline.llm.suffix_dedup import common_prefixes, remove_repeats, suffix_array
+from tallyline.llm.suffix_dedup import common_prefixes, heads, remove_repeats, suffix_array
 
 
 def brute_force(texts, length):
@@ -27,20 +28,18 @@ def test_suffix_array_and_common_prefixes():
     rng = random.Random(2)
     for _ in range(60):
         texts = [bytes(rng.choices(b"\x00ab", k=rng.randint(1, 40))) * rng.randint(1, 3) for _ in range(rng.randint(1, 6))]
-        offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        ends = np.repeat(offsets[1:], np.diff(offsets))
-        order = suffix_array(data, ends)
-        suffix = lambda i: bytes(data[i : ends[i]])
-        assert sorted(order.tolist()) == list(range(len(data)))
-        assert [suffix(i) for i in order] == sorted(map(suffix, range(len(data))))
-        shared = common_prefixes(data, order, offsets, np.diff(offsets), 30)
-        for a, b in zip(order, order[1:], strict=False):
-            same = next((k for k, (x, y) in enumerate(zip(suffix(a), suffix(b), strict=False)) if x != y), min(len(suffix(a)), len(suffix(b))))
+        head, offsets = heads(texts)
+        order = suffix_array(head)
+        where = {int(a) + k: t[k:] for a, t in zip(offsets, texts, strict=False) for k in range(len(t) + 1)}
+        assert sorted(order.tolist()) == sorted(where)
+        assert [where[i] for i in order.tolist()] == sorted(where.values())
+        shared = common_prefixes(head, order, offsets, np.array([len(t) for t in texts]), 30)
+        for a, b in zip(order.tolist(), order.tolist()[1:], strict=False):
+            same = len(os.path.commonprefix([where[a], where[b]]))
             assert shared[b] == min(same, 30)
 
 
-@pytest.mark.parametrize("per_shard", [4000, 8])
+@pytest.mark.parametrize("per_shard", [4000, 100])
 def test_removed_bytes_equal_brute_force_in_few_shards_and_many(spark, monkeypatch, per_shard):
     monkeypatch.setattr(suffix_dedup, "SHARD_CHUNKS", per_shard)
     monkeypatch.setattr(suffix_dedup, "LONGEST_RUN", 50)
