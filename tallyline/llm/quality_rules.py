@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import read_table
+from tallyline.llm.texts import read_table, stored
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -120,7 +120,12 @@ def passes(rules: tuple[Rule, ...] = RULES, measures: str = "measures") -> Colum
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows that pass every rule, with the columns they came with."""
-    return measure(docs, text).where(passes(rules)).drop("measures")
+    measured = measure(docs, text)
+    # Stored before the filter, which Spark would otherwise move below the measures, where it
+    # would compute them anew for each word.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    judged = stored(measured.select(row, passes(rules).alias("good")))
+    return judged.where("good").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
