@@ -2,15 +2,20 @@
 
 Tokenizers that never join characters across white space give a text the ids of its
 space-separated chunks, one after the other. Most chunks of a corpus are repeats, so each
-task keeps the ids of those it has met.
+Python worker keeps the ids of those it has met, for all tasks that it runs.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Chunks and pieces of chunks kept, at about 200 bytes each; a full cache is emptied.
 CACHED = 500_000
+#: New chunks that the tokenizer splits in one call, as a call costs more than a chunk.
+TOGETHER = 1000
 #: Characters that str.split() takes for white space and tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -28,17 +33,23 @@ class WordEncoder:
         self.pieces: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return WordEncoder, (self.path,)
+        return _encoder_of_worker, (self.path,)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = self.pieces[piece] = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(piece))
+            ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(piece)])
         return ids
 
-    def _chunk(self, chunk: str) -> bytes:
-        # The tokenizer's own steps one by one, as pieces of new chunks are often known.
-        return b"".join([self._piece(p) for p, _ in self.split(self.normalize(chunk))])
+    def _learn(self, chunks: list[str]) -> None:
+        """Keep the ids of chunks without white space."""
+        text = self.normalize(" ".join(chunks))
+        pieces = self.split(text)
+        ids = [self._piece(p) for p, _ in pieces]
+        ends = np.cumsum([len(c) + 1 for c in text.split(" ")])
+        last = np.searchsorted([start for _, (start, _) in pieces], ends).tolist()
+        for chunk, a, b in zip(chunks, [0, *last[:-1]], last, strict=True):
+            self.chunks[chunk] = b"".join(ids[a:b])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -47,9 +58,18 @@ class WordEncoder:
             self.model = self.tokenizer.model
             self.normalize = self.tokenizer.normalizer.normalize_str
             self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        for cache in (self.chunks, self.pieces):
-            if len(cache) > CACHED:
-                cache.clear()
-        chunks = [[t] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
-        self.chunks.update((c, self._chunk(c)) for c in {c for own in chunks for c in own if c not in self.chunks})
+        for kept in (self.chunks, self.pieces):
+            if len(kept) > CACHED:
+                kept.clear()
+        whole = {t for t in texts if any(c in t for c in _SEPARATORS)}
+        self.chunks.update((t, b"".join([self._piece(p) for p, _ in self.split(self.normalize(t))])) for t in whole)
+        chunks = [[t] if t in whole else t.split() for t in texts]
+        new = list({c for own in chunks for c in own if c not in self.chunks})
+        for at in range(0, len(new), TOGETHER):
+            self._learn(new[at : at + TOGETHER])
         return [b"".join(map(self.chunks.__getitem__, own)) for own in chunks]
+
+
+@cache
+def _encoder_of_worker(path: str) -> WordEncoder:
+    return WordEncoder(path)

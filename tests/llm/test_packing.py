@@ -8,6 +8,7 @@ from odd_texts import made_up_texts
 from tokenizers import Tokenizer
 
 from tallyline.llm.packing import Plan, pack, token_pieces
+from tallyline.llm.word_ids import WordEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -66,3 +67,12 @@ def test_token_ids_equal_the_tokenizer_and_pieces_pack(spark):
         assert [o for o, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
         assert sum(n for _, n in places) <= 4096
     assert pack(token_pieces(docs.limit(0), PATH)).count() == 0
+
+
+def test_ids_of_odd_white_space_and_joining_characters_are_the_tokenizers():
+    texts = [
+        "", "́a ́b", "a\x1cb c", "\x85x\xa0z", "ΑΣ Σ", "İ ﬁ ß", "don't 'LL x's 's", "a​b　c", "각 ᆨ", "﻿a ᠎x",
+    ]  # made up for the test
+    encode = Tokenizer.from_file(PATH).encode
+    for text, ids in zip(texts, WordEncoder(PATH).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encode(text, add_special_tokens=False).ids
