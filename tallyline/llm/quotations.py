@@ -78,8 +78,8 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         if longer.where("moved").isEmpty():
             break
     begun = own.select("conv_id", F.col("id").alias("top"), F.col("turn").alias("thread"))
-    return (
-        own.select("conv_id", "turn", "role", clean.alias("text"), "id")
-        .join(links, ["conv_id", "id"]).join(begun, ["conv_id", "top"])
-        .select("conv_id", "thread", "turn", "depth", "role", "text")
+    places = links.join(begun, ["conv_id", "top"]).select("conv_id", "id", "thread", "depth")
+    # Texts are shuffled once, when all else about a message is known.
+    return own.select("conv_id", "turn", "role", clean.alias("text"), "id").join(places, ["conv_id", "id"]).select(
+        "conv_id", "thread", "turn", "depth", "role", "text"
     )
