@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.config import (
     DEFAULT,
@@ -24,6 +25,7 @@ from tallyline.operators.notices import credited_transfers
 from tallyline.plans import analytics, breaks, holders, recon, reports, state, statement
 from tallyline.session import apply_runtime_defaults, output_folder, run_folder, shared_dir
 from tallyline.sources import sinks
+from tallyline.sources.statement_files import lines_of_files
 from tallyline.sources.tables import Tables
 
 
@@ -49,17 +51,33 @@ def run_statement_ingest(
     beside it. Returns the log as written.
     """
     t = _tables(spark, tables_dir)
-    root = output_root or output_folder(spark, "statement_log")
+    root = output_root or output_folder(spark, "statement_log", tables_dir, cfg)
     day_files = statement.one_copy_per_file(
         statement.files_of_day(t.statement_lines, business_date, cfg)
     )
-    typed = statement.typed_lines(day_files, cfg).persist()
-    try:
-        sinks.replace_date(statement.product_lines(typed, cfg), root, business_date)
-        sinks.replace_date(statement.quarantined(typed), root + "_quarantine", business_date)
-    finally:
-        typed.unpersist()
-    return sinks.read_date(spark, root, business_date).select(*statement.LOG_COLUMNS)
+    typed = statement.typed_lines(day_files, cfg)
+    sinks.replace_date(statement.quarantined(typed), root + "_quarantine", business_date)
+    return sinks.replace_date(statement.product_lines(typed, cfg), root, business_date)
+
+
+def _statement_log(
+    spark: SparkSession, tables_dir: str, business_date: dt.date, cfg: ReconConfig
+) -> DataFrame:
+    """D's statement log as last written; D's files are ingested only if there is none."""
+    root = output_folder(spark, "statement_log", tables_dir, cfg)
+    log = sinks.read_date(spark, root, business_date)
+    return run_statement_ingest(spark, tables_dir, business_date, cfg=cfg) if log is None else log
+
+
+def _write_statement_table(typed: DataFrame, root: str) -> DataFrame:
+    """Write typed lines by file date and return those that typed cleanly.
+
+    Lines that failed to type go to the table's ``quarantined=true`` half
+    with their first bad field, so every line is typed and written once.
+    """
+    marked = typed.withColumn("quarantined", F.col("failed_field").isNotNull())
+    table = sinks.write_version(marked, root, ("quarantined", "file_date"))
+    return table.where(~F.col("quarantined"))
 
 
 def run_statement_backfill_ingest(
@@ -68,22 +86,24 @@ def run_statement_backfill_ingest(
 ) -> DataFrame:
     """Type every statement file into one table partitioned by file date."""
     t = _tables(spark, tables_dir)
-    root = output_root or output_folder(spark, "statement_table")
-    typed = statement.typed_lines(statement.one_copy_per_file(t.statement_lines), cfg).persist()
-    try:
-        clean = statement.clean_rows(typed, ["file_date", "line_no", *statement.LOG_COLUMNS])
-        (
-            clean.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("file_date")
-            .parquet(root)
-        )
-        statement.quarantined(typed).write.mode("overwrite").parquet(root + "_quarantine")
-    finally:
-        typed.unpersist()
-    back = spark.read.parquet(root)
-    return back.select(
-        back["file_date"].cast("date").alias("file_date"), "line_no", *statement.LOG_COLUMNS
+    root = output_root or output_folder(spark, "statement_table", tables_dir)
+    typed = statement.typed_lines(statement.one_copy_per_file(t.statement_lines), cfg)
+    return _write_statement_table(typed, root).select(
+        "file_date", "line_no", *statement.LOG_COLUMNS
+    )
+
+
+def run_statement_csv_ingest(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None,
+    cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """Load the bank's CSV files, as delivered, into a typed table by file date."""
+    t = _tables(spark, tables_dir)
+    root = output_root or output_folder(spark, "statement_csv_table", tables_dir)
+    lines = lines_of_files(statement.one_copy_per_file(t.statement_files))
+    return _write_statement_table(statement.typed_lines(lines, cfg), root).select(
+        "source_path", "file_date", F.col("line_no").cast("bigint").alias("record_no"),
+        *statement.LOG_COLUMNS,
     )
 
 
@@ -139,12 +159,11 @@ def run_three_way_recon(
 ) -> DataFrame:
     """Reconcile D and write the result, replacing D's earlier rows."""
     t = _tables(spark, tables_dir)
-    root = output_root or output_folder(spark, "three_way_recon")
+    root = output_root or output_folder(spark, "three_way_recon", tables_dir)
     df = recon.three_way_recon(
         t.ledger, t.holders, t.notices, t.settlements, business_date, business_date, cfg
     )
-    sinks.replace_date(df, root, business_date)
-    return sinks.read_date(spark, root, business_date).select(*recon.RECON_COLUMNS)
+    return sinks.replace_date(df, root, business_date).select(*recon.RECON_COLUMNS)
 
 
 def run_recon_by_key(
@@ -176,14 +195,10 @@ def run_recon_backfill(
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
     """Reconcile every date of a range in one job, written partitioned by date."""
-    from tallyline.config import DateRange
-
     t = _tables(spark, tables_dir)
-    root = output_root or output_folder(spark, "recon_backfill")
+    root = output_root or output_folder(spark, "recon_backfill", tables_dir)
     df = recon.three_way_recon(t.ledger, t.holders, t.notices, t.settlements, first, last, cfg)
-    days = DateRange(first, last).days
-    sinks.replace_dates(df, root, days, column="business_date")
-    return sinks.read_dates(spark, root, days, column="business_date").select(
+    return sinks.write_version(df, root, ("business_date",)).select(
         "business_date", *recon.RECON_COLUMNS
     )
 
@@ -199,10 +214,11 @@ def run_debit_credit_summary(
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
     """Bank summary of D from D's statement log, written for D."""
-    log = run_statement_ingest(spark, tables_dir, business_date, cfg=cfg)
-    root = output_root or output_folder(spark, "debit_credit_summary")
-    sinks.replace_date(reports.debit_credit_summary(log, business_date, cfg), root, business_date)
-    return sinks.read_date(spark, root, business_date).select(*reports.SUMMARY_COLUMNS)
+    _tables(spark, tables_dir)
+    log = _statement_log(spark, tables_dir, business_date, cfg)
+    root = output_root or output_folder(spark, "debit_credit_summary", tables_dir)
+    summary = reports.debit_credit_summary(log, business_date, cfg)
+    return sinks.replace_date(summary, root, business_date).select(*reports.SUMMARY_COLUMNS)
 
 
 def run_rail_extremes(
@@ -213,9 +229,9 @@ def run_rail_extremes(
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
-    root = output_root or output_folder(spark, "rail_extremes")
-    sinks.replace_date(reports.rail_extremes(t.notices, business_date, None, cfg), root, business_date)
-    return sinks.read_date(spark, root, business_date).select(*reports.EXTREMES_COLUMNS)
+    root = output_root or output_folder(spark, "rail_extremes", tables_dir)
+    extremes = reports.rail_extremes(t.notices, business_date, None, cfg)
+    return sinks.replace_date(extremes, root, business_date).select(*reports.EXTREMES_COLUMNS)
 
 
 def run_rail_extremes_mtd(
@@ -234,11 +250,10 @@ def run_control_totals(
     cfg: ReconConfig = DEFAULT,
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
-    log = run_statement_ingest(spark, tables_dir, business_date, cfg=cfg)
-    root = output_root or output_folder(spark, "control_totals")
+    log = _statement_log(spark, tables_dir, business_date, cfg)
+    root = output_root or output_folder(spark, "control_totals", tables_dir)
     df = reports.control_totals(t.ledger, log, t.notices, business_date, bank_date, cfg)
-    sinks.replace_date(df, root, business_date)
-    return sinks.read_date(spark, root, business_date).select(*reports.CONTROL_COLUMNS)
+    return sinks.replace_date(df, root, business_date).select(*reports.CONTROL_COLUMNS)
 
 
 def run_control_totals_complete(
@@ -476,9 +491,8 @@ def run_holder_current_mapping(
 ) -> DataFrame:
     """Write the current wallet-holder mapping, replacing the previous one."""
     t = _tables(spark, tables_dir)
-    root = output_root or output_folder(spark, "holder_current_mapping")
-    holders.holder_current_mapping(t.holders).write.mode("overwrite").parquet(root)
-    return spark.read.parquet(root)
+    root = output_root or output_folder(spark, "holder_current_mapping", tables_dir)
+    return sinks.write_version(holders.holder_current_mapping(t.holders), root)
 
 
 def run_wallet_mapping_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,13 +512,18 @@ def run_daily_recon_run(
     run_date: dt.date = DEFAULT_BUSINESS_DATE + dt.timedelta(days=1),
     output_root: str | None = None,
     cfg: ReconConfig = DEFAULT,
+    statement_root: str | None = None,
 ) -> DataFrame:
-    """The daily entry point: business date = run date - 1, five outputs, manifest."""
+    """The daily entry point: business date = run date - 1, five outputs, manifest.
+
+    With ``statement_root``, the statement is read from the bank's CSV files
+    in the dated folder tree below it instead of the lines table.
+    """
     from tallyline.plans import daily
 
     _tables(spark, tables_dir)
     root = output_root or run_folder(spark, "daily_recon")
-    return daily.daily_recon_run(spark, tables_dir, run_date, root, cfg)
+    return daily.daily_recon_run(spark, tables_dir, run_date, root, cfg, statement_root)
 
 
 def run_backfill_restart(
@@ -551,32 +570,16 @@ def run_recon_history_upsert(
 # restartable run with its own checkpoint under the shared folder) and
 # returns the resulting table.
 
-CREDITED_SCHEMA = (
-    "request_id STRING, transfer_no STRING, client_id STRING, rail STRING, "
-    "amount DECIMAL(18,2), transfer_timestamp TIMESTAMP_NTZ, business_date DATE, "
-    "notices BIGINT, final_status STRING"
-)
-
-
-def _credited_stream(spark: SparkSession, t: Tables, work: str, cfg: ReconConfig) -> DataFrame:
-    """Write the credited-transfer table and read it back as a stream of its files."""
-    from tallyline.streaming.common import stream_folder
-
-    folder = f"{work}/credited_transfers"
-    credited_transfers(t.notices, cfg).write.mode("overwrite").parquet(folder)
-    return stream_folder(spark, folder, CREDITED_SCHEMA)
-
-
 def run_notification_stream_dedup(
     spark: SparkSession, tables_dir: str, work: str | None = None
 ) -> DataFrame:
     from tallyline.sources.tables import NOTICES
     from tallyline.streaming import notices as live
-    from tallyline.streaming.common import stream_table
+    from tallyline.streaming.common import run_until_drained, stream_table
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "notification_stream_dedup")
-    live.run_until_drained(
+    run_until_drained(
         live.start_dedup(stream_table(spark, tables_dir, NOTICES), f"{work}/out", f"{work}/chk")
     )
     return spark.read.parquet(f"{work}/out").select(*live.NOTICE_COLUMNS)
@@ -587,15 +590,15 @@ def run_notification_stream_totals(
 ) -> DataFrame:
     from tallyline.sources.tables import NOTICES
     from tallyline.streaming import notices as live
-    from tallyline.streaming.common import stream_table
+    from tallyline.streaming.common import run_until_drained, stream_table
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "notification_stream_totals")
-    counted = live.run_until_drained(live.start_counted(
+    counted = run_until_drained(live.start_counted(
         stream_table(spark, tables_dir, NOTICES), f"{work}/counted", f"{work}/chk_counted", cfg
     ))
     live.record_watermark(spark, counted, f"{work}/watermark")
-    live.run_until_drained(live.start_late(
+    run_until_drained(live.start_late(
         stream_table(spark, tables_dir, NOTICES), f"{work}/late", f"{work}/chk_late", cfg
     ))
     return live.stream_totals_view(spark, f"{work}/counted", f"{work}/late")
@@ -606,82 +609,57 @@ def run_rolling_rail_volume(
 ) -> DataFrame:
     from tallyline.streaming import notices as live
 
-    t = _tables(spark, tables_dir)
+    _tables(spark, tables_dir)
     work = work or run_folder(spark, "rolling_rail_volume")
-    credited = _credited_stream(spark, t, work, cfg)
-    live.run_until_drained(live.start_rolling_volume(credited, f"{work}/out", f"{work}/chk"))
-    return live.rolling_volume_view(spark, f"{work}/out")
+    return live.rolling_volume(live.live_credits(spark, tables_dir, work, cfg))
 
 
 def run_ledger_gateway_stream_match(
     spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
-    from tallyline.sources.tables import LEDGER
     from tallyline.streaming import matching
-    from tallyline.streaming.common import run_until_drained, stream_table
+    from tallyline.streaming import notices as live
 
-    t = _tables(spark, tables_dir)
+    _tables(spark, tables_dir)
     work = work or run_folder(spark, "ledger_gateway_stream_match")
-    credited = _credited_stream(spark, t, work, cfg)
-    ledger = stream_table(spark, tables_dir, LEDGER)
-    run_until_drained(matching.start_match(credited, ledger, f"{work}/out", f"{work}/chk", cfg))
-    return spark.read.schema(
-        "request_id STRING, ledger_txn_id BIGINT, gateway_amount DECIMAL(18,2), "
-        "ledger_amount DECIMAL(18,2), lag_seconds BIGINT"
-    ).parquet(f"{work}/out")
+    return matching.matched_pairs(
+        live.live_credits(spark, tables_dir, work, cfg),
+        matching.live_topups(spark, tables_dir, work, cfg),
+    )
 
 
 def run_unmatched_credit_alerts(
     spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
-    """Alerts from the live join, plus those a finished input leaves pending."""
-    from tallyline.sources.tables import LEDGER
     from tallyline.streaming import matching
-    from tallyline.streaming.common import run_until_drained, stream_table
+    from tallyline.streaming import notices as live
 
-    t = _tables(spark, tables_dir)
+    _tables(spark, tables_dir)
     work = work or run_folder(spark, "unmatched_credit_alerts")
-    credited = _credited_stream(spark, t, work, cfg)
-    ledger = stream_table(spark, tables_dir, LEDGER)
-    run_until_drained(matching.start_alerts(credited, ledger, f"{work}/out", f"{work}/chk", cfg))
-    schema = (
-        "request_id STRING, client_id STRING, rail STRING, amount DECIMAL(18,2), "
-        "transfer_timestamp TIMESTAMP_NTZ, alert_at TIMESTAMP_NTZ"
+    return matching.unmatched_alerts(
+        live.live_credits(spark, tables_dir, work, cfg),
+        matching.live_topups(spark, tables_dir, work, cfg),
     )
-    emitted = spark.read.schema(schema).parquet(f"{work}/out")
-    static_credited = spark.read.schema(CREDITED_SCHEMA).parquet(f"{work}/credited_transfers")
-    pending = matching.pending_alerts(static_credited, t.ledger, emitted, cfg)
-    return emitted.unionByName(pending)
 
 
 def run_settlement_stream_merge(
     spark: SparkSession, tables_dir: str, work: str | None = None
 ) -> DataFrame:
-    from tallyline.sources.tables import SETTLEMENTS
     from tallyline.streaming import ingest
-    from tallyline.streaming.common import run_until_drained, stream_table
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "settlement_stream_merge")
-    run_until_drained(ingest.start_settlement_merge(
-        stream_table(spark, tables_dir, SETTLEMENTS), f"{work}/state", f"{work}/chk"
-    ))
-    return ingest.settlement_state_view(spark, f"{work}/state")
+    return ingest.merge_settlements(spark, tables_dir, work)
 
 
 def run_statement_stream_ingest(
     spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
-    from tallyline.sources.tables import STATEMENT_LINES
     from tallyline.streaming import ingest
-    from tallyline.streaming.common import run_until_drained, stream_table
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "statement_stream_ingest")
-    run_until_drained(ingest.start_statement_ingest(
-        spark, stream_table(spark, tables_dir, STATEMENT_LINES), f"{work}/out", f"{work}/chk", cfg
-    ))
-    return ingest.ingested_statements(spark, f"{work}/out")
+    return ingest.ingested_statements(ingest.ingest_statements(spark, tables_dir, work, cfg))
 
 
 def run_fifo_settlement_allocation(

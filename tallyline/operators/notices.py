@@ -35,16 +35,11 @@ def nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def credited_transfers(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
-    """One clean row per credited gateway transfer.
+def credit_parts(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """What a set of notices says about each request, in a form that merges.
 
-    A credited transfer is a request with at least one CREDITED notice. Its
-    amount is the largest CREDITED amount, its time the earliest CREDITED
-    transfer time, and its client and rail those of that earliest notice
-    (ties: smallest client, then rail, NULL last). ``transfer_no`` is the
-    smallest non-NULL transfer number of its CREDITED notices, ``notices``
-    their count, and ``final_status`` the status of its latest-received
-    notice of any status, ties broken by the configured precedence.
+    ``merge_credit_parts`` combines the parts of any number of sets, so live
+    jobs can reduce each arrival on its own.
     """
     credited = F.col("status") == cfg.credited
     first_notice = F.struct(
@@ -57,14 +52,29 @@ def credited_transfers(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFr
         status_rank(F.col("status"), cfg).alias("rank"),
         F.col("status"),
     )
-    agg = notices.groupBy("request_id").agg(
+    return notices.groupBy("request_id").agg(
         F.count_if(credited).alias("notices"),
         F.max(F.when(credited, F.col("transfer_amt"))).alias("amount"),
         F.min(F.when(credited, first_notice)).alias("first"),
         F.min(F.when(credited, F.col("transfer_unique_no"))).alias("transfer_no"),
         F.max(latest).alias("latest"),
     )
-    return agg.where(F.col("notices") > 0).select(
+
+
+def merge_credit_parts(parts: DataFrame) -> DataFrame:
+    """One part per request from the parts of several sets of notices."""
+    return parts.groupBy("request_id").agg(
+        F.sum("notices").alias("notices"),
+        F.max("amount").alias("amount"),
+        F.min("first").alias("first"),
+        F.min("transfer_no").alias("transfer_no"),
+        F.max("latest").alias("latest"),
+    )
+
+
+def credited_requests(parts: DataFrame) -> DataFrame:
+    """The credited transfers among requests given as one part each."""
+    return parts.where(F.col("notices") > 0).select(
         "request_id",
         "transfer_no",
         F.col("first.client_id").alias("client_id"),
@@ -77,6 +87,20 @@ def credited_transfers(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFr
     )
 
 
+def credited_transfers(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """One clean row per credited gateway transfer.
+
+    A credited transfer is a request with at least one CREDITED notice. Its
+    amount is the largest CREDITED amount, its time the earliest CREDITED
+    transfer time, and its client and rail those of that earliest notice
+    (ties: smallest client, then rail, NULL last). ``transfer_no`` is the
+    smallest non-NULL transfer number of its CREDITED notices, ``notices``
+    their count, and ``final_status`` the status of its latest-received
+    notice of any status, ties broken by the configured precedence.
+    """
+    return credited_requests(credit_parts(notices, cfg))
+
+
 def latest_notice_order(cfg: ReconConfig = DEFAULT) -> Column:
     """Struct whose ``min`` is a request's latest notice, carrying its columns.
 

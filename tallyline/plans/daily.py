@@ -1,23 +1,23 @@
 """The daily reconciliation run and its restartable backfill.
 
 A run covers a chunk of business dates (one date for the daily run) and
-produces five outputs, each a Parquet dataset partitioned by
-``report_date``: the statement log, the three-way reconciliation, the
-bank debit/credit summary, the rail extremes and the control totals.
+produces five outputs: the statement log, the three-way reconciliation,
+the bank debit/credit summary, the rail extremes and the control totals.
 Each output is computed for the whole chunk by one Spark job (every key
-carries the date) and replaces exactly the chunk's date folders.
-
-Only after all five outputs of a chunk are written are the chunk's rows of
-the *manifest* written (one row per date and output, with its row count).
-A date is complete exactly when its manifest folder exists, so readers
-that go through the manifest never see a half-written date, and a restart
-redoes the first incomplete chunk and carries on. Reruns replace the same
-folders with the same rows.
+carries the date) and written to a folder of that run's own.
+
+Only after all five outputs are written does the chunk's *manifest* name
+the run for each of its dates, with the row counts. Readers follow the
+manifest, so they see all five outputs of a date from one finished run: the
+earlier one until a rerun is complete, then the new one. A restart redoes
+the first incomplete chunk and carries on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,33 +26,38 @@ from tallyline.config import DEFAULT, DateRange, ReconConfig
 from tallyline.functions.dates import business_date_for_run
 from tallyline.plans import recon, reports, statement
 from tallyline.sources import sinks
+from tallyline.sources.statement_files import read_days
 from tallyline.sources.tables import Tables
 
 OUTPUTS = (
     "statement_log", "three_way_recon", "debit_credit_summary", "rail_extremes", "control_totals",
 )
-MANIFEST = "manifest"
 MANIFEST_COLUMNS = ("output", "business_date", "row_count")
+MANIFEST_SCHEMA = "output STRING, business_date DATE, row_count BIGINT, run STRING"
 
 
 class MissingStatementError(RuntimeError):
     """No statement file exists for a business date that is to be run."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _manifest(spark: SparkSession, root: str, days: tuple[dt.date, ...]) -> DataFrame:
+    """Per date and output, the row count and folder of the newest finished run."""
+    written = sinks.versions(spark, f"{root}/manifest")
+    if not written:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    rows = spark.read.option("basePath", f"{root}/manifest").parquet(*written)
+    return (
+        rows.where(F.col("business_date").between(days[0], days[-1]))
+        .groupBy("output", "business_date")
+        .agg(F.max_by(F.struct("row_count", "run"), "version").alias("newest"))
+        .select("output", "business_date", "newest.*")
+    )
 
 
 def completed_dates(spark: SparkSession, root: str, days: tuple[dt.date, ...]) -> set[dt.date]:
-    """Dates of ``days`` whose manifest folder exists.
-
-    The manifest is written with dynamic partition overwrite, which stages
-    the rows and moves each date's folder into place when the write
-    commits, so a folder is there only for a committed date.
-    """
-    return {d for d in days if _exists(spark, sinks.partition_path(f"{root}/{MANIFEST}", d))}
+    """Dates of ``days`` that a finished run covers."""
+    done = _manifest(spark, root, days).select("business_date").distinct().collect()
+    return {row["business_date"] for row in done} & set(days)
 
 
 def dates_with_statements(
@@ -75,63 +80,81 @@ def dates_with_statements(
 
 def run_chunk(
     spark: SparkSession, t: Tables, root: str, days: tuple[dt.date, ...],
-    cfg: ReconConfig = DEFAULT,
+    cfg: ReconConfig = DEFAULT, statement_root: str | None = None,
 ) -> None:
-    """Produce the five outputs for a chunk of consecutive dates, then its manifest."""
+    """Produce the five outputs for a chunk of consecutive dates, then its manifest.
+
+    The statement comes from the files under ``statement_root``, if given,
+    and otherwise from the lines table.
+    """
     first, last = days[0], days[-1]
-    log_root = f"{root}/statement_log"
-    log = statement.statement_log_by_day(t.statement_lines, first, last, cfg)
-    counts = {"statement_log": sinks.replace_dates(log, log_root, days)}
-    # Later reports read the log as written, as the daily job always has.
-    written_log = sinks.read_dates(spark, log_root, days)
+    run = f"run_{uuid.uuid4().hex}"
 
-    recon_rows = recon.three_way_recon(
+    def written(output: str, rows: DataFrame) -> DataFrame:
+        path = f"{root}/{output}/run={run}"
+        rows.hint("rebalance", F.col("report_date")).write.parquet(path)
+        return spark.read.parquet(path)
+
+    lines = _statement_lines(spark, t, days, cfg, statement_root)
+    # Later reports read the log as written, as the daily job always has.
+    log = written("statement_log", statement.statement_log_by_day(lines, first, last, cfg))
+    by_day = recon.three_way_recon(
         t.ledger, t.holders, t.notices, t.settlements, first, last, cfg
-    ).withColumn("report_date", F.col("business_date")).drop("business_date")
-    counts["three_way_recon"] = sinks.replace_dates(recon_rows, f"{root}/three_way_recon", days)
-    counts["debit_credit_summary"] = sinks.replace_dates(
-        reports.debit_credit_summary_by_day(written_log, cfg),
-        f"{root}/debit_credit_summary", days,
-    )
-    counts["rail_extremes"] = sinks.replace_dates(
-        reports.rail_extremes_by_day(t.notices, first, last, cfg), f"{root}/rail_extremes", days
-    )
-    counts["control_totals"] = sinks.replace_dates(
-        reports.control_totals_by_day(spark, t.ledger, written_log, t.notices, first, last, cfg),
-        f"{root}/control_totals", days,
-    )
-    # The manifest rows of the whole chunk (five per date, so every date of the
-    # chunk has a folder) replace the chunk's manifest folders in one write.
-    rows = [(name, day, counts[name][day], day) for day in days for name in OUTPUTS]
-    manifest = spark.createDataFrame(
-        rows, "output STRING, business_date DATE, row_count BIGINT, report_date DATE"
-    )
-    (
-        manifest.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(f"{root}/{MANIFEST}")
-    )
+    ).withColumnRenamed("business_date", "report_date")
+    outputs = {
+        "statement_log": log,
+        "three_way_recon": written("three_way_recon", by_day),
+        "debit_credit_summary": written(
+            "debit_credit_summary", reports.debit_credit_summary_by_day(log, cfg)
+        ),
+        "rail_extremes": written(
+            "rail_extremes", reports.rail_extremes_by_day(t.notices, first, last, cfg)
+        ),
+        "control_totals": written(
+            "control_totals",
+            reports.control_totals_by_day(spark, t.ledger, log, t.notices, first, last, cfg),
+        ),
+    }
+    per_date = functools.reduce(DataFrame.unionByName, [
+        rows.groupBy(F.lit(name).alias("output"), "report_date").count()
+        for name, rows in outputs.items()
+    ])
+    counts = {(row["output"], row["report_date"]): row["count"] for row in per_date.collect()}
+    rows = [(name, day, counts.get((name, day), 0), run) for day in days for name in OUTPUTS]
+    sinks.write_version(spark.createDataFrame(rows, MANIFEST_SCHEMA), f"{root}/manifest")
+
+
+def _statement_lines(
+    spark: SparkSession, t: Tables, days: tuple[dt.date, ...], cfg: ReconConfig,
+    statement_root: str | None,
+) -> DataFrame:
+    return read_days(spark, statement_root, days, cfg) if statement_root else t.statement_lines
 
 
 def read_manifest(spark: SparkSession, root: str, days: tuple[dt.date, ...]) -> DataFrame:
-    done = sorted(completed_dates(spark, root, days))
-    if not done:
-        return spark.createDataFrame([], "output STRING, business_date DATE, row_count BIGINT")
-    return sinks.read_dates(spark, f"{root}/{MANIFEST}", done).select(*MANIFEST_COLUMNS)
+    return _manifest(spark, root, days).select(*MANIFEST_COLUMNS)
 
 
 def read_output(
     spark: SparkSession, root: str, output: str, days: tuple[dt.date, ...]
 ) -> DataFrame:
-    """An output's rows for the completed dates among ``days``."""
-    done = sorted(completed_dates(spark, root, days))
-    return sinks.read_dates(spark, f"{root}/{output}", done)
+    """An output's rows for the completed dates of ``days``, each from its newest finished run."""
+    current = _manifest(spark, root, days).where(F.col("output") == output).select(
+        F.col("business_date").alias("report_date"), "run"
+    )
+    runs = [row["run"] for row in current.select("run").distinct().collect()]
+    if not runs:
+        raise FileNotFoundError(f"no finished run under {root} covers these dates")
+    rows = spark.read.option("basePath", f"{root}/{output}").parquet(
+        *[f"{root}/{output}/run={run}" for run in runs]
+    )
+    # One row per date: small enough for every executor.
+    return rows.join(F.broadcast(current), ["report_date", "run"], "left_semi").drop("run")
 
 
 def daily_recon_run(
     spark: SparkSession, tables_dir: str, run_date: dt.date, root: str,
-    cfg: ReconConfig = DEFAULT,
+    cfg: ReconConfig = DEFAULT, statement_root: str | None = None,
 ) -> DataFrame:
     """Run the five outputs for the business date of ``run_date`` (the day before).
 
@@ -140,9 +163,10 @@ def daily_recon_run(
     """
     day = business_date_for_run(run_date)
     t = Tables(spark, tables_dir)
-    if day not in dates_with_statements(t.statement_lines, (day,), cfg):
+    lines = _statement_lines(spark, t, (day,), cfg, statement_root)
+    if day not in dates_with_statements(lines, (day,), cfg):
         raise MissingStatementError(f"no statement file for {day}")
-    run_chunk(spark, t, root, (day,), cfg)
+    run_chunk(spark, t, root, (day,), cfg, statement_root)
     return read_manifest(spark, root, (day,))
 
 
@@ -179,14 +203,14 @@ def history_upsert(
 ) -> DataFrame:
     """Merge three_way_recon's rows of each date run into a history table.
 
-    Each run replaces exactly its date's folder (an empty result clears
-    it), so runs in any order and with repeats leave the history equal to
+    Each run replaces exactly its date's rows (an empty result clears
+    them), so runs in any order and with repeats leave the history equal to
     a backfill of the distinct dates. Returns the whole history.
     """
     t = Tables(spark, tables_dir)
     for day in days:
         rows = recon.three_way_recon(t.ledger, t.holders, t.notices, t.settlements, day, day, cfg)
         sinks.replace_date(rows.drop("business_date"), root, day, column="business_date")
-    return spark.read.parquet(root).select(
+    return sinks.read_parts(spark, root, "business_date").select(
         F.col("business_date").cast("date").alias("business_date"), *recon.RECON_COLUMNS
     )

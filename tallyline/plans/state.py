@@ -1,12 +1,10 @@
 """Keyed state tables kept current by merging new rows into them (upserts).
 
-A state table is a folder of immutable versions, ``<root>/version=N``. A
-merge reads the newest complete version (one with Spark's ``_SUCCESS``
-marker), combines it with the new rows by the table's key, and writes
-version N+1; readers always see a whole version, and a merge that dies
-half-way leaves the previous version current. Merges are associative
-reductions (sums and ordered ``min``), so applying rows in any order or
-in any batching gives the same table.
+A merge reads the table's current version, combines it with the new rows by
+the table's key and writes the next version; readers always see a whole
+version, and a merge that dies half-way leaves the previous one current.
+Merges are associative reductions (sums and ordered ``min``), so applying
+rows in any order or in any batching gives the same table.
 """
 
 from __future__ import annotations
@@ -16,41 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
 from tallyline.operators.notices import latest_notice_order
-
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions of the state table under ``root``, oldest first."""
-    jvm, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    found = versions(spark, root)
-    if not found:
-        return None
-    return spark.read.parquet(f"{root}/version={found[-1]}")
-
-
-def write_next(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
-    found = versions(spark, root)
-    target = f"{root}/version={(found[-1] + 1) if found else 0}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+from tallyline.sources.sinks import read_current, write_version
 
 
 # --------------------------------------------------------------- latest notice status
@@ -97,4 +61,4 @@ def upsert_latest_status(
     batch = _notice_candidates(notices, cfg)
     current = read_current(spark, root)
     merged = _reduce_candidates(batch if current is None else current.unionByName(batch))
-    return latest_status_view(write_next(spark, merged, root))
+    return latest_status_view(write_version(merged, root))

@@ -8,6 +8,7 @@ tests and notebooks on one machine need.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,13 +33,18 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "tallyline",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create or reuse a session with the defaults above."""
+    """Create or reuse a session with the defaults above.
+
+    ``shuffle_partitions`` is the number a shuffle starts from before AQE
+    merges small ones; left out, the cluster's own setting holds.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -88,6 +94,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def output_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder under the shared folder for a job's durable outputs."""
-    return f"{shared_dir(spark)}/{name}"
\ No newline at end of file
+def output_folder(spark: SparkSession, name: str, *inputs: object) -> str:
+    """A stable folder under the shared folder for a job's durable outputs.
+
+    It is named after the job and what the output was made from (the input
+    folder, the configuration), so runs over other tables keep apart.
+    """
+    made_from = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{name}/{made_from}"

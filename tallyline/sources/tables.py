@@ -16,6 +16,7 @@ NOTICES = "collect_notifications"
 SETTLEMENTS = "bank_settlements"
 STATEMENT_LINES = "statement_lines"
 HOLDERS = "wallet_holders"
+STATEMENT_FILES = "statement_files"
 
 TABLES = (LEDGER, NOTICES, SETTLEMENTS, STATEMENT_LINES, HOLDERS)
 
@@ -80,7 +81,7 @@ def table_path(root: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Tables:
-    """The five inputs of one data set, read lazily from ``root``."""
+    """The inputs of one data set, read lazily from ``root``."""
 
     spark: SparkSession
     root: str
@@ -104,6 +105,11 @@ class Tables:
     def statement_lines(self) -> DataFrame:
         return self.read(STATEMENT_LINES)
 
+    @property
+    def statement_files(self) -> DataFrame:
+        """Statement files as delivered: ``source_path`` and the whole text, ``content``."""
+        return self.read(STATEMENT_FILES)
+
     @property
     def holders(self) -> DataFrame:
         return self.read(HOLDERS)

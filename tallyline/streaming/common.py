@@ -1,12 +1,14 @@
 """Streaming sources and sinks shared by the live jobs.
 
 Sources read an input table folder as a file stream, so new files landing
-in it are picked up incrementally. Aggregating jobs run in update mode and
-write through ``upsert_writer``: each micro-batch's changed rows go to their
-own ``_batch=N`` folder, written with overwrite, so a batch replayed after a
-restart replaces its own output instead of adding to it (exactly once, with
-the checkpoint). ``read_latest`` shows the table: per key, the row of the
-newest batch.
+in it are picked up incrementally. Each micro-batch's rows go to a folder
+of that batch, and a batch replayed after a restart replaces its own rows
+instead of adding to them (exactly once, with the checkpoint).
+
+``take_in`` keeps per batch only rows that merge by key, so its result does
+not depend on how or in what order the input arrived, however late. Jobs
+that drop late rows on purpose aggregate in update mode and read back each
+key's newest row with ``read_latest``.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.sources.sinks import partition_path, read_parts, write_version
 from tallyline.sources.tables import DDL
 
 
@@ -45,32 +48,46 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def upsert_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's rows to its own folder."""
+def batch_writer(
+    root: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's reduced rows to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/_batch={batch_id}")
+        write_version(reduce(batch), partition_path(root, batch_id, "batch"))
 
     return write
 
 
+def take_in(
+    spark: SparkSession, tables_dir: str, name: str, work: str,
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Read a table's new files and return the reduced rows of all batches so far.
+
+    ``reduce`` runs on each micro-batch. What it returns is kept under
+    ``work`` with the stream's checkpoint; nothing is held in memory between
+    batches, and no row is ever too late.
+    """
+    run_until_drained(
+        stream_table(spark, tables_dir, name)
+        .writeStream.foreachBatch(batch_writer(f"{work}/{name}", reduce))
+        .option("checkpointLocation", f"{work}/checkpoint_{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    parts = read_parts(spark, f"{work}/{name}", "batch")
+    return reduce(spark.createDataFrame([], DDL[name])) if parts is None else parts.drop("batch")
+
+
 def read_latest(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the newest batch (NULL keys compare equal)."""
-    if not _is_dir(spark, root):
+    rows = read_parts(spark, root, "batch")
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, _batch BIGINT").parquet(root)
-    cols = [c for c in rows.columns if c != "_batch"]
+    cols = [c for c in rows.columns if c != "batch"]
     latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[c for c in cols if c not in keys]), "_batch").alias("r")
+        F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("r")
     )
     return latest.select(*keys, "r.*").select(*cols)
 

@@ -6,110 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
-from tallyline.functions.dates import to_event_time
 from tallyline.operators.settlements import SETTLEMENT_KEY
 from tallyline.plans import statement
-from tallyline.streaming.common import _is_dir, read_latest, upsert_writer
+from tallyline.sources.tables import SETTLEMENTS, STATEMENT_LINES
+from tallyline.streaming.common import take_in
 
 
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    if not _is_dir(spark, root):
-        return None
-    done = spark.read.parquet(root)
-    return done.where(F.col("_batch") < batch_id)
+def ingest_statements(
+    spark: SparkSession, tables_dir: str, work: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """Type newly arrived statement lines; return all typed lines so far.
 
-
-def statement_batch_writer(spark: SparkSession, root: str, cfg: ReconConfig = DEFAULT):
-    """``foreachBatch`` function that types each newly arrived statement file once.
-
-    A file is known by its lower-cased path, so a copy delivered under the
-    other extension is skipped if its twin arrived in an earlier batch; in
-    the same batch the smaller path wins. The typed lines, the quarantined
-    lines and the processed file keys of batch N go to ``_batch=N``
-    folders written with overwrite, so a replayed batch rewrites exactly
-    what it wrote before, and only earlier batches count as processed.
+    Each line is typed once, when it arrives. A file's lines may come in
+    several arrivals, and lines that fail to type stay in the result with
+    their failure (see ``statement.quarantined``).
     """
-    table, quarantine, processed = f"{root}/table", f"{root}/quarantine", f"{root}/files"
-
-    def write(lines: DataFrame, batch_id: int) -> None:
-        keyed = lines.withColumn("file_key", F.lower("source_path"))
-        seen = _earlier_batches(spark, processed, batch_id)
-        if seen is not None:
-            keyed = keyed.join(seen.select("file_key"), "file_key", "left_anti")
-        chosen = keyed.groupBy("file_key").agg(F.min("source_path").alias("source_path"))
-        fresh = keyed.join(chosen, ["file_key", "source_path"], "left_semi").drop("file_key")
-        typed = statement.typed_lines(fresh, cfg).persist()
-        clean = statement.clean_rows(typed, ["file_date", "line_no", *statement.LOG_COLUMNS])
-        clean.write.mode("overwrite").parquet(f"{table}/_batch={batch_id}")
-        statement.quarantined(typed).write.mode("overwrite").parquet(
-            f"{quarantine}/_batch={batch_id}"
-        )
-        chosen.write.mode("overwrite").parquet(f"{processed}/_batch={batch_id}")
-        typed.unpersist()
-
-    return write
-
-
-def start_statement_ingest(
-    spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
-    cfg: ReconConfig = DEFAULT,
-):
-    return (
-        lines.writeStream.foreachBatch(statement_batch_writer(spark, root, cfg))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    return take_in(
+        spark, tables_dir, STATEMENT_LINES, work, lambda lines: statement.typed_lines(lines, cfg)
     )
 
 
-def ingested_statements(spark: SparkSession, root: str) -> DataFrame:
-    cols = ["file_date", "line_no", *statement.LOG_COLUMNS]
-    if not _is_dir(spark, f"{root}/table"):
-        raise FileNotFoundError(f"nothing ingested under {root}")
-    return spark.read.parquet(f"{root}/table").select(*cols)
+def ingested_statements(typed: DataFrame) -> DataFrame:
+    """The statement table of the lines typed so far, one copy of each file."""
+    columns = ["file_date", "line_no", *statement.LOG_COLUMNS]
+    return statement.clean_rows(statement.one_copy_per_file(typed), columns)
 
 
-SETTLEMENT_STATE_SCHEMA = (
-    "rrn_num STRING, aggent_id STRING, amount DECIMAL(18,2), value_date DATE, "
-    "last_loaded_at TIMESTAMP_NTZ"
-)
-
-
-def start_settlement_merge(
-    settlements: DataFrame, root: str, checkpoint: str, lateness: str = "7 days"
-):
-    """Keep one row per distinct settlement, with its latest load time, current.
-
-    The key includes the value date, and the watermark on it lets a
-    settlement's state go ``lateness`` after the newest value date seen;
-    reloads (a day after the first load) fall well inside it.
-    """
-    keyed = (
-        settlements.withColumn("_ev", to_event_time(F.col("value_date").cast("timestamp_ntz")))
-        .withWatermark("_ev", lateness)
-        .groupBy(*SETTLEMENT_KEY, "_ev")
-        .agg(F.max("loaded_at").alias("last_loaded_at"))
-        .drop("_ev")
-    )
-    return (
-        keyed.writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _settlement_parts(settlements: DataFrame) -> DataFrame:
+    return settlements.groupBy(*SETTLEMENT_KEY).agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def settlement_state_view(spark: SparkSession, root: str) -> DataFrame:
+def merge_settlements(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     """Per RRN: settled amount over distinct settlements, agents, dates, last load."""
-    rows = read_latest(spark, root, list(SETTLEMENT_KEY), SETTLEMENT_STATE_SCHEMA)
-    return rows.groupBy("rrn_num").agg(
+    parts = take_in(spark, tables_dir, SETTLEMENTS, work, _settlement_parts)
+    return _settlement_parts(parts).groupBy("rrn_num").agg(
         F.sum("amount").cast("decimal(38,2)").alias("settled_amount"),
-        F.count_distinct("aggent_id").alias("agents"),
+        F.count_distinct("aggent_id").cast("bigint").alias("agents"),
         F.min("value_date").alias("first_value_date"),
         F.max("value_date").alias("last_value_date"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    ).select(
-        "rrn_num", "settled_amount", F.col("agents").cast("bigint").alias("agents"),
-        "first_value_date", "last_value_date", "last_loaded_at",
+        F.max("loaded_at").alias("last_loaded_at"),
     )

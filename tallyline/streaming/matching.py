@@ -1,59 +1,52 @@
 """Live matching of gateway credits with wallet top-ups.
 
-Both inputs are streams. The match is a stream-stream join on the
-reference with a time-range condition; watermarks on both sides bound the
-join state to the matching gap, so rows that can no longer match are
-dropped from state.
+Both inputs arrive as streams. Notices are kept as one mergeable part per
+request and batch, top-ups as the few columns that matching needs; each run
+adds what is new and matches within the time gap. A late partner therefore
+still finds its match, in whatever order the two sides arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
-from tallyline.functions.dates import from_event_time, seconds_between, to_event_time
+from tallyline.functions.dates import seconds_between
+from tallyline.sources.tables import LEDGER
+from tallyline.streaming.common import take_in
 
 
-def _sides(credited: DataFrame, ledger: DataFrame, cfg: ReconConfig, lateness: str):
-    g = (
-        credited.select(
-            "request_id", "client_id", "rail", "amount", "transfer_timestamp",
-            to_event_time("transfer_timestamp").alias("g_ev"),
-        )
-        .withWatermark("g_ev", lateness)
+def live_topups(
+    spark: SparkSession, tables_dir: str, work: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """All wallet top-ups that have arrived so far."""
+    return take_in(
+        spark, tables_dir, LEDGER, work,
+        lambda ledger: ledger.where(
+            (F.col("comments") == cfg.recharge) & F.col("unique_identification_no").isNotNull()
+        ).select(
+            F.col("unique_identification_no").alias("request_id"),
+            "ledger_txn_id", "amount_transferred", "transfer_date",
+        ),
     )
-    tops = (
-        ledger.where(F.col("comments") == cfg.recharge)
-        .where(F.col("unique_identification_no").isNotNull())
-        .select(
-            F.col("unique_identification_no").alias("reference"),
-            "ledger_txn_id",
-            "amount_transferred",
-            "transfer_date",
-            to_event_time("transfer_date").alias("l_ev"),
+
+
+def _within(credited: DataFrame, topups: DataFrame, before: str, after: str) -> DataFrame:
+    """Pairs whose top-up lies from ``before`` ahead of the transfer to ``after`` it, inclusive."""
+    moment = F.col("transfer_timestamp")
+    return credited.join(topups, "request_id").where(
+        F.col("transfer_date").between(
+            moment - F.expr(f"INTERVAL {before}"), moment + F.expr(f"INTERVAL {after}")
         )
-        .withWatermark("l_ev", lateness)
     )
-    return g, tops
 
 
-def match_stream(
-    credited: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT,
-    before: str = "1 hour", after: str = "24 hours", lateness: str = "1 day",
+def matched_pairs(
+    credited: DataFrame, topups: DataFrame, before: str = "1 hour", after: str = "24 hours"
 ) -> DataFrame:
-    """Pairs of a credited transfer and a RECHARGE row within the time gap.
-
-    The ledger time must lie from ``before`` ahead of the transfer to
-    ``after`` it, inclusive. Works on streams and on static DataFrames.
-    """
-    g, tops = _sides(credited, ledger, cfg, lateness)
-    cond = (
-        (g["request_id"] == tops["reference"])
-        & (tops["l_ev"] >= g["g_ev"] - F.expr(f"INTERVAL {before}"))
-        & (tops["l_ev"] <= g["g_ev"] + F.expr(f"INTERVAL {after}"))
-    )
-    return g.join(tops, cond).select(
+    """Pairs of a credited transfer and a top-up of its request within the time gap."""
+    return _within(credited, topups, before, after).select(
         "request_id",
         "ledger_txn_id",
         F.col("amount").alias("gateway_amount"),
@@ -62,92 +55,15 @@ def match_stream(
     )
 
 
-def start_match(credited: DataFrame, ledger: DataFrame, out: str, checkpoint: str,
-                cfg: ReconConfig = DEFAULT):
-    """Write matched pairs to a Parquet folder; the file sink commits each batch once."""
-    return (
-        match_stream(credited, ledger, cfg)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
-    )
-
-
-ALERT_COLUMNS = ("request_id", "client_id", "rail", "amount", "transfer_timestamp", "alert_at")
-
-
-def alert_stream(
-    credited: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT,
-    within: str = "30 minutes", lateness: str = "1 hour",
+def unmatched_alerts(
+    credited: DataFrame, topups: DataFrame, within: str = "30 minutes"
 ) -> DataFrame:
     """An alert per credited transfer with no top-up within ``within`` of it.
 
-    A left outer stream-stream join: a transfer's row comes out with no
-    ledger side once the watermark passes its window, i.e. once no top-up
-    inside the window can still arrive. A later top-up does not withdraw
-    an alert.
+    A top-up that comes later does not withdraw an alert.
     """
-    g, tops = _sides(credited, ledger, cfg, lateness)
-    cond = (
-        (g["request_id"] == tops["reference"])
-        & (tops["l_ev"] >= g["g_ev"])
-        & (tops["l_ev"] <= g["g_ev"] + F.expr(f"INTERVAL {within}"))
+    in_time = _within(credited, topups, "0 minutes", within).select("request_id")
+    return credited.join(in_time, "request_id", "left_anti").select(
+        "request_id", "client_id", "rail", "amount", "transfer_timestamp",
+        (F.col("transfer_timestamp") + F.expr(f"INTERVAL {within}")).alias("alert_at"),
     )
-    return (
-        g.join(tops, cond, "left_outer")
-        .where(F.col("ledger_txn_id").isNull())
-        .select(
-            "request_id", "client_id", "rail", "amount", "transfer_timestamp",
-            from_event_time(F.col("g_ev") + F.expr(f"INTERVAL {within}")).alias("alert_at"),
-        )
-    )
-
-
-def start_alerts(credited: DataFrame, ledger: DataFrame, out: str, checkpoint: str,
-                 cfg: ReconConfig = DEFAULT):
-    return (
-        alert_stream(credited, ledger, cfg)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
-    )
-
-
-def pending_alerts(
-    credited: DataFrame, ledger: DataFrame, emitted: DataFrame, cfg: ReconConfig = DEFAULT,
-    within_seconds: int = 1800,
-) -> DataFrame:
-    """Alerts of a finished, bounded input that the stream had not closed yet.
-
-    At the end of a replay the watermark stops short of the newest windows,
-    so their transfers are still waiting in the join state. Once the input
-    is known to be complete, the same rule decides them directly: transfers
-    not yet alerted and without a top-up in their window.
-    """
-    window_micros = within_seconds * 1_000_000
-    tops = (
-        ledger.where(F.col("comments") == cfg.recharge)
-        .where(F.col("unique_identification_no").isNotNull())
-        .select(F.col("unique_identification_no").alias("request_id"), "transfer_date")
-    )
-    gap = F.timestamp_diff("MICROSECOND", F.col("transfer_timestamp"), F.col("transfer_date"))
-    matched = (
-        credited.select("request_id", "transfer_timestamp")
-        .join(tops, "request_id")
-        .where((gap >= 0) & (gap <= window_micros))
-        .select("request_id")
-        .distinct()
-    )
-    return (
-        credited.join(emitted.select("request_id"), "request_id", "left_anti")
-        .join(matched, "request_id", "left_anti")
-        .select(
-            "request_id", "client_id", "rail", "amount", "transfer_timestamp",
-            F.timestamp_add("SECOND", F.lit(within_seconds), F.col("transfer_timestamp"))
-            .alias("alert_at"),
-        )
-    )
\ No newline at end of file

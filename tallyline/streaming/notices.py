@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
 from tallyline.functions.dates import day_end, from_event_time, to_event_time
+from tallyline.operators.notices import credit_parts, credited_requests, merge_credit_parts
+from tallyline.sources.sinks import write_version
 from tallyline.sources.tables import DDL, NOTICES
-from tallyline.streaming.common import read_latest, run_until_drained, upsert_writer
+from tallyline.streaming.common import batch_writer, read_latest, take_in
 
 NOTICE_COLUMNS = [c.split()[0] for c in DDL[NOTICES].split(", ")]
 
@@ -106,7 +108,7 @@ def start_counted(
     )
     return (
         counted.writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(root))
+        .foreachBatch(batch_writer(root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -123,7 +125,7 @@ def start_late(notices: DataFrame, root: str, checkpoint: str, cfg: ReconConfig
     )
     return (
         late.writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(root))
+        .foreachBatch(batch_writer(root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -169,20 +171,24 @@ def stream_totals_view(spark: SparkSession, counted_root: str, late_root: str) -
     )
 
 
-def start_rolling_volume(
-    credited: DataFrame, root: str, checkpoint: str, lateness: str = "2 hours",
-    length: str = "1 hour", slide: str = "15 minutes",
-):
-    """Sliding one-hour credited volume per rail, refreshed every quarter hour.
+def live_credits(
+    spark: SparkSession, tables_dir: str, work: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """The credited transfers of all notices that have arrived so far."""
+    parts = take_in(spark, tables_dir, NOTICES, work, lambda notices: credit_parts(notices, cfg))
+    return credited_requests(merge_credit_parts(parts))
+
+
+def rolling_volume(
+    credited: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
+    """Sliding credited volume per rail.
 
     Windows start at every quarter hour of the transfer clock and cover
-    [start, start + 1 hour); the watermark lets a window's state go once no
-    transfer of it can still arrive.
+    [start, start + 1 hour).
     """
-    windows = (
-        credited.withColumn("_ev", to_event_time("transfer_timestamp"))
-        .withWatermark("_ev", lateness)
-        .groupBy(F.window("_ev", length, slide).alias("w"), "rail")
+    return (
+        credited.groupBy(F.window(to_event_time("transfer_timestamp"), length, slide).alias("w"), "rail")
         .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("amount"))
         .select(
             from_event_time("w.start").alias("window_start"),
@@ -192,36 +198,13 @@ def start_rolling_volume(
             F.col("amount").cast("decimal(38,2)").alias("amount"),
         )
     )
-    return (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-ROLLING_SCHEMA = (
-    "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, rail STRING, transfers BIGINT, "
-    "amount DECIMAL(38,2)"
-)
-
-
-def rolling_volume_view(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, ["window_start", "rail"], ROLLING_SCHEMA)
-
-
-__all__ = [
-    "dedup_notices", "start_dedup", "start_counted", "start_late", "stream_totals_view",
-    "start_rolling_volume", "rolling_volume_view", "run_until_drained",
-]
 
 
 def record_watermark(spark: SparkSession, query, folder: str) -> str | None:
     """Store the event-time watermark a finished run reached (ISO text, UTC)."""
     progress = query.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
-    spark.createDataFrame([(mark,)], "watermark STRING").write.mode("overwrite").parquet(folder)
+    write_version(spark.createDataFrame([(mark,)], "watermark STRING"), folder)
     return mark
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from helpers import bag
 from tallyline import jobs
-from tallyline.plans import state
+from tallyline.plans import daily, state
+from tallyline.sources import sinks
 from tallyline.sources.tables import Tables
 
 D1, D2, D3 = dt.date(2024, 1, 14), dt.date(2024, 1, 15), dt.date(2024, 1, 16)
@@ -41,8 +45,6 @@ def test_history_upsert_is_idempotent_and_order_free(spark, small_dir, tmp_path)
 
 
 def test_rewriting_a_date_with_nothing_clears_it(spark, small_dir, tmp_path):
-    from tallyline.sources import sinks
-
     root = str(tmp_path / "out")
     jobs.run_three_way_recon(spark, small_dir, D2, root)
     empty = jobs.run_three_way_recon(spark, small_dir, D2, root).limit(0)
@@ -73,8 +75,6 @@ def test_backfill_restart_resumes_to_the_same_manifest(spark, small_dir, tmp_pat
 
 
 def test_daily_run_refuses_a_date_without_statement_files(spark, small_dir, tmp_path):
-    import pytest
-
     from tallyline.plans.daily import MissingStatementError
 
     with pytest.raises(MissingStatementError):
@@ -82,19 +82,43 @@ def test_daily_run_refuses_a_date_without_statement_files(spark, small_dir, tmp_
     assert not os.path.exists(tmp_path / "x")
 
 
-def test_readers_see_only_dates_with_a_committed_manifest(spark, small_dir, tmp_path):
-    from tallyline.plans import daily
-
+def test_readers_see_only_finished_runs(spark, small_dir, tmp_path, monkeypatch):
     root = str(tmp_path / "daily")
     first = dt.date(2024, 1, 10)
-    jobs.run_backfill_restart(spark, small_dir, first, first, root, 1)
-    # A later date whose outputs exist but whose manifest was never written,
-    # as after a stop between the outputs and the manifest.
     later = first + dt.timedelta(days=1)
-    daily.run_chunk(spark, Tables(spark, small_dir), root, (later,))
-    manifest_folder = os.path.join(root, "manifest", f"report_date={later.isoformat()}")
-    os.rename(manifest_folder, manifest_folder + ".stopped")
-    visible = daily.read_output(spark, root, "three_way_recon", (first, later))
-    assert {r["report_date"] for r in visible.select("report_date").distinct().collect()} == {first}
+    jobs.run_backfill_restart(spark, small_dir, first, first, root, 1)
+    before = bag(daily.read_output(spark, root, "three_way_recon", (first, later)).collect())
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    # Both dates run again and stop between the outputs and the manifest.
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "write_version", stopped)
+        with pytest.raises(RuntimeError):
+            daily.run_chunk(spark, Tables(spark, small_dir), root, (first, later))
+    assert bag(daily.read_output(spark, root, "three_way_recon", (first, later)).collect()) == before
     resumed = jobs.run_backfill_restart(spark, small_dir, first, later, root, 1)
     assert {r["business_date"] for r in resumed.collect()} == {first, later}
+
+
+def test_a_failed_write_keeps_the_old_rows_and_blocks_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    old = sinks.replace_date(spark.range(5), root, D2)
+    failing = spark.range(0, 100, 1, 4).withColumn(
+        "id", F.when(F.col("id") == 99, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id"))
+    )
+    with pytest.raises(Exception, match="stop"):
+        sinks.replace_date(failing, root, D2)
+    assert sinks.read_date(spark, root, D2).count() == 5
+    sinks.replace_date(spark.range(7), root, D2)
+    assert sinks.read_date(spark, root, D2).count() == 7
+    assert old.count() == 5
+
+
+def test_an_earlier_result_outlives_a_run_over_other_tables(spark, small_dir, data_root):
+    earlier = jobs.run_three_way_recon(spark, small_dir)
+    rows = earlier.count()
+    jobs.run_three_way_recon(spark, os.path.join(data_root, "sf0.01"))
+    jobs.run_three_way_recon(spark, small_dir)
+    assert earlier.count() == rows

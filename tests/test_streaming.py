@@ -4,29 +4,23 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from helpers import bag, duckdb_rows
 from tallyline import jobs
 from tallyline.plans.sql import reference_sql
-from tallyline.sources.tables import NOTICES, STATEMENT_LINES
-from tallyline.streaming import ingest
+from tallyline.sources.sinks import read_current
+from tallyline.sources.tables import LEDGER, NOTICES, SETTLEMENTS, STATEMENT_LINES
 from tallyline.streaming import notices as live
 from tallyline.streaming.common import run_until_drained, stream_table
 
 
 def _split_table(spark, tables_dir, name, folder, parts=4):
-    """Deliver a table as ``parts`` files, in arrival order.
-
-    Notices arrive in ``received_at`` order; statement files arrive whole,
-    in an order unrelated to their dates.
-    """
+    """Deliver the notices as ``parts`` files, in ``received_at`` order."""
     df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    if name == NOTICES:
-        df = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at")))
-    else:
-        df = df.withColumn("_part", F.abs(F.xxhash64("source_path")) % parts + 1)
+    df = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at")))
     target = os.path.join(folder, f"{name}.parquet")
     for i in range(1, parts + 1):
         df.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(target)
@@ -44,15 +38,32 @@ def test_dedup_survives_restarts(spark, small_dir, tmp_path):
     assert got == want
 
 
-def test_statement_ingest_never_types_a_file_twice(spark, small_dir, tmp_path):
-    src = str(tmp_path / "src")
-    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
-    for _ in _split_table(spark, small_dir, STATEMENT_LINES, src, parts=2):
-        stream = stream_table(spark, src, STATEMENT_LINES, max_files_per_trigger=1)
-        run_until_drained(ingest.start_statement_ingest(spark, stream, out, chk))
-    want = bag(jobs.run_statement_backfill_ingest(spark, small_dir, str(tmp_path / "b")).collect())
-    got = bag(ingest.ingested_statements(spark, out).collect())
-    assert got == want
+@pytest.mark.parametrize("job, table", [
+    ("settlement_stream_merge", SETTLEMENTS),
+    ("rolling_rail_volume", NOTICES),
+    ("ledger_gateway_stream_match", NOTICES),
+    ("unmatched_credit_alerts", LEDGER),
+    ("statement_stream_ingest", STATEMENT_LINES),
+])
+def test_arrival_in_parts_and_reruns_change_nothing(spark, small_dir, tmp_path, job, table):
+    """The newest rows come first, files are cut in two, and every run is repeated."""
+    run = getattr(jobs, f"run_{job}")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    for name in {NOTICES, LEDGER, SETTLEMENTS, STATEMENT_LINES} - {table}:
+        os.makedirs(src, exist_ok=True)
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    whole = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+    order = {SETTLEMENTS: "value_date", NOTICES: "received_at", LEDGER: "transfer_date"}
+    by = F.desc(order.get(table, "line_no"))
+    parts = whole.withColumn("_part", F.ntile(3).over(Window.orderBy(by)))
+    for i in (1, 2, 3):
+        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(
+            os.path.join(src, f"{table}.parquet")
+        )
+        run(spark, src, work)
+    want = bag(duckdb_rows(small_dir, reference_sql(job)))
+    assert want
+    assert bag(run(spark, src, work).collect()) == want
 
 
 def test_stream_totals_match_reference_after_split_arrival(spark, small_dir, tmp_path):
@@ -72,7 +83,7 @@ def test_days_reported_final_keep_their_counted_figures(spark, small_dir, tmp_pa
     next(parts)
     next(parts)
     early = jobs.run_notification_stream_totals(spark, src, work)
-    mark = spark.read.parquet(f"{work}/watermark").first()["watermark"]
+    mark = read_current(spark, f"{work}/watermark").first()["watermark"]
     final_early = {
         (r["business_date"], r["rail"]): (r["transfers"], r["amount"])
         for r in live.final_days(early, mark).collect()
