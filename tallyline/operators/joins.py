@@ -69,3 +69,18 @@ def left_join_spread(
         [lhs[lk] == rhs[rk] for lk, rk in zip(left_keys, right_keys)],
     ) & (lhs["_spread_l"] == rhs["_spread_r"])
     return lhs.join(rhs, cond, "left").drop("_spread_l", "_spread_r")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", parts: int = 16
+) -> DataFrame:
+    """Join ``rows`` to a much smaller keyed ``table``, no key's rows in one task.
+
+    A third of all rows may share one key. Each row goes to one of ``parts``
+    parts of its key by a hash of its values (so a repeated task sends it the
+    same way), and every table row is repeated once per part. Rows with a
+    NULL key are spread alike and match nothing.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    repeated = table.withColumn(SPREAD, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn(SPREAD, part).join(repeated, [*keys, SPREAD], how).drop(SPREAD)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.intervals import interval_overlaps
+from tallyline.operators.joins import lookup_join
 from tallyline.operators.running import blocked_running_sum
 from tallyline.operators.settlements import distinct_settlements
 from tallyline.plans.holders import holder_current_mapping, retailer_agents
@@ -28,7 +29,9 @@ def fifo_settlement_allocation(
     """
     agents = retailer_agents(holder_current_mapping(holders))
     transfers = (
-        credited.join(agents, credited["client_id"] == agents["retailer_id"])
+        lookup_join(
+            credited, agents.withColumnRenamed("retailer_id", "client_id"), ["client_id"], "inner"
+        )
         .select(
             "aggent_id", "request_id", "transfer_timestamp", "business_date",
             F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY).alias("t_amount"),

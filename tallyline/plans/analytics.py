@@ -9,7 +9,7 @@ top-k, sampling), groups are cut into bounded blocks first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -193,8 +193,9 @@ def retailer_topup_velocity(credited: DataFrame, window_seconds: int = 3600) ->
     Every transfer opens a window [t, t + 1 hour). Transfers are grouped by
     (retailer, hour bucket); each also joins the previous bucket's group,
     so a group holds every transfer a window starting in it can contain.
-    The sliding count and sum are range-frame windows inside these bounded
-    groups, and the best window per retailer is one ordered ``max``.
+    A window's count and sum are the running figures at its end less those
+    before its start, so each transfer is added up once, and the best window
+    per retailer is one ordered ``max``.
     """
     width = window_seconds * 1_000_000
     base = credited.where(F.col("client_id").isNotNull()).select(
@@ -213,14 +214,16 @@ def retailer_topup_velocity(credited: DataFrame, window_seconds: int = 3600) ->
             )
         ).alias("copy"),
     ).select("client_id", "transfer_timestamp", "amount", "t", "copy.bucket", "copy.is_start")
-    frame = (
-        Window.partitionBy("client_id", "bucket")
-        .orderBy("t")
-        .rangeBetween(0, width - 1)
-    )
+    in_time = Window.partitionBy("client_id", "bucket").orderBy("t")
+    until_end = in_time.rangeBetween(Window.unboundedPreceding, width - 1)
+    before = in_time.rangeBetween(Window.unboundedPreceding, -1)
+
+    def within(total: Column) -> Column:
+        return total.over(until_end) - F.coalesce(total.over(before), F.lit(0))
+
     windows = (
-        copies.withColumn("n", F.count(F.lit(1)).over(frame))
-        .withColumn("amt", F.sum("amount").over(frame))
+        copies.withColumn("n", within(F.count(F.lit(1))))
+        .withColumn("amt", F.when(within(F.count("amount")) > 0, within(F.sum("amount"))))
         .where(F.col("is_start"))
     )
     best = windows.groupBy("client_id").agg(

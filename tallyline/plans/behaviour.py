@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyline.operators.joins import lookup_join
+
 MONEY = "decimal(38,2)"
 
 # Parts of the day used as behaviour features: night, morning, afternoon, evening.
@@ -30,41 +32,39 @@ def topup_anomaly_scores(credited: DataFrame, min_history: int = 5) -> DataFrame
     - ``hour_rarity``: 1 - share of the retailer's other transfers in the same hour of day;
     - ``rail_rarity``: 1 - share of the retailer's other transfers on the same rail.
 
-    ``score`` = |amount_z| + 2 x hour_rarity + 2 x rail_rarity. Transfers of
-    retailers with fewer than ``min_history`` other transfers get NULL
-    measures and score (too little history to judge).
+    ``score`` = |amount_z| + 2 x hour_rarity + 2 x rail_rarity. Every credited
+    top-up has a row. Measures and score are NULL where there is nothing to
+    judge by: fewer than ``min_history`` other transfers, or no retailer or
+    no positive amount (such transfers count for no retailer's history).
     """
-    base = credited.where(F.col("client_id").isNotNull() & (F.col("amount") > 0)).select(
-        "request_id", "client_id", "rail", "amount", "transfer_timestamp", "business_date",
-        F.ln(F.col("amount").cast("double")).alias("x"),
+    rows = credited.select(
+        "request_id", "client_id", "rail", "amount", "transfer_timestamp",
+        F.when(F.col("amount") > 0, F.ln(F.col("amount").cast("double"))).alias("x"),
         F.hour("transfer_timestamp").alias("hour"),
+        F.struct("rail").alias("rail_key"),  # equal to itself where the rail is NULL
     )
+    base = rows.where(F.col("client_id").isNotNull() & F.col("x").isNotNull())
     per_client = base.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")
     )
     per_hour = base.groupBy("client_id", "hour").agg(F.count(F.lit(1)).alias("n_hour"))
-    per_rail = base.groupBy("client_id", "rail").agg(F.count(F.lit(1)).alias("n_rail"))
-    joined = (
-        base.join(per_client, "client_id")
-        .join(per_hour, ["client_id", "hour"])
-        .join(per_rail, base["client_id"].eqNullSafe(per_rail["client_id"])
-              & base["rail"].eqNullSafe(per_rail["rail"]))
-        .drop(per_rail["client_id"]).drop(per_rail["rail"])
-    )
-    others = F.col("n") - 1
-    mean = (F.col("sx") - F.col("x")) / others
-    var = (F.col("sxx") - F.col("x") * F.col("x")) / others - mean * mean
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    per_rail = base.groupBy("client_id", "rail_key").agg(F.count(F.lit(1)).alias("n_rail"))
+    joined = lookup_join(rows, per_client, ["client_id"])
+    joined = lookup_join(joined, per_hour, ["client_id", "hour"])
+    joined = lookup_join(joined, per_rail, ["client_id", "rail_key"])
+    others = F.when(F.col("x").isNotNull(), F.col("n") - 1)
     enough = others >= min_history
+    counted = F.when(enough, others)
+    mean = (F.col("sx") - F.col("x")) / counted
+    var = (F.col("sxx") - F.col("x") * F.col("x")) / counted - mean * mean
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
     amount_z = F.when(enough, F.when(std > 1e-9, (F.col("x") - mean) / std).otherwise(F.lit(0.0)))
-    hour_rarity = F.when(enough, 1 - (F.col("n_hour") - 1) / others)
-    rail_rarity = F.when(enough, 1 - (F.col("n_rail") - 1) / others)
     scored = joined.select(
         "request_id", "client_id", "rail", "amount", "transfer_timestamp",
-        (F.col("n") - 1).cast("bigint").alias("history"),
+        others.cast("bigint").alias("history"),
         amount_z.alias("amount_z"),
-        hour_rarity.cast("double").alias("hour_rarity"),
-        rail_rarity.cast("double").alias("rail_rarity"),
+        (1 - (F.col("n_hour") - 1) / counted).cast("double").alias("hour_rarity"),
+        (1 - (F.col("n_rail") - 1) / counted).cast("double").alias("rail_rarity"),
     )
     return scored.withColumn(
         "score", F.abs("amount_z") + 2 * F.col("hour_rarity") + 2 * F.col("rail_rarity")
@@ -125,19 +125,21 @@ def retailer_segments(
     )
 
 
-def daily_rail_volume(credited: DataFrame) -> DataFrame:
-    """Credited count and amount per (rail, date), each rail's dates filled in.
+def daily_rail_volume(credited: DataFrame, until: dt.date | None = None) -> DataFrame:
+    """Credited count and amount per (rail, date) up to ``until``, quiet days as zeros.
 
-    Every date from a rail's first to its last transfer gets a row (zeros
-    when quiet), generated per rail from its own date range.
+    Every date from a rail's first transfer to ``until`` has a row. Left out,
+    ``until`` is the last date on which any rail had a transfer.
     """
     daily = credited.where(F.col("rail").isNotNull()).groupBy("rail", "business_date").agg(
         F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast("double").alias("amount")
-    )
-    spine = daily.groupBy("rail").agg(
-        F.explode(
-            F.sequence(F.min("business_date"), F.max("business_date"), F.expr("INTERVAL 1 DAY"))
-        ).alias("business_date")
+    ).checkpoint()
+    if until is None:
+        until = daily.agg(F.max("business_date")).first()[0]
+    end = F.lit(until).cast("date")
+    daily = daily.where(F.col("business_date") <= end)
+    spine = daily.groupBy("rail").agg(F.min("business_date").alias("first")).select(
+        "rail", F.explode(F.sequence("first", end, F.expr("INTERVAL 1 DAY"))).alias("business_date")
     )
     return spine.join(daily, ["rail", "business_date"], "left").select(
         "rail", "business_date",
@@ -152,14 +154,11 @@ def daily_volume_forecast(
     """Forecast daily credited count and amount per rail for the next ``horizon`` days.
 
     Seasonal mean: a day's forecast is the mean of the same weekday over the
-    last ``weeks`` weeks of the rail's history (up to ``until``, default the
-    rail's last day), which follows the weekly cycle of collections. The
-    history is one row per (rail, day), so the model is a few small
-    aggregates.
+    last ``weeks`` weeks up to ``until`` (default: the last day with any
+    transfer), which follows the weekly cycle of collections. All rails are
+    forecast for the same days; a rail's quiet days count as zeros.
     """
-    daily = daily_rail_volume(credited)
-    if until is not None:
-        daily = daily.where(F.col("business_date") <= F.lit(until))
+    daily = daily_rail_volume(credited, until)
     last = daily.groupBy("rail").agg(F.max("business_date").alias("last_day"))
     recent = daily.join(last, "rail").where(
         F.col("business_date") > F.date_sub("last_day", 7 * weeks)

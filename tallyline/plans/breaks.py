@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.config import DEFAULT, DEFAULT_LAST_DATE, ReconConfig
 from tallyline.functions.dates import lit_timestamp, seconds_between
 from tallyline.functions.text import near_label
-from tallyline.operators.joins import anti_join_spread, left_join_spread
+from tallyline.operators.joins import anti_join_spread, left_join_spread, lookup_join
 from tallyline.operators.settlements import distinct_settlements
 
 MONEY = "decimal(38,2)"
@@ -233,7 +233,7 @@ def client_mismatch(
         tops, "request_id"
     )
     return (
-        pairs.join(owners, "retailer_wallet_id", "left")
+        lookup_join(pairs, owners, ["retailer_wallet_id"])
         .where(
             F.col("holder_retailer_id").isNull()
             | F.col("gateway_client_id").isNull()

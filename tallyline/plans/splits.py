@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import lookup_join
 from tallyline.operators.settlements import distinct_settlements
 from tallyline.plans.holders import holder_current_mapping, retailer_agents
 
@@ -32,7 +33,8 @@ def split_credit_matching(
     the number of pairs that add up.
     """
     agents = retailer_agents(holder_current_mapping(holders))
-    transfers = credited.join(agents, credited["client_id"] == agents["retailer_id"]).select(
+    owners = agents.withColumnRenamed("retailer_id", "client_id")
+    transfers = lookup_join(credited, owners, ["client_id"], "inner").select(
         "aggent_id", "request_id", "transfer_no", "business_date", "amount"
     ).where(F.col("amount").isNotNull())
     dist = distinct_settlements(settlements).select("rrn_num", "aggent_id", "amount", "value_date")

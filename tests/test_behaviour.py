@@ -24,11 +24,13 @@ def credited(spark, tables):
 
 
 def test_anomaly_scores_match_brute_force(spark, tables, credited):
-    rows = [r for r in credited.collect() if r["client_id"] is not None and r["amount"] and r["amount"] > 0]
-    by_client = defaultdict(list)
-    for r in rows:
-        by_client[r["client_id"]].append(r)
-    want = {}
+    by_client, want = defaultdict(list), {}
+    for r in credited.collect():
+        if r["client_id"] is not None and r["amount"] and r["amount"] > 0:
+            by_client[r["client_id"]].append(r)
+        else:
+            want[r["request_id"]] = None
+    assert want
     for client, items in by_client.items():
         for r in items:
             others = [o for o in items if o["request_id"] != r["request_id"]]
@@ -54,13 +56,10 @@ def test_anomaly_scores_match_brute_force(spark, tables, credited):
 
 def test_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark, tables, credited):
     daily = {(r["rail"], r["business_date"]): r["transfers"] for r in daily_rail_volume(credited).collect()}
-    last = defaultdict(lambda: dt.date.min)
-    for rail, day in daily:
-        last[rail] = max(last[rail], day)
+    end = max(day for _, day in daily)
     got = jobs.run_daily_volume_forecast(spark, tables).collect()
-    assert Counter(r["rail"] for r in got) == {rail: 7 for rail in last}
+    assert Counter(r["rail"] for r in got) == {rail: 7 for rail, _ in daily}
     for r in got:
-        end = last[r["rail"]]
         same = [v for (rail, day), v in daily.items()
                 if rail == r["rail"] and end - dt.timedelta(days=28) < day <= end
                 and day.weekday() == r["forecast_date"].weekday()]
