@@ -1,15 +1,14 @@
-"""Language-model scores of documents by stupid backoff, with counts of the whole corpus.
+"""Language-model scores of documents by their n-grams, with counts of the whole corpus.
 
 Documents are dealt into blocks. Each block asks for the counts of its own distinct n-grams,
 packed by a prefix of their hash; the tables of n-gram counts, partitioned by that prefix, are
-the sums over the same requests. Counts of n-grams seen at least twice go back to the blocks,
-where every word of every document is scored and summed. So a frequent n-gram costs one entry
-per block, however often it occurs.
+the sums over the same requests. Counts go back to the blocks, where every word of every document
+is scored and summed. An n-gram seen once needs no answer: one that is missing has count 1. So a
+frequent n-gram costs one entry per block, however often it occurs.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.texts import NOT_SPACE, Words, blocks, find_words, read_table, utf8
 
-ORDER = 2
-BACKOFF = 0.4
+#: Words in the longest n-grams.
+ORDER = 3
 #: Characters in a block of documents, and in the requests of one hash prefix, on average.
 BLOCK_CHARS, TABLE_CHARS = 8_000_000, 12_000_000
 #: Bytes of a hash that are sent; the prefix holds further bits.
@@ -60,31 +59,24 @@ def _grams(words: Words, order: int, prefixes: int) -> list[tuple[np.ndarray, np
 
 
 def score_words(words: Words, order: int, prefixes: int, keys: np.ndarray, counts: np.ndarray, total: float) -> np.ndarray:
-    """Natural log of the stupid-backoff score of each word, given counts of n-grams seen twice or more.
+    """Natural log of each word's share among the words that follow the same context.
 
-    A word whose n-gram is not among ``keys`` backs off to the shorter one, at the cost of a
-    factor; a word seen once has count 1.
+    The context is the ``order - 1`` words before, or as many as the text has. All n-grams of the
+    texts are counted, so one that is not among ``keys`` was seen once.
     """
 
     def count(wanted: np.ndarray) -> np.ndarray:
         if not len(keys):
-            return np.zeros(len(wanted))
+            return np.ones(len(wanted))
         near = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[near] == wanted, counts[near], 0)
+        return np.where(keys[near] == wanted, counts[near], 1)
 
     n = len(words.hashes)
     before = np.full(n, total)  # count of the context that starts at each word
     scores = np.zeros(n)
     for size, (at, grams) in enumerate(_grams(words, order, prefixes), 1):
         found = count(grams)
-        if size == 1:
-            found = np.maximum(found, 1)
-            scores = np.log(found / total)
-        else:
-            scores += math.log(BACKOFF) * np.isin(np.arange(n), at + size - 1)
-            hit = found > 0
-            scores[at[hit] + size - 1] = np.log(found[hit] / before[at[hit]])
-        before = np.zeros(n)
+        scores[at + size - 1] = np.log(found / before[at])
         before[at] = found
     return scores
 
@@ -92,8 +84,8 @@ def score_words(words: Words, order: int, prefixes: int, keys: np.ndarray, count
 def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score documents (``doc_id``, ``text``) with n-gram counts over all of them.
 
-    Returns per row doc_id, n_words and log_score, the sum over its words. N-grams of two
-    words and more count from two occurrences on. A text without words, or null, scores 0.
+    Returns per row doc_id, n_words and log_score, the sum over its words. Every n-gram
+    counts, also one seen once. A text without words, or null, scores 0.
     """
     chars = docs.select(F.sum(F.length("text"))).first()[0] or 0
     n_blocks, prefixes = 1 + chars // BLOCK_CHARS, 1 + chars // TABLE_CHARS

@@ -19,9 +19,7 @@ def brute_force(texts, order):
             return math.log(grams[own] / total)
         if i + 1 < n:
             return log_score(words, i, n - 1)
-        if grams[own] > 1:
-            return math.log(grams[own] / grams[own[:-1]])
-        return math.log(0.4) + log_score(words, i, n - 1)
+        return math.log(grams[own] / grams[own[:-1]])
 
     return [(len(d), sum(log_score(d, i, order) for i in range(len(d)))) for d in documents]
 
@@ -38,6 +36,14 @@ def test_scores_equal_brute_force_over_several_blocks(spark, monkeypatch, order)
         assert got[i]["log_score"] == pytest.approx(log_score)
 
 
+def test_word_pairs_and_triples_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a d"), (3, "b e a b f")], "doc_id long, text string")
+    got = {r["doc_id"]: r["log_score"] for r in lm_scoring.backoff_scores(docs).collect()}
+    # a: 3 of 10 words; b after a: 2 of 3; c after a b: 1 of 2; d after a: 1 of 3.
+    assert got[1] == pytest.approx(math.log(3 / 10 * 2 / 3 * 1 / 2))
+    assert got[2] == pytest.approx(math.log(3 / 10 * 1 / 3))
+
+
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b"), (3, "a b")], "doc_id long, text string")
     assert sorted(r["n_words"] for r in lm_scoring.backoff_scores(docs).collect()) == [0, 0, 2, 2]
