@@ -1,8 +1,9 @@
 """Threads from messages that quote each other, with DataFrame functions only.
 
 A message's lines are grouped into passages by their quote level (the number of ``>`` marks).
-Quoted passages are normalised and hashed, and joined to the messages of the same conversation
-that said them first. The nearest level that finds its original gives the message replied to.
+Quoted passages and their lines are normalised and hashed, and joined to the messages of the same
+conversation that said them first, so a quote of some lines finds its original too. The nearest
+level that finds any gives the message replied to: the one that said most of what is quoted there.
 """
 
 from __future__ import annotations
@@ -40,16 +41,45 @@ def passages(messages: DataFrame, text: str = "text") -> DataFrame:
     ))).drop("begin")
 
 
+def _phrases(messages: DataFrame) -> DataFrame:
+    """(conv_id, turn, id, level, hash, n): passages and their lines, and how often each is there.
+
+    A message's own words are counted together, quoted ones by passage.
+    """
+    said = messages.select("conv_id", "turn", "id", F.posexplode("said").alias("at", "p")).select(
+        "conv_id", "turn", "id", "p.level", F.when(F.col("p.level") > 0, F.col("at")).alias("at"),
+        F.explode(F.when(F.contains("p.passage", F.lit("\n")), F.concat(F.array("p.passage"), F.split("p.passage", "\n")))
+                  .otherwise(F.array("p.passage"))).alias("phrase"),
+    ).withColumn("phrase", _normal(F.col("phrase"))).where("phrase <> ''")
+    return said.groupBy("conv_id", "turn", "id", "level", "at", F.xxhash64("phrase").alias("hash")).agg(
+        F.count("*").alias("n")
+    ).drop("at")
+
+
 def _replies(messages: DataFrame) -> DataFrame:
     """(conv_id, id, parent): the message that each reply quotes at its nearest known level."""
-    said = messages.select("conv_id", "turn", "id", F.explode("said").alias("p")).select(
-        "conv_id", "turn", "id", "p.level", F.md5(_normal(F.col("p.passage")).cast("binary")).alias("hash"),
-        (_normal(F.col("p.passage")) != "").alias("filled"),
-    ).where("filled")
-    first = said.where("level = 0").groupBy("conv_id", "hash").agg(F.min(F.struct("turn", "id")).alias("original"))
-    found = said.where("level > 0").join(first, ["conv_id", "hash"]).where("original.turn < turn")
-    nearest = F.min(F.struct("level", (-F.col("original.turn")).alias("later"), F.col("original.id").alias("parent")))
-    return found.groupBy("conv_id", "id").agg(nearest["parent"].alias("parent"))
+    phrases = stored(_phrases(messages))
+    # Who says a phrase three times has also said it once and twice.
+    own = phrases.where("level = 0").withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    quoted = phrases.where("level > 0").distinct()
+    first = own.groupBy("conv_id", "hash", "n").agg(F.min(F.struct("turn", "id")).alias("original"))
+    found = stored(
+        quoted.join(first, ["conv_id", "hash", "n"]).where("original.turn < turn")
+        .groupBy("conv_id", "id", "level", "original").agg(F.count("*").alias("matches"))
+    )
+    level = found.groupBy("conv_id", "id").agg(F.min("level").alias("level"))
+    near = stored(found.join(level, ["conv_id", "id", "level"]))
+    several = near.groupBy("conv_id", "id").count().where("count > 1").select("conv_id", "id")
+    # Others may have said some of an original's phrases before it, so each candidate's own phrases count.
+    asked = near.join(several, ["conv_id", "id"], "left_semi").select("conv_id", "id", "level", "original")
+    said = own.select("conv_id", F.col("id").alias("by"), "hash", "n")
+    counted = (
+        asked.join(quoted.drop("turn"), ["conv_id", "id", "level"]).withColumn("by", F.col("original.id"))
+        .join(said, ["conv_id", "by", "hash", "n"]).groupBy("conv_id", "id", "level", "original").agg(F.count("*").alias("matches"))
+    )
+    best = F.max(F.struct("matches", F.col("original.turn").alias("turn"), F.col("original.id").alias("parent")))
+    single = near.join(several, ["conv_id", "id"], "left_anti")
+    return single.unionByName(counted).groupBy("conv_id", "id").agg(best["parent"].alias("parent"))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ def test_threads_follow_quotes_at_the_nearest_known_level(spark):
     assert reply_threads(messages.limit(0)).count() == 0
 
 
+def test_quotes_of_some_lines_and_answers_between_them(spark):
+    rows = [
+        (0, "Hello,\nthanks."), (1, "Hello,\nthanks.\nWhere is it?\nWhen is it?"), (2, "> Where is it?\nHere."),
+        (3, "> Where is it?\nThere.\n> When is it?\nNow."), (4, "> Hello,\n> thanks.\n> When is it?\nSoon."),
+    ]
+    messages = spark.createDataFrame([(1, t, "a", x) for t, x in rows], "conv_id long, turn long, role string, text string")
+    got = {(r["turn"], r["thread"], r["depth"]) for r in reply_threads(messages).collect()}
+    assert got == {(0, 0, 0), (1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 1, 1)}
+
+
 def test_long_chain_of_replies(spark):
     rows = [(1, i, "a", f"message {i}\n> message {i - 1}") for i in range(70)]
     got = reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
