@@ -59,11 +59,16 @@ def _emails(text: str) -> Iterator[Span]:
             yield begin, 0, end
 
 
+def _is_byte(digits: str) -> bool:
+    significant = digits.lstrip("0")
+    return len(significant) < 4 and int(significant or "0") < 256
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns, leftmost and without overlap within each kind."""
     found = list(_emails(text)) if "@" in text else []
     if _DIGITS.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14:
                 digits = m[0].replace(" ", "").replace("-", "")
@@ -276,13 +281,18 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", _kind_name(s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count_of(kind: int) -> Column:
+    return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of personal data by kind in every document, and where it is."""
+    """Counts of personal data by kind in every document, and where it is.
+
+    The counts and ``base_sha256`` cover the fixed patterns' matches; ``spans`` lists all.
+    A null text has none, and repeated documents stay.
+    """
     found = personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS)
-    ]
+    counts = [_count_of(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select(
         F.col("row.doc_id").alias("doc_id"), *counts,
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
