@@ -33,8 +33,8 @@ WITH credited_notices AS (
            AS ledger_amount
   FROM wallet_ledger WHERE unique_identification_no IS NOT NULL GROUP BY 1
 )
-SELECT c.request_id, c.amount AS gateway_amount,
+SELECT c.request_id, coalesce(c.amount, 0) AS gateway_amount,
        CAST(r.ledger_amount AS DECIMAL(38,2)) AS ledger_amount,
-       CAST(r.ledger_amount - c.amount AS DECIMAL(38,2)) AS difference, r.recharge_rows
+       CAST(r.ledger_amount - coalesce(c.amount, 0) AS DECIMAL(38,2)) AS difference, r.recharge_rows
 FROM credited c JOIN by_ref r USING (request_id)
-WHERE r.recharge_rows > 0 AND r.ledger_amount <> c.amount
+WHERE r.recharge_rows > 0 AND r.ledger_amount <> coalesce(c.amount, 0)

@@ -112,7 +112,10 @@ def _ledger_by_reference(ledger: DataFrame, cfg: ReconConfig) -> DataFrame:
 def amount_mismatch_breaks(
     credited: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
-    """Credited transfers whose net wallet credit differs from the notified amount."""
+    """Credited transfers whose net wallet credit differs from the notified amount.
+
+    A transfer without an amount counts as 0.00, as in the three-way reconciliation.
+    """
     by_ref = _ledger_by_reference(ledger, cfg).where(F.col("recharge_rows") > 0)
     ledger_amount = (
         F.coalesce(F.col("recharged"), _zero()) - F.coalesce(F.col("reversed"), _zero())
@@ -120,6 +123,7 @@ def amount_mismatch_breaks(
     return (
         credited.join(by_ref, "request_id")
         .withColumn("ledger_amount", ledger_amount)
+        .withColumn("amount", F.coalesce("amount", F.lit(0).cast("decimal(18,2)")))
         .where(F.col("ledger_amount") != F.col("amount"))
         .select(
             "request_id",

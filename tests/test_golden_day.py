@@ -170,3 +170,10 @@ def test_session_time_zone_does_not_change_results(spark, day_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert log_before == log_after
+
+
+def test_amount_mismatch_counts_a_missing_amount_as_zero(spark, tmp_path):
+    notices = [n[:5] + (None,) + n[6:] if n[0] == "Q3" else n for n in golden.NOTICE_ROWS]
+    folder = golden.write_day(spark, str(tmp_path), notices=notices)
+    rows = {r["request_id"]: tuple(r)[1:] for r in jobs.run_amount_mismatch_breaks(spark, folder).collect()}
+    assert rows["Q3"] == (m("0.00"), m("300.00"), m("300.00"), 1)
