@@ -203,6 +203,22 @@ def run_recon_backfill(
     )
 
 
+def run_recon_restatement(
+    spark: SparkSession, tables_dir: str,
+    first: dt.date = DEFAULT_FIRST_DATE, last: dt.date = DEFAULT_LAST_DATE,
+    run_after: dt.timedelta = dt.timedelta(days=1, hours=6), cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """How each date's reconciliation differs from its daily run, as data arrived late.
+
+    ``run_after`` is the time from the start of a business date to its daily run.
+    """
+    t = _tables(spark, tables_dir)
+    sources = (t.ledger, t.holders, t.notices, t.settlements, first, last, cfg)
+    return recon.recon_restatement(
+        recon.three_way_recon(*sources, run_after=run_after), recon.three_way_recon(*sources)
+    )
+
+
 # ---------------------------------------------------------------- daily reports
 
 
@@ -306,6 +322,15 @@ def run_ledger_without_gateway(
     return breaks.ledger_without_gateway(t.ledger, t.notices, cfg)
 
 
+def run_lost_reference_matches(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lacking = breaks.gateway_without_ledger(_credited(t, cfg), t.ledger, cfg)
+    current = holders.holder_current_mapping(t.holders)
+    return breaks.lost_reference_matches(lacking, t.ledger, current, cfg=cfg)
+
+
 def run_credit_without_bank(
     spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
@@ -495,6 +520,13 @@ def run_holder_current_mapping(
     return sinks.write_version(holders.holder_current_mapping(t.holders), root)
 
 
+def run_topup_owner_at_credit(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return holders.topup_owner_at_credit(t.ledger, t.holders, cfg)
+
+
 def run_wallet_mapping_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holders.wallet_mapping_conflicts(_tables(spark, tables_dir).holders)
 

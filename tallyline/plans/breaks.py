@@ -18,6 +18,7 @@ from tallyline.config import DEFAULT, DEFAULT_LAST_DATE, ReconConfig
 from tallyline.functions.dates import lit_timestamp, seconds_between
 from tallyline.functions.text import near_label
 from tallyline.operators.joins import anti_join_spread, left_join_spread, lookup_join
+from tallyline.operators.matching import match_in_order
 from tallyline.operators.settlements import distinct_settlements
 
 MONEY = "decimal(38,2)"
@@ -79,6 +80,49 @@ def ledger_without_gateway(
     )
 
 
+def lost_reference_matches(
+    without_ledger: DataFrame, ledger: DataFrame, current_holders: DataFrame,
+    before: str = "1 hour", after: str = "24 hours", cfg: ReconConfig = DEFAULT,
+) -> DataFrame:
+    """Which transfer without a top-up each top-up without a reference may belong to.
+
+    A transfer and a top-up can belong together when the wallet's current owner is the
+    transfer's client, the amounts are equal and the top-up came within ``before`` ahead of the
+    transfer to ``after`` it. The closest in time are paired first (ties: smallest request id,
+    then ledger id), and each transfer and each top-up is paired once at most. ``candidates``
+    counts the top-ups that a transfer could have been paired with.
+    """
+    owners = current_holders.select(
+        F.col("ret_wallet_id").alias("retailer_wallet_id"), F.col("retailer_id").alias("client_id")
+    )
+    early, late = F.expr(f"INTERVAL {before}"), F.expr(f"INTERVAL {after}")
+    topup_at = F.col("transfer_date")
+    tops = lookup_join(
+        _recharges(ledger, cfg).where(F.col("unique_identification_no").isNull())
+        .select("ledger_txn_id", "retailer_wallet_id", "amount_transferred", "transfer_date"),
+        owners, ["retailer_wallet_id"], "inner",
+    ).select(
+        "ledger_txn_id", "retailer_wallet_id", "client_id", F.col("amount_transferred").alias("amount"),
+        "transfer_date",
+        # The days on which a transfer of this top-up can have been made.
+        F.explode(F.sequence(F.to_date(topup_at - late), F.to_date(topup_at + early))).alias("business_date"),
+    )
+    made_at = F.col("transfer_timestamp")
+    possible = (
+        without_ledger.select("request_id", "client_id", "amount", "business_date", "transfer_timestamp")
+        .join(tops, ["client_id", "amount", "business_date"])
+        .where(topup_at.between(made_at - early, made_at + late))
+        .withColumn("gap", F.abs(F.timestamp_diff("MICROSECOND", made_at, topup_at)))
+        .checkpoint()
+    )
+    pairs = match_in_order(possible, "request_id", "ledger_txn_id", ["gap"])
+    counts = possible.groupBy("request_id").agg(F.count("*").alias("candidates"))
+    return possible.join(pairs, ["request_id", "ledger_txn_id"]).join(counts, "request_id").select(
+        "request_id", "ledger_txn_id", "client_id", "retailer_wallet_id", "amount",
+        "transfer_timestamp", "transfer_date", "candidates",
+    )
+
+
 def credit_without_bank(credited: DataFrame, settlements: DataFrame) -> DataFrame:
     """Credited transfers whose transfer number never appears in the settlement feed."""
     rrns = settlements.select(F.col("rrn_num").alias("transfer_no"))

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.config import DEFAULT, ReconConfig
 from tallyline.functions.dates import epoch_micros
+from tallyline.operators.asof import as_of_join
 from tallyline.operators.components import connected_components
 
 HOLDER_COLUMNS = (
@@ -50,6 +52,26 @@ def holder_current_mapping(holders: DataFrame) -> DataFrame:
     )
 
 
+def topup_owner_at_credit(
+    ledger: DataFrame, holders: DataFrame, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """Every wallet top-up with the retailer who owned the wallet when it was credited.
+
+    The owner is that of the wallet's latest version at or before the credit (versions of one
+    time: smallest retailer, NULL last). A top-up older than all versions of its wallet, or of
+    an unknown wallet, has no owner and no ``version_at``. Amounts are neither lost nor doubled.
+    """
+    versions = holders.groupBy(
+        F.col("ret_wallet_id").alias("retailer_wallet_id"), F.col("updated_at").alias("version_at")
+    ).agg(F.min("retailer_id").alias("retailer_id"))
+    tops = ledger.where(F.col("comments") == cfg.recharge).select(
+        "ledger_txn_id", "retailer_wallet_id", "transfer_date", "amount_transferred"
+    )
+    return as_of_join(tops, versions, ["retailer_wallet_id"], "transfer_date", "version_at").select(
+        *tops.columns, "retailer_id", "version_at"
+    )
+
+
 def wallet_mapping_conflicts(holders: DataFrame) -> DataFrame:
     """Wallets whose rows name at least two retailers (NULL counting as one)."""
     has_null = F.max(F.col("retailer_id").isNull())

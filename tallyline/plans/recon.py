@@ -48,8 +48,14 @@ def _money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
+def arrived_by(arrived: str, day: str, run_after: dt.timedelta) -> Column:
+    """The row was there when the date in ``day`` was reconciled, ``run_after`` from its start."""
+    run_at = F.col(day).cast("timestamp_ntz") + F.lit(run_after)
+    return F.col(arrived) <= run_at
+
+
 def ledger_side(ledger: DataFrame, holders: DataFrame, first: dt.date, last: dt.date,
-                cfg: ReconConfig = DEFAULT) -> DataFrame:
+                cfg: ReconConfig = DEFAULT, run_after: dt.timedelta | None = None) -> DataFrame:
     """Top-up ledger amounts per (date, reference, retailer).
 
     Each ledger row meets every holder row of its wallet, so a wallet with
@@ -66,9 +72,11 @@ def ledger_side(ledger: DataFrame, holders: DataFrame, first: dt.date, last: dt.
         )
         .agg(F.sum("amount_transferred").alias("l_amount"))
     )
-    h = holders.select(F.col("ret_wallet_id"), F.col("retailer_id").alias("client_id"))
+    h = holders.select("ret_wallet_id", F.col("retailer_id").alias("client_id"), "updated_at")
+    same_wallet = F.col("retailer_wallet_id") == F.col("ret_wallet_id")
+    known = F.lit(True) if run_after is None else arrived_by("updated_at", "l_date", run_after)
     return (
-        per_wallet.join(h, per_wallet["retailer_wallet_id"] == h["ret_wallet_id"])
+        per_wallet.join(h, same_wallet & known)
         .groupBy("l_date", "ledger_id", "client_id")
         .agg(F.sum("l_amount").alias("ledger_amount"))
     )
@@ -113,17 +121,25 @@ def three_way_recon(
     first: dt.date,
     last: dt.date | None = None,
     cfg: ReconConfig = DEFAULT,
+    run_after: dt.timedelta | None = None,
 ) -> DataFrame:
     """Ledger, gateway and bank amounts per transfer for each date of a range.
 
+    With ``run_after``, each date is reconciled as it was so long after its start: without
+    notices, settlements and holder rows that arrived later.
+
     ``(L FULL JOIN G ON reference = request) FULL JOIN B ON rrn = G's
     transfer no``, each on the same business date. Amounts of a missing
     side read as 0; ``ledger_diff = ledger - gateway`` and ``bank_diff =
     bank - gateway``. Output: ``business_date`` then RECON_COLUMNS.
     """
     last = last or first
+    if run_after is not None:
+        day = F.to_date("transfer_timestamp")
+        notices = notices.withColumn("_day", day).where(arrived_by("received_at", "_day", run_after))
+        settlements = settlements.where(arrived_by("loaded_at", "value_date", run_after))
     lg = full_outer_routed(
-        ledger_side(ledger, holders, first, last, cfg),
+        ledger_side(ledger, holders, first, last, cfg, run_after),
         gateway_side(notices, first, last, cfg),
         ["l_date", "ledger_id"],
         ["g_date", "request_id"],
@@ -151,6 +167,24 @@ def three_way_recon(
     )
 
 
+def recon_restatement(as_run: DataFrame, now: DataFrame) -> DataFrame:
+    """What late data changed: rows that two reconciliations hold a different number of times.
+
+    Complete rows are compared, NULL equal to NULL. A row more frequent in ``as_run`` is
+    'withdrawn', one more frequent in ``now`` 'added', each ``copies`` times, so the rows as run
+    less those withdrawn plus those added are the rows of now.
+    """
+    columns = ["business_date", *RECON_COLUMNS]
+    signed = as_run.select(*columns, F.lit(-1).alias("sign")).unionByName(
+        now.select(*columns, F.lit(1).alias("sign"))
+    )
+    return signed.groupBy(*columns).agg(F.sum("sign").alias("more")).where("more <> 0").select(
+        *columns,
+        F.when(F.col("more") > 0, "added").otherwise("withdrawn").alias("change"),
+        F.abs("more").alias("copies"),
+    )
+
+
 RECON_BY_KEY_COLUMNS = (
     "ledger_id", "request_id", "transfer_no", "bank_rrn", "ledger_amount", "gateway_amount",
     "bank_amount", "status",
