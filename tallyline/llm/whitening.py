@@ -14,9 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.llm.texts import read_table, stored
+from tallyline.llm.totals import array_totals
 from tallyline.llm.vectors import matrix, whole_vectors
 
 COMPONENTS = 16
@@ -44,22 +44,14 @@ class Whitening:
         return (x - whole) - rest / self.n
 
 
-def _summed(fit: DataFrame, figures: Callable[[np.ndarray], np.ndarray], kind: str) -> list:
-    """The sums over all fitted vectors of ``figures``, an array per block of rows, by position."""
+def _summed(fit: DataFrame, figures: Callable[[np.ndarray], np.ndarray]) -> list:
+    """The sums over all fitted vectors of ``figures``, an array per block of rows."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            x = matrix(batch.column("x"))
-            for at in range(0, len(x), ROWS):
-                total = total + figures(x[at : at + ROWS])
-        if isinstance(total, np.ndarray):
-            as_text = [repr(v) for v in total.tolist()]
-            yield pa.record_batch([pa.array(range(len(as_text)), pa.int32()), pa.array(as_text)], ["at", "part"])
+    def add(batch: pa.RecordBatch) -> np.ndarray:
+        x = matrix(batch.column("x"))
+        return sum(figures(x[at : at + ROWS]).astype(object) for at in range(0, len(x), ROWS))
 
-    parts = fit.select("x").mapInArrow(add, "at int, part string")
-    rows = parts.groupBy("at").agg(F.sum(F.col("part").cast(kind)).alias("total")).collect()
-    return [r["total"] for r in sorted(rows)]
+    return array_totals(fit.select("x"), add)
 
 
 def _squares(y: np.ndarray) -> np.ndarray:
@@ -79,12 +71,12 @@ def fit_whitening(fit: DataFrame, components: int = COMPONENTS) -> Whitening | N
 
     Axes without variance are left out, so there can be fewer than ``components``.
     """
-    figures = _summed(fit, lambda x: np.append(x.sum(axis=0), len(x)).astype(object), "decimal(38,0)")
+    figures = _summed(fit, lambda x: np.append(x.sum(axis=0), len(x)))
     if not figures:
         return None
-    *sums, n = map(int, figures)
+    *sums, n = figures
     dims, centre = len(sums), np.array([s // n for s in sums], np.int64)
-    squares = list(map(int, _summed(fit, lambda x: _squares(x - centre).astype(object), "decimal(38,0)")))
+    squares = _summed(fit, lambda x: _squares(x - centre))
     rest = [s - n * int(c) for s, c in zip(sums, centre, strict=True)]
     rows, columns = np.triu_indices(dims)
     # n^2 times the variance of each dimension, or of each sum of two, as whole numbers.
@@ -108,7 +100,7 @@ def fit_whitening(fit: DataFrame, components: int = COMPONENTS) -> Whitening | N
         return np.append(z.sum(axis=0), z.T @ z)
 
     k = len(keep)
-    found = np.array(_summed(fit, products, "double")) / n
+    found = np.array(_summed(fit, products)) / n
     means, second = found[:k], found[k:].reshape(k, k)
     model.identity_error = float(np.abs(second - np.outer(means, means) - np.eye(k)).max())
     return model
