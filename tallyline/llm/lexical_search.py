@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ from pyspark.sql.types import Row
 from pyspark.sql.window import Window
 
 from tallyline.llm.texts import ALPHANUMERIC, Words, blocks, find_words, read_table, utf8
+from tallyline.llm.totals import array_totals
 
 #: Characters of items that one pass over the documents answers, and documents weighed together.
 CHARS_PER_PASS, TOGETHER = 100_000, 256
@@ -85,29 +86,26 @@ def _postings(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return found // len(terms), found % len(terms), counts
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         for a, b in blocks(offsets):
             yield batch.slice(a, b - a), find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], ALPHANUMERIC)
 
 
-def corpus_counts(docs: DataFrame, terms: np.ndarray) -> tuple[int, int, np.ndarray]:
+def corpus_counts(docs: DataFrame, terms: np.ndarray) -> tuple[int, int, list[int]]:
     """Documents with a word, words in all of them, and the number of documents with each term."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batch: pa.RecordBatch) -> np.ndarray:
         totals = np.zeros(len(terms) + 2, np.int64)
-        for _, words in _texts(batches):
+        for _, words in _texts([batch]):
             _, term, _ = _postings(words, terms)
             totals[:-2] += np.bincount(term, minlength=len(terms))
             totals[-2:] += np.count_nonzero(np.diff(words.first)), len(words.hashes)
-        at = np.flatnonzero(totals)
-        yield pa.record_batch([pa.array(at, pa.int64()), pa.array(totals[at])], ["at", "n"])
+        return totals
 
-    totals = np.zeros(len(terms) + 2, np.int64)
-    for row in docs.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        totals[row["at"]] = row["n"]
-    return int(totals[-2]), int(totals[-1]), totals[:-2]
+    *holders, n_docs, n_words = array_totals(docs.select("text"), count) or [0] * (len(terms) + 2)
+    return n_docs, n_words, holders
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +124,7 @@ def _ranked(docs: DataFrame, items: list[Row], k: int) -> DataFrame:
         return docs.sparkSession.createDataFrame([], schema)
     graph = shared_terms([words.hashes[words.first[i] : words.first[i + 1]] for i in with_words])
     n_docs, n_words, holders = corpus_counts(docs, graph.terms)
-    weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * h + 1))) for h in holders.tolist()])
+    weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * h + 1))) for h in holders])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, found = np.zeros((len(names), k), np.int64), np.zeros((len(names), k), np.int64)
