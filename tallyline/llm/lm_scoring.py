@@ -1,157 +1,167 @@
-"""Language-model scores of documents by their n-grams, with counts of the whole corpus.
+"""Language-model scores of documents by n-gram counts of all other documents, with backoff.
 
-Documents are dealt into blocks. Each block asks for the counts of its own distinct n-grams,
-packed by a prefix of their hash; the tables of n-gram counts, partitioned by that prefix, are
-the sums over the same requests. Counts go back to the blocks, where every word of every document
-is scored and summed. An n-gram seen once needs no answer: one that is missing has count 1. So a
-frequent n-gram costs one entry per block, however often it occurs.
+Counts are kept as one table per n-gram size, partitioned by hash. Documents are dealt into blocks,
+and each block's distinct n-grams go to the tables with their counts, are joined there with those
+of all other blocks, and come back with the counts found elsewhere. Then every word is scored and
+summed per document. A document's own n-grams never count for it, so text unlike any other scores
+low, also if it is long.
+
+N-grams travel in sorted order as packed differences of their hashes, and counts come back in the
+same order without the n-grams. So a frequent n-gram costs a block one entry, about four bytes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import NOT_SPACE, Words, blocks, find_words, read_table, utf8
-
-#: Words in the longest n-grams.
-ORDER = 3
-#: Characters in a block of documents, and in the requests of one hash prefix, on average.
-BLOCK_CHARS, TABLE_CHARS = 8_000_000, 12_000_000
-#: Bytes of a hash that are sent; the prefix holds further bits.
-HASH_BYTES = 6
-
-_REQUEST = pa.schema([("prefix", pa.int32()), ("block", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())])
-_SCORES = "doc_id long, n_words long, log_score double"
+from tallyline.llm.texts import NOT_SPACE, blocks, find_words, read_table, utf8
 
+#: Words in the longest n-grams, and what a word's share is multiplied by for each word of context given up.
+ORDER, BACKOFF = 3, 0.4
+#: Characters in a block of documents, and characters whose n-grams one part of a table counts, on average.
+BLOCK_CHARS, TABLE_CHARS = 8_000_000, 8_000_000
+#: Bits of a hash beyond those that number the characters: one n-gram in 16,000 at most shares its count.
+SPARE_BITS = 14
 
-def _pack(hashes: np.ndarray) -> bytes:
-    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+_COUNTS = pa.schema([("size", pa.int32()), ("part", pa.int32()), ("block", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())])
 
 
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    rows = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, HASH_BYTES)
-    out = np.zeros((len(rows), 8), np.uint8)
-    out[:, :HASH_BYTES] = rows
-    return out.view(np.uint64).ravel()
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers by byte position, so that the zeros of small ones lie together and compress."""
+    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _texts(table: pa.Table):
-    """Words of each bounded part of a block's documents, with the range of its rows."""
-    data, offsets = utf8(table.column("text").combine_chunks())
-    for a, b in blocks(offsets):
-        yield a, b, find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], NOT_SPACE)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel().astype(np.int64)
 
 
-def _cut(hashes: np.ndarray, prefixes: int) -> np.ndarray:
-    """What is kept of a hash: the bytes sent, below the prefix."""
-    prefix = (hashes >> np.uint64(32)) % np.uint64(prefixes)
-    return (prefix << np.uint64(8 * HASH_BYTES)) | (hashes & np.uint64(2 ** (8 * HASH_BYTES) - 1))
+@dataclass
+class Grams:
+    """All n-grams of one size in a block: the word each ends with, and the distinct ones in order."""
 
+    ends: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    number: np.ndarray
+    own: np.ndarray
 
-def _grams(words: Words, order: int, prefixes: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """First words and keys of the n-grams of each size from 1 to ``order``."""
-    return [(at, _cut(h, prefixes)) for at, h in (words.windows(n) for n in range(1, order + 1))]
+    @classmethod
+    def of(cls, hashes: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> Grams:
+        # A stable sort keeps each document's share of an n-gram together.
+        order = np.argsort(hashes, kind="stable")
+        hashes, docs = hashes[order], docs[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        number, other = np.cumsum(new) - 1, new.copy()
+        other[1:] |= docs[1:] != docs[:-1]
+        share = np.cumsum(other) - 1
+        return cls(ends[order], hashes[new], np.bincount(number), number, np.bincount(share)[share] if len(share) else share)
 
+    def in_other_documents(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Occurrences of each n-gram outside its document, given those of the distinct ones in other blocks."""
+        return (self.counts + elsewhere)[self.number] - self.own
 
-def score_words(words: Words, order: int, prefixes: int, keys: np.ndarray, counts: np.ndarray, total: float) -> np.ndarray:
-    """Natural log of each word's share among the words that follow the same context.
 
-    The context is the ``order - 1`` words before, or as many as the text has. All n-grams of the
-    texts are counted, so one that is not among ``keys`` was seen once.
+def block_grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, list[Grams]]:
+    """Words per document of a block, and its n-grams of each size from 1 to ``order``."""
+    data, offsets = utf8(table.column("text").combine_chunks())
+    n_words, found, begin = np.zeros(len(table), np.int64), defaultdict(list), 0
+    for a, b in blocks(offsets):
+        words = find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], NOT_SPACE)
+        n_words[a:b] = np.diff(words.first)
+        for size in range(1, order + 1):
+            at, hashes = words.windows(size)
+            found[size].append((hashes >> np.uint64(64 - bits), at + size - 1 + begin, words.text_of[at] + a))
+        begin += len(words.hashes)
+    none = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    return n_words, [Grams.of(*map(np.concatenate, zip(none, *found[size], strict=True))) for size in range(1, order + 1)]
+
+
+def word_scores(n_words: np.ndarray, grams: list[Grams], elsewhere: list[np.ndarray], words_elsewhere: int) -> np.ndarray:
+    """Natural log of the score of every word of a block.
+
+    That is the share of the word after its context in other documents, with the longest context
+    after which it occurs there, times BACKOFF for each word of context given up. A word that
+    occurs nowhere else scores BACKOFF times one seen once.
     """
-
-    def count(wanted: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.ones(len(wanted))
-        near = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[near] == wanted, counts[near], 1)
-
-    n = len(words.hashes)
-    before = np.full(n, total)  # count of the context that starts at each word
-    scores = np.zeros(n)
-    for size, (at, grams) in enumerate(_grams(words, order, prefixes), 1):
-        found = count(grams)
-        scores[at + size - 1] = np.log(found / before[at])
-        before[at] = found
-    return scores
+    total = int(n_words.sum())
+    others = np.repeat(np.maximum(total + words_elsewhere - n_words, 1), n_words)  # words of other documents
+    seen = [others]
+    for g, found in zip(grams, elsewhere, strict=True):
+        seen.append(np.full(total, -1))
+        seen[-1][g.ends] = g.in_other_documents(found)
+    scores, penalty = np.full(total, np.nan), np.zeros(total)
+    for size in range(len(grams), 0, -1):
+        before = others if size == 1 else np.append(-1, seen[size - 1][:-1])
+        hit = np.isnan(scores) & (seen[size] > 0)
+        scores[hit] = np.log(seen[size][hit] / np.maximum(before, seen[size])[hit]) + penalty[hit]
+        penalty += (seen[size] == 0) * np.log(BACKOFF)
+    return np.where(np.isnan(scores), penalty - np.log(others), scores)
 
 
 def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """Score documents (``doc_id``, ``text``) with n-gram counts over all of them.
+    """Score documents (``doc_id``, ``text``) with the n-gram counts of all others.
 
-    Returns per row doc_id, n_words and log_score, the sum over its words. Every n-gram
-    counts, also one seen once. A text without words, or null, scores 0.
+    Returns per row doc_id, n_words and log_score, the sum over its words. A text without words,
+    or null, scores 0. Repeated rows are documents of their own and know each other.
     """
     chars = docs.select(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks, prefixes = 1 + chars // BLOCK_CHARS, 1 + chars // TABLE_CHARS
+    n_blocks, parts = 1 + chars // BLOCK_CHARS, 1 + chars // TABLE_CHARS
+    bits = min(SPARE_BITS + chars.bit_length(), 63)
+    edges = np.array([(p << bits) // parts for p in range(parts + 1)], np.uint64)
     blocked = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text",
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
     )
 
-    def request(key: tuple, table: pa.Table) -> pa.Table:
-        found, n_words = [], 0
-        for _, _, words in _texts(table):
-            n_words += len(words.hashes)
-            found += [keys for _, keys in _grams(words, order, prefixes)]
-        grams, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
-        edges = np.searchsorted(grams, np.arange(prefixes + 1, dtype=np.uint64) << np.uint64(8 * HASH_BYTES))
-        out = defaultdict(list)
-        for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-            if a < b:
-                out["prefix"].append(p)
-                out["grams"].append(_pack(grams[a:b]))
-                out["counts"].append(counts[a:b].astype(np.uint32).tobytes())
-        # The number of words in the corpus is the count of the empty n-gram, under a prefix of its own.
-        out["prefix"].append(-1)
-        out["grams"].append(bytes(HASH_BYTES))
-        out["counts"].append(np.uint32(n_words).tobytes())
-        return pa.table({**out, "block": [key[0].as_py()] * len(out["prefix"])}).select(_REQUEST.names).cast(_REQUEST)
-
-    def answer(table: pa.Table) -> pa.Table:
-        grams = _unpack(table.column("grams").to_pylist())
-        own = table.column("counts").to_pylist()
-        _, which = np.unique(grams, return_inverse=True)
-        totals = np.bincount(which, np.frombuffer(b"".join(own), np.uint32))[which]
-        out, at = defaultdict(list), 0
-        for packed in own:
-            end = at + len(packed) // 4
-            keep = np.flatnonzero(totals[at:end] > 1) + at
-            out["grams"].append(_pack(grams[keep]))
-            out["counts"].append(totals[keep].astype(np.float64).tobytes())
-            at = end
-        return pa.table({"prefix": table.column("prefix"), "block": table.column("block"), **out}).cast(_REQUEST)
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        n_words, grams = block_grams(table, order, bits)
+        # The number of words is the count of the empty n-gram.
+        rows = [(0, 0, key[0].as_py(), _pack(np.zeros(1)), _pack(n_words.sum(keepdims=True)))]
+        for size, g in enumerate(grams, 1):
+            cuts = np.searchsorted(g.keys, edges)
+            rows += [
+                (size, part, key[0].as_py(), _pack(np.diff(g.keys[a:b], prepend=edges[part])), _pack(g.counts[a:b]))
+                for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
+            ]
+        return pa.table(dict(zip(_COUNTS.names, map(list, zip(*rows, strict=True)), strict=True)), schema=_COUNTS)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpack(p)) for p in table.column("grams").to_pylist()]
+        own = np.concatenate([_unpack(p) for p in table.column("counts").to_pylist()])
+        distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, number, own)
+        elsewhere = np.split(total[number] - own, np.cumsum([len(k) for k in keys])[:-1])
+        back = table.set_column(4, "counts", pa.array([_pack(x) for x in elsewhere], pa.binary()))
+        return back.set_column(3, "grams", pa.nulls(len(table), pa.binary()))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts, total = [np.empty(0, np.uint64)], [np.empty(0)], 1.0
-        for row in answers.to_pylist():
-            if row["prefix"] < 0:
-                total = float(np.frombuffer(row["counts"])[0]) if row["counts"] else 1.0
-            else:
-                keys.append(_unpack([row["grams"]]) | np.uint64(row["prefix"] << (8 * HASH_BYTES)))
-                counts.append(np.frombuffer(row["counts"]))
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        order_of = np.argsort(keys)
-        keys, counts = keys[order_of], counts[order_of]
-        n_words, sums = np.zeros(len(table), np.int64), np.zeros(len(table))
-        for a, b, words in _texts(table):
-            n_words[a:b] = np.diff(words.first)
-            sums[a:b] = np.bincount(words.text_of, score_words(words, order, prefixes, keys, counts, total), b - a)
+        n_words, grams = block_grams(table, order, bits)
+        found = defaultdict(list)
+        for row in answers.sort_by([("size", "ascending"), ("part", "ascending")]).to_pylist():
+            found[row["size"]].append(_unpack(row["counts"]))
+        elsewhere = [np.concatenate(found[size] or [np.empty(0, np.int64)]) for size in range(1, order + 1)]
+        scores = word_scores(n_words, grams, elsewhere, int(found[0][0][0]) if found[0] else 0)
+        sums = np.bincount(np.repeat(np.arange(len(table)), n_words), scores, len(table)).astype(float)
         return pa.table({"doc_id": table.column("doc_id"), "n_words": n_words, "log_score": sums})
 
-    kind = "prefix int, block int, grams binary, counts binary"
-    requests = blocked.groupBy("block").applyInArrow(request, kind)
-    answers = requests.groupBy("prefix").applyInArrow(answer, kind)
-    return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    kind = "size int, part int, block int, grams binary, counts binary"
+    counts = blocked.groupBy("block").applyInArrow(count, kind)
+    answers = counts.groupBy("size", "part").applyInArrow(add_up, kind)
+    return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_words long, log_score double"
+    )
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language-model score of every document under the counts of all documents."""
+    """Language-model score of every document under the counts of all other documents."""
     return backoff_scores(read_table(spark, tables_dir, "documents")).withColumn(
         "mean_log_score", F.try_divide("log_score", "n_words")
     )
