@@ -43,10 +43,12 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 @dataclass
 class Grams:
-    """All n-grams of one size in a block: the word each ends with, and the distinct ones in order."""
+    """All n-grams of one size in a block, sorted: the word each ends with, its number and its document's share.
+
+    ``counts`` has the occurrences of each distinct n-gram.
+    """
 
     ends: np.ndarray
-    keys: np.ndarray
     counts: np.ndarray
     number: np.ndarray
     own: np.ndarray
@@ -58,18 +60,18 @@ class Grams:
         hashes, docs = hashes[order], docs[order]
         new = np.ones(len(hashes), bool)
         new[1:] = hashes[1:] != hashes[:-1]
-        number, other = np.cumsum(new) - 1, new.copy()
-        other[1:] |= docs[1:] != docs[:-1]
-        share = np.cumsum(other) - 1
-        return cls(ends[order], hashes[new], np.bincount(number), number, np.bincount(share)[share] if len(share) else share)
+        number = np.cumsum(new) - 1
+        new[1:] |= docs[1:] != docs[:-1]
+        shares = np.diff(np.flatnonzero(new), append=len(new))
+        return cls(ends[order], np.bincount(number), number, np.repeat(shares, shares))
 
     def in_other_documents(self, elsewhere: np.ndarray) -> np.ndarray:
         """Occurrences of each n-gram outside its document, given those of the distinct ones in other blocks."""
         return (self.counts + elsewhere)[self.number] - self.own
 
 
-def block_grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, list[Grams]]:
-    """Words per document of a block, and its n-grams of each size from 1 to ``order``."""
+def block_grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Words per document of a block, and the hash, last word and document of its n-grams of each size."""
     data, offsets = utf8(table.column("text").combine_chunks())
     n_words, found, begin = np.zeros(len(table), np.int64), defaultdict(list), 0
     for a, b in blocks(offsets):
@@ -80,10 +82,10 @@ def block_grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, lis
             found[size].append((hashes >> np.uint64(64 - bits), at + size - 1 + begin, words.text_of[at] + a))
         begin += len(words.hashes)
     none = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    return n_words, [Grams.of(*map(np.concatenate, zip(none, *found[size], strict=True))) for size in range(1, order + 1)]
+    return n_words, [tuple(map(np.concatenate, zip(none, *found[size], strict=True))) for size in range(1, order + 1)]
 
 
-def word_scores(n_words: np.ndarray, grams: list[Grams], elsewhere: list[np.ndarray], words_elsewhere: int) -> np.ndarray:
+def word_scores(n_words: np.ndarray, grams: list[tuple], elsewhere: list[np.ndarray], words_elsewhere: int) -> np.ndarray:
     """Natural log of the score of every word of a block.
 
     That is the share of the word after its context in other documents, with the longest context
@@ -93,7 +95,8 @@ def word_scores(n_words: np.ndarray, grams: list[Grams], elsewhere: list[np.ndar
     total = int(n_words.sum())
     others = np.repeat(np.maximum(total + words_elsewhere - n_words, 1), n_words)  # words of other documents
     seen = [others]
-    for g, found in zip(grams, elsewhere, strict=True):
+    for own, found in zip(grams, elsewhere, strict=True):
+        g = Grams.of(*own)
         seen.append(np.full(total, -1))
         seen[-1][g.ends] = g.in_other_documents(found)
     scores, penalty = np.full(total, np.nan), np.zeros(total)
@@ -124,10 +127,11 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         n_words, grams = block_grams(table, order, bits)
         # The number of words is the count of the empty n-gram.
         rows = [(0, 0, key[0].as_py(), _pack(np.zeros(1)), _pack(n_words.sum(keepdims=True)))]
-        for size, g in enumerate(grams, 1):
-            cuts = np.searchsorted(g.keys, edges)
+        for size, (hashes, _, _) in enumerate(grams, 1):
+            keys, counts = np.unique(hashes, return_counts=True)
+            cuts = np.searchsorted(keys, edges)
             rows += [
-                (size, part, key[0].as_py(), _pack(np.diff(g.keys[a:b], prepend=edges[part])), _pack(g.counts[a:b]))
+                (size, part, key[0].as_py(), _pack(np.diff(keys[a:b], prepend=edges[part])), _pack(counts[a:b]))
                 for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
             ]
         return pa.table(dict(zip(_COUNTS.names, map(list, zip(*rows, strict=True)), strict=True)), schema=_COUNTS)
@@ -135,9 +139,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def add_up(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_unpack(p)) for p in table.column("grams").to_pylist()]
         own = np.concatenate([_unpack(p) for p in table.column("counts").to_pylist()])
-        distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, number, own)
+        _, number = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(number, own).astype(np.int64)
         elsewhere = np.split(total[number] - own, np.cumsum([len(k) for k in keys])[:-1])
         back = table.set_column(4, "counts", pa.array([_pack(x) for x in elsewhere], pa.binary()))
         return back.set_column(3, "grams", pa.nulls(len(table), pa.binary()))
