@@ -25,7 +25,7 @@ from tallyline.llm.texts import NOT_SPACE, blocks, find_words, read_table, utf8
 #: Words in the longest n-grams, and what a word's share is multiplied by for each word of context given up.
 ORDER, BACKOFF = 3, 0.4
 #: Characters in a block of documents, and characters whose n-grams one part of a table counts, on average.
-BLOCK_CHARS, TABLE_CHARS = 8_000_000, 8_000_000
+BLOCK_CHARS, TABLE_CHARS = 4_000_000, 8_000_000
 #: Bits of a hash beyond those that number the characters: one n-gram in 16,000 at most shares its count.
 SPARE_BITS = 14
 
@@ -79,9 +79,9 @@ def block_grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, lis
         n_words[a:b] = np.diff(words.first)
         for size in range(1, order + 1):
             at, hashes = words.windows(size)
-            found[size].append((hashes >> np.uint64(64 - bits), at + size - 1 + begin, words.text_of[at] + a))
+            found[size].append((hashes >> np.uint64(64 - bits), (at + size - 1 + begin).astype(np.int32), (words.text_of[at] + a).astype(np.int32)))
         begin += len(words.hashes)
-    none = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    none = (np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32))
     return n_words, [tuple(map(np.concatenate, zip(none, *found[size], strict=True))) for size in range(1, order + 1)]
 
 
