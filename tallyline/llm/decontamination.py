@@ -119,6 +119,8 @@ def find_benchmark_text(
     for part in range(passes):
         block = windows.where(F.pmod("hash", F.lit(passes)) == part).collect()
         out = map_texts(out, _scanner(block), schema)
+        if part + 1 < passes:
+            out = stored(out)  # passes in one stage would hold all their windows at the same time
     return out
 
 

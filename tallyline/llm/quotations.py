@@ -62,7 +62,8 @@ def _replies(messages: DataFrame) -> DataFrame:
     # Who says a phrase three times has also said it once and twice.
     own = phrases.where("level = 0").withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
     quoted = phrases.where("level > 0").distinct()
-    first = own.groupBy("conv_id", "hash", "n").agg(F.min(F.struct("turn", "id")).alias("original"))
+    # A message without a turn can't have been before any other.
+    first = own.where(F.col("turn").isNotNull()).groupBy("conv_id", "hash", "n").agg(F.min(F.struct("turn", "id")).alias("original"))
     found = stored(
         quoted.join(first, ["conv_id", "hash", "n"]).where("original.turn < turn")
         .groupBy("conv_id", "id", "level", "original").agg(F.count("*").alias("matches"))
@@ -88,8 +89,9 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     Takes conv_id, turn, role and text. Returns these with ``thread``, the turn of the message
     that began the thread, and ``depth``, the number of replies from there. Sorting by conv_id,
     thread and turn puts every reply after what it answers; no conversation is gathered in one
-    row or task. Exact repeats of a row count once. A null text is empty; a message without a
-    turn answers nothing and begins its own thread.
+    row or task. Exact repeats of a row count once, and every other message comes out. A null text
+    is empty; a message without a turn or without a conversation answers nothing and begins its
+    own thread.
     """
     own = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
     own = stored(passages(own.withColumn("id", F.xxhash64("conv_id", "turn", "role", "text"))))
@@ -110,6 +112,6 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     begun = own.select("conv_id", F.col("id").alias("top"), F.col("turn").alias("thread"))
     places = links.join(begun, ["conv_id", "top"]).select("conv_id", "id", "thread", "depth")
     # Texts are shuffled once, when all else about a message is known.
-    return own.select("conv_id", "turn", "role", clean.alias("text"), "id").join(places, ["conv_id", "id"]).select(
-        "conv_id", "thread", "turn", "depth", "role", "text"
+    return own.select("conv_id", "turn", "role", clean.alias("text"), "id").join(places, ["conv_id", "id"], "left").select(
+        "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", F.coalesce("depth", F.lit(0).cast("long")).alias("depth"), "role", "text"
     )

@@ -32,10 +32,14 @@ RULES = (
 
 @dataclass
 class PathNode:
-    """Rules below one run of whole segments: ``ends`` maps the start of the next segment to a rule."""
+    """Rules below one run of whole segments: ``ends`` maps the start of the next segment to a rule.
+
+    ``lengths`` are those of such starts, so a long segment is tried at these alone.
+    """
 
     below: dict[str, PathNode] = field(default_factory=dict)
     ends: dict[str, tuple[str, str]] = field(default_factory=dict)
+    lengths: set[int] = field(default_factory=set)
 
 
 @dataclass
@@ -59,13 +63,13 @@ def build_trie(rules: Iterable[tuple[str, str, str]]) -> HostNode:
             step = step.below.setdefault(segment, PathNode())
         if step.ends.get(start, ("", ""))[1] != BLOCK:
             step.ends[start] = (host.lower() + path, verdict)
+            step.lengths.add(len(start))
     return root
 
 
 def _fitting(paths: PathNode, segments: list[str]) -> Iterator[tuple[str, str]]:
     for segment in segments:
-        if paths.ends:
-            yield from (paths.ends[segment[:n]] for n in range(len(segment) + 1) if segment[:n] in paths.ends)
+        yield from (paths.ends[segment[:n]] for n in paths.lengths if n <= len(segment) and segment[:n] in paths.ends)
         if (paths := paths.below.get(segment)) is None:
             return
 
@@ -99,7 +103,7 @@ def judge_urls(
     """Every row with a column ``judged``: host, path, deciding rule and verdict of its URL.
 
     A null URL and one without ``://`` have an empty host and path and fit no rule; then
-    ``otherwise`` is the verdict.
+    ``otherwise`` is the verdict. Repeated rows stay. The time for a URL is in proportion to its length.
     """
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 

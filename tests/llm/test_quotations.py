@@ -40,3 +40,13 @@ def test_long_chain_of_replies(spark):
     rows = [(1, i, "a", f"message {i}\n> message {i - 1}") for i in range(70)]
     got = reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {(r["turn"], r["thread"], r["depth"], r["text"]) for r in got} == {(i, 0, i, f"message {i}") for i in range(70)}
+
+
+def test_messages_without_turn_or_conversation_stay_and_hide_nothing(spark):
+    rows = [
+        (1, None, "a", "The first words."), (1, 0, "b", "The first words."), (1, 1, "c", "> The first words.\nIndeed."),
+        (None, 0, "a", "No conversation."), (None, 1, "b", "> No conversation.\nNone."), (None, None, None, None),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r["conv_id"], r["turn"], r["thread"], r["depth"]) for r in reply_threads(messages).collect()}
+    assert got == {(1, None, None, 0), (1, 0, 0, 0), (1, 1, 0, 1), (None, 0, 0, 0), (None, 1, 1, 0), (None, None, None, 0)}

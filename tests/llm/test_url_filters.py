@@ -1,4 +1,5 @@
 import random
+import time
 
 from tallyline.llm.url_filters import ALLOW, BLOCK, RULES, build_trie, judge_urls, longest_rule
 
@@ -36,3 +37,10 @@ def test_trie_finds_the_longest_rule_of_all():
             for verdict, rh, rp in rules if ("." + h).endswith("." + rh) and p.startswith(rp)
         ]
         assert longest_rule(trie, h, p) == (max(fits)[2:] if fits else (None, None))
+
+
+def test_long_paths_take_no_quadratic_time():
+    trie, began = build_trie(RULES), time.process_time()
+    for path in ("/" + "x" * 1_000_000, "/en/1" + "x" * 1_000_000, "/x" * 300_000):
+        assert longest_rule(trie, "a.org", path) == ("org/", ALLOW)
+    assert time.process_time() - began < 5
