@@ -650,28 +650,20 @@ def run_ledger_gateway_stream_match(
     spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
     from tallyline.streaming import matching
-    from tallyline.streaming import notices as live
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "ledger_gateway_stream_match")
-    return matching.matched_pairs(
-        live.live_credits(spark, tables_dir, work, cfg),
-        matching.live_topups(spark, tables_dir, work, cfg),
-    )
+    return matching.matched_pairs(spark, tables_dir, work, cfg)
 
 
 def run_unmatched_credit_alerts(
     spark: SparkSession, tables_dir: str, work: str | None = None, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
     from tallyline.streaming import matching
-    from tallyline.streaming import notices as live
 
     _tables(spark, tables_dir)
     work = work or run_folder(spark, "unmatched_credit_alerts")
-    return matching.unmatched_alerts(
-        live.live_credits(spark, tables_dir, work, cfg),
-        matching.live_topups(spark, tables_dir, work, cfg),
-    )
+    return matching.unmatched_alerts(spark, tables_dir, work, cfg)
 
 
 def run_settlement_stream_merge(

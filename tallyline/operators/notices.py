@@ -35,11 +35,12 @@ def nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def credit_parts(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+def credit_parts(notices: DataFrame, cfg: ReconConfig = DEFAULT, *also_by: Column) -> DataFrame:
     """What a set of notices says about each request, in a form that merges.
 
     ``merge_credit_parts`` combines the parts of any number of sets, so live
-    jobs can reduce each arrival on its own.
+    jobs can reduce each arrival on its own. ``also_by`` keeps a request's
+    parts apart by further columns.
     """
     credited = F.col("status") == cfg.credited
     first_notice = F.struct(
@@ -52,7 +53,7 @@ def credit_parts(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
         status_rank(F.col("status"), cfg).alias("rank"),
         F.col("status"),
     )
-    return notices.groupBy("request_id").agg(
+    return notices.groupBy("request_id", *also_by).agg(
         F.count_if(credited).alias("notices"),
         F.max(F.when(credited, F.col("transfer_amt"))).alias("amount"),
         F.min(F.when(credited, first_notice)).alias("first"),
@@ -61,9 +62,9 @@ def credit_parts(notices: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     )
 
 
-def merge_credit_parts(parts: DataFrame) -> DataFrame:
-    """One part per request from the parts of several sets of notices."""
-    return parts.groupBy("request_id").agg(
+def merge_credit_parts(parts: DataFrame, *also_by: Column) -> DataFrame:
+    """One part per request (and ``also_by``) from the parts of several sets of notices."""
+    return parts.groupBy("request_id", *also_by).agg(
         F.sum("notices").alias("notices"),
         F.max("amount").alias("amount"),
         F.min("first").alias("first"),

@@ -1,8 +1,8 @@
 """Keyed state tables kept current by merging new rows into them (upserts).
 
-A merge reads the table's current version, combines it with the new rows by
-the table's key and writes the next version; readers always see a whole
-version, and a merge that dies half-way leaves the previous one current.
+A table is split by a hash of its key. A merge combines the new rows with the
+parts they fall in and writes only those anew; one that dies half-way leaves
+the previous rows current.
 Merges are associative reductions (sums and ordered ``min``), so applying
 rows in any order or in any batching gives the same table.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT, ReconConfig
 from tallyline.operators.notices import latest_notice_order
-from tallyline.sources.sinks import read_current, write_version
+from tallyline.sources.keyed import hashed, merge_keyed, read_keyed
 
 
 # --------------------------------------------------------------- latest notice status
@@ -49,16 +49,17 @@ def latest_status_view(state: DataFrame) -> DataFrame:
 
 
 def upsert_latest_status(
-    spark: SparkSession, notices: DataFrame, root: str, cfg: ReconConfig = DEFAULT
+    spark: SparkSession, notices: DataFrame, root: str, cfg: ReconConfig = DEFAULT,
+    parts: int = 64,
 ) -> DataFrame:
     """Merge a batch of notices into the latest-status table under ``root``.
 
     A request's row is replaced only by a notice that wins the ordering
     (later ``received_at``, then status precedence, later transfer time,
     smaller transfer number), so an older notice never overwrites a newer
-    one. Returns the new table version in the report's columns.
+    one. Returns the whole table in the report's columns.
     """
-    batch = _notice_candidates(notices, cfg)
-    current = read_current(spark, root)
-    merged = _reduce_candidates(batch if current is None else current.unionByName(batch))
-    return latest_status_view(write_version(merged, root))
+    batch = _reduce_candidates(_notice_candidates(notices, cfg))
+    merge_keyed(batch, root, hashed("request_id", parts=parts), _reduce_candidates)
+    table = read_keyed(spark, root)
+    return latest_status_view(batch if table is None else table)

@@ -55,6 +55,12 @@ def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(found[-1]) if found else None
 
 
+def read_all_versions(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of every complete version, for outputs whose runs only add rows."""
+    found = versions(spark, folder)
+    return spark.read.parquet(*found) if found else None
+
+
 def partition_path(root: str, value: dt.date | int, column: str = DATE_COLUMN) -> str:
     return f"{root.rstrip('/')}/{column}={value}"
 

@@ -59,6 +59,20 @@ def batch_writer(
     return write
 
 
+def drain(
+    spark: SparkSession, tables_dir: str, name: str, work: str,
+    handle: Callable[[DataFrame, int], None],
+) -> None:
+    """Hand a table's new files to ``handle`` in batches; the checkpoint is kept under ``work``."""
+    run_until_drained(
+        stream_table(spark, tables_dir, name)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{work}/checkpoint_{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def take_in(
     spark: SparkSession, tables_dir: str, name: str, work: str,
     reduce: Callable[[DataFrame], DataFrame],
@@ -69,13 +83,7 @@ def take_in(
     ``work`` with the stream's checkpoint; nothing is held in memory between
     batches, and no row is ever too late.
     """
-    run_until_drained(
-        stream_table(spark, tables_dir, name)
-        .writeStream.foreachBatch(batch_writer(f"{work}/{name}", reduce))
-        .option("checkpointLocation", f"{work}/checkpoint_{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+    drain(spark, tables_dir, name, work, batch_writer(f"{work}/{name}", reduce))
     parts = read_parts(spark, f"{work}/{name}", "batch")
     return reduce(spark.createDataFrame([], DDL[name])) if parts is None else parts.drop("batch")
 

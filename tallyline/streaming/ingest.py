@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.config import DEFAULT, ReconConfig
 from tallyline.operators.settlements import SETTLEMENT_KEY
 from tallyline.plans import statement
-from tallyline.sources.tables import SETTLEMENTS, STATEMENT_LINES
-from tallyline.streaming.common import take_in
+from tallyline.sources.keyed import hashed, merge_keyed, read_keyed, write_parts
+from tallyline.sources.tables import DDL, SETTLEMENTS, STATEMENT_LINES
+from tallyline.streaming.common import drain, take_in
 
 
 def ingest_statements(
@@ -33,16 +34,33 @@ def ingested_statements(typed: DataFrame) -> DataFrame:
 
 
 def _settlement_parts(settlements: DataFrame) -> DataFrame:
+    """Rows that settle the same thing as one, with its last load."""
     return settlements.groupBy(*SETTLEMENT_KEY).agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def merge_settlements(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """Per RRN: settled amount over distinct settlements, agents, dates, last load."""
-    parts = take_in(spark, tables_dir, SETTLEMENTS, work, _settlement_parts)
-    return _settlement_parts(parts).groupBy("rrn_num").agg(
+def _totals(settlements: DataFrame) -> DataFrame:
+    return settlements.groupBy("rrn_num").agg(
         F.sum("amount").cast("decimal(38,2)").alias("settled_amount"),
         F.count_distinct("aggent_id").cast("bigint").alias("agents"),
         F.min("value_date").alias("first_value_date"),
         F.max("value_date").alias("last_value_date"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+
+
+def merge_settlements(spark: SparkSession, tables_dir: str, work: str, parts: int = 64) -> DataFrame:
+    """Per RRN: settled amount over distinct settlements, agents, dates, last load.
+
+    Distinct settlements and the totals per RRN are two tables split alike by
+    a hash of the RRN. A batch merges its rows into the first and replaces
+    the totals of only those parts.
+    """
+    rule = hashed("rrn_num", parts=parts)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merged = merge_keyed(_settlement_parts(batch), f"{work}/settlements", rule, _settlement_parts)
+        write_parts(_totals(merged), f"{work}/totals", rule)
+
+    drain(spark, tables_dir, SETTLEMENTS, work, merge)
+    totals = read_keyed(spark, f"{work}/totals")
+    return _totals(spark.createDataFrame([], DDL[SETTLEMENTS])) if totals is None else totals
