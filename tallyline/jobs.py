@@ -22,7 +22,7 @@ from tallyline.config import (
     ReconConfig,
 )
 from tallyline.operators.notices import credited_transfers
-from tallyline.plans import analytics, breaks, holders, recon, reports, state, statement
+from tallyline.plans import analytics, breaks, holders, lifecycle, recon, reports, state, statement, wallets
 from tallyline.session import apply_runtime_defaults, output_folder, run_folder, shared_dir
 from tallyline.sources import sinks
 from tallyline.sources.statement_files import lines_of_files
@@ -731,6 +731,20 @@ def run_split_credit_matching(
     return split_credit_matching(_credited(t, cfg, reused=True), t.holders, t.settlements)
 
 
+def run_transfer_lifecycle(
+    spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
+) -> DataFrame:
+    """Trace every notified transfer through all four systems."""
+    t = _tables(spark, tables_dir)
+    typed = statement.statement_backfill(t.statement_lines, cfg)
+    return lifecycle.transfer_lifecycle(t.notices, t.ledger, typed, t.settlements, cfg)
+
+
+def run_wallet_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every wallet its monthly account statement."""
+    return wallets.wallet_monthly_statement(_tables(spark, tables_dir).ledger)
+
+
 def run_statement_credit_without_notice(
     spark: SparkSession, tables_dir: str, cfg: ReconConfig = DEFAULT
 ) -> DataFrame:
