@@ -79,20 +79,22 @@ def take_in_partners(
         merge_keyed(near, f"{work}/matched", TOPUP_DAY, DataFrame.distinct)
 
     def take_notices(notices: DataFrame, _: int) -> None:
-        new = _credits(notices, cfg)
+        new = _credits(notices, cfg).persist()
         merged = merge_keyed(new, f"{work}/credits", TRANSFER_DAY, _merged_by_day)
         days = _days_around(new, TRANSFER_DAY, before, after)
         topups = read_keyed(notices.sparkSession, f"{work}/topups", days)
         if topups is not None:
             keep_matched(merged.join(new.select("request_id"), "request_id", "left_semi"), topups)
+        new.unpersist()
 
     def take_ledger(ledger: DataFrame, _: int) -> None:
-        new = _topups(ledger, cfg)
+        new = _topups(ledger, cfg).persist()
         merge_keyed(new, f"{work}/topups", TOPUP_DAY, DataFrame.distinct)
         days = _days_around(new, TOPUP_DAY, after, before)
         credits = read_keyed(ledger.sparkSession, f"{work}/credits", days)
         if credits is not None:
             keep_matched(credits, new)
+        new.unpersist()
 
     drain(spark, tables_dir, NOTICES, work, take_notices)
     drain(spark, tables_dir, LEDGER, work, take_ledger)
