@@ -1,10 +1,10 @@
 """Running totals and positions within large ordered groups, without hot tasks.
 
 A window over a whole group (say, the hub wallet's month) runs in one task
-however big the group is. Here a group is cut into day blocks: a window
-inside each (group, day) block gives the within-block running figures, and
-a window over one row per (group, day) gives the totals of all earlier
-blocks, which are added back. The result equals the single-window one.
+however big the group is. Here a group is cut into blocks, say one per hour:
+a window inside each block gives the within-block running figures, and a
+window over one row per block gives the totals of all earlier blocks, which
+are added back. The result equals the single-window one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def blocked_running_sum(
 ) -> DataFrame:
     """Add a running sum of ``value`` and a 1-based position within ``group``.
 
-    ``block`` must be constant within a run of the order (e.g. the day of
+    ``block`` must be constant within a run of the order (e.g. the hour of
     the ordering timestamp), so that blocks follow each other in order.
     Within-block figures and block totals are windows over the same
     (group, block) partitioning, so the input is shuffled once; the block

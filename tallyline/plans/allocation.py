@@ -24,7 +24,7 @@ def fifo_settlement_allocation(
     in (value date, RRN NULL last, amount) order each tile a running total;
     transfer i covers (T_i - a_i, T_i] and settlement j (S_j - s_j, S_j].
     Every overlapping pair is one row, ``allocated`` its overlap. Running
-    totals are computed in day blocks and pairs found by bucketed
+    totals are computed in blocks within a day and pairs found by bucketed
     equi-joins, so the hub agent is spread over many tasks.
     """
     agents = retailer_agents(holder_current_mapping(holders))
@@ -33,12 +33,12 @@ def fifo_settlement_allocation(
             credited, agents.withColumnRenamed("retailer_id", "client_id"), ["client_id"], "inner"
         )
         .select(
-            "aggent_id", "request_id", "transfer_timestamp", "business_date",
+            "aggent_id", "request_id", "transfer_timestamp",
             F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY).alias("t_amount"),
         )
     )
     t_run = blocked_running_sum(
-        transfers, ["aggent_id"], F.col("business_date"),
+        transfers, ["aggent_id"], F.date_trunc("hour", "transfer_timestamp"),
         ["transfer_timestamp", "request_id"], "t_amount", "t_end", "_t_pos",
     ).select(
         "aggent_id", "request_id",
@@ -47,8 +47,10 @@ def fifo_settlement_allocation(
     dist = distinct_settlements(settlements).select(
         "aggent_id", "rrn_num", "value_date", F.col("amount").cast(MONEY).alias("s_amount")
     )
+    # Blocks follow the order below: a day's settlements by the first digits of their RRN.
+    no_rrn, first_digits = F.col("rrn_num").isNull(), F.coalesce(F.substring("rrn_num", 1, 5), F.lit(""))
     s_run = blocked_running_sum(
-        dist, ["aggent_id"], F.col("value_date"),
+        dist, ["aggent_id"], F.struct("value_date", no_rrn.alias("no_rrn"), first_digits.alias("digits")),
         ["value_date", F.col("rrn_num").asc_nulls_last(), "s_amount"], "s_amount", "s_end", "_s_pos",
     ).select(
         "aggent_id", "rrn_num", "value_date",

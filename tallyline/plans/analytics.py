@@ -118,7 +118,7 @@ def wallet_topup_running_total(ledger: DataFrame, cfg: ReconConfig = DEFAULT) ->
     running = blocked_running_sum(
         tops,
         group=["retailer_wallet_id", "month"],
-        block=F.to_date("transfer_date"),
+        block=F.date_trunc("hour", "transfer_date"),
         order=["transfer_date", "ledger_txn_id"],
         value="amount_transferred",
         sum_name="month_to_date",
