@@ -80,7 +80,11 @@ def lookup_join(
     parts of its key by a hash of its values (so a repeated task sends it the
     same way), and every table row is repeated once per part. Rows with a
     NULL key are spread alike and match nothing.
+
+    Both sides are shuffled. Spark's size estimate counts neither the repeats nor
+    what the table's files unpack to, so it may send a large table through the
+    driver to every executor.
     """
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
     repeated = table.withColumn(SPREAD, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return rows.withColumn(SPREAD, part).join(repeated, [*keys, SPREAD], how).drop(SPREAD)
+    return rows.withColumn(SPREAD, part).join(repeated.hint("merge"), [*keys, SPREAD], how).drop(SPREAD)

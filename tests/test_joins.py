@@ -32,3 +32,11 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, shuffled_joins, how):
     assert bag(joined.collect()) == bag(rows.join(table, "client", how).collect())
     hub = joined.where(F.col("client") == "hub")
     assert hub.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_table_that_looks_small_is_not_broadcast(spark):
+    rows = spark.range(1000).select("id", F.lit("hub").alias("client"))
+    table = spark.createDataFrame([("hub", 1)], "client STRING, agent INT")
+    joined = lookup_join(rows, table, ["client"])
+    assert joined.where("agent = 1").count() == 1000
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
