@@ -72,7 +72,10 @@ def topup_anomaly_scores(credited: DataFrame, min_history: int = 5) -> DataFrame
 
 
 def retailer_features(credited: DataFrame, rails: tuple[str, ...]) -> DataFrame:
-    """Behaviour features per retailer: frequency, typical amount, rail and day-part mix."""
+    """Behaviour features per retailer: frequency, typical amount, rail and day-part mix.
+
+    Rail shares are of the transfers whose rail is known, and 0 for a retailer without any.
+    """
     active_days = F.count_distinct("business_date")
     feats = [
         F.count(F.lit(1)).alias("transfers"),
@@ -81,7 +84,7 @@ def retailer_features(credited: DataFrame, rails: tuple[str, ...]) -> DataFrame:
         F.avg(F.ln(F.col("amount").cast("double"))).alias("mean_log_amount"),
     ]
     for r in rails:
-        feats.append(F.avg((F.col("rail") == r).cast("double")).alias(f"share_{r.lower()}"))
+        feats.append(F.coalesce(F.avg((F.col("rail") == r).cast("double")), F.lit(0.0)).alias(f"share_{r.lower()}"))
     hour = F.hour("transfer_timestamp")
     for name, lo, hi in DAY_PARTS:
         feats.append(F.avg(((hour >= lo) & (hour < hi)).cast("double")).alias(f"share_{name}"))
@@ -105,7 +108,8 @@ def retailer_segments(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = retailer_features(credited, rails).withColumn(
+    # Scaling and clustering read the features many times, so they are computed once.
+    feats = retailer_features(credited, rails).checkpoint().withColumn(
         "log_rate", F.log1p("per_active_day")
     ).withColumn("log_median", F.log1p("median_amount"))
     cols = ["log_rate", "log_median"] + [f"share_{r.lower()}" for r in rails] + [

@@ -6,11 +6,12 @@ import datetime as dt
 import math
 import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
 from tallyline import jobs
-from tallyline.plans.behaviour import daily_rail_volume, forecast_backtest
+from tallyline.plans.behaviour import daily_rail_volume, forecast_backtest, retailer_segments
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,16 @@ def test_segments_cover_every_retailer_once_and_are_reproducible(spark, tables,
     assert set(first.values()) <= set(range(5)) and len(set(first.values())) > 1
     again = {r["client_id"]: r["segment"] for r in jobs.run_retailer_segments(spark, tables).collect()}
     assert again == first
+
+
+def test_a_retailer_without_any_known_rail_has_a_segment(spark):
+    day = dt.datetime(2024, 3, 1)
+    rows = [
+        (f"r{n % 4}", "UPI" if n % 4 else None, Decimal(100 + n), day + dt.timedelta(hours=5 * n), day.date())
+        for n in range(24)
+    ]
+    transfers = spark.createDataFrame(
+        rows, "client_id STRING, rail STRING, amount DECIMAL(18,2), transfer_timestamp TIMESTAMP_NTZ, business_date DATE"
+    )
+    got = {r["client_id"]: r["share_upi"] for r in retailer_segments(transfers, ("UPI", "IMPS"), k=2).collect()}
+    assert got == {"r0": 0.0, "r1": 1.0, "r2": 1.0, "r3": 1.0}
