@@ -7,7 +7,7 @@ import pytest
 from odd_texts import made_up_texts
 
 from tallyline.llm import suffix_dedup
-from tallyline.llm.suffix_dedup import common_prefixes, heads, remove_repeats, suffix_array
+from tallyline.llm.suffix_dedup import common_prefixes, documents_without_repeats, heads, remove_repeats, suffix_array
 
 
 def brute_force(texts, length):
@@ -56,3 +56,12 @@ def test_empty_tables_and_repeated_rows(spark):
     got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(docs).collect())
     assert got == [(1, 399, 0, 0), (2, 0, 0, 0), (3, 500, 500, 1), (3, 500, 500, 1), (4, 0, 0, 0)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_documents_come_with_the_text_that_is_left(spark, tmp_path):
+    # Made-up texts, of which two share a passage.
+    shared = "".join(chr(0x4E00 + i) for i in range(200))
+    rows = [(1, "before " + shared + " after"), (2, chr(0xE9) + shared + "!"), (3, "alone"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["text"] for r in documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert got == {1: "before  after", 2: chr(0xE9) + "!", 3: "alone", 4: ""}
