@@ -8,6 +8,7 @@ from odd_texts import made_up_texts
 
 from tallyline.llm import suffix_dedup
 from tallyline.llm.suffix_dedup import common_prefixes, documents_without_repeats, heads, remove_repeats, suffix_array
+from tallyline.llm.texts import byte_hashes
 
 
 def brute_force(texts, length):
@@ -51,6 +52,32 @@ def test_removed_bytes_equal_brute_force_in_few_shards_and_many(spark, monkeypat
         assert (bytes(got[i][0]), *got[i][1:]) == row, i
 
 
+def test_shards_of_long_chunks_stay_small(spark, monkeypatch, tmp_path):
+    search_shard = suffix_dedup._search_shard
+
+    def noting_sizes(length):
+        search = search_shard(length)
+
+        def search_and_note(table):
+            size = sum(map(len, table.column("text").to_pylist()))
+            (tmp_path / f"{os.getpid()}-{random.random()}").write_text(str(size))
+            return search(table)
+
+        return search_and_note
+
+    monkeypatch.setattr(suffix_dedup, "_search_shard", noting_sizes)
+    monkeypatch.setattr(suffix_dedup, "SHARD_CHUNKS", 20)
+    # Made-up texts of random letters. All hold one string of low hash, again and again, so all their starts share a key.
+    letters = np.random.default_rng(3).integers(97, 123, 1_000_000, dtype=np.uint8)
+    at = int(byte_hashes(letters, suffix_dedup.GRAM).argmin())
+    common, fill = letters[at : at + suffix_dedup.GRAM].tobytes().decode(), letters.tobytes().decode()
+    texts = ["".join(common + fill[200 * k : 200 * k + 200] for k in range(9 * i, 9 * i + 9)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["n_removed"] for r in remove_repeats(docs).collect()} == {0}
+    sizes = [int(p.read_text()) for p in tmp_path.iterdir()]
+    assert sum(sizes) > 100_000 and max(sizes) < 30_000
+
+
 def test_empty_tables_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "x" * 399), (2, None), (3, "ab" * 250), (3, "ab" * 250), (4, "")], "doc_id long, text string")
     got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(docs).collect())
