@@ -64,7 +64,7 @@ class WordEncoder:
         whole = {t for t in texts if any(c in t for c in _SEPARATORS)}
         self.chunks.update((t, b"".join([self._piece(p) for p, _ in self.split(self.normalize(t))])) for t in whole)
         chunks = [[t] if t in whole else t.split() for t in texts]
-        new = list({c for own in chunks for c in own if c not in self.chunks})
+        new = list(set().union(*chunks).difference(self.chunks))
         for at in range(0, len(new), TOGETHER):
             self._learn(new[at : at + TOGETHER])
         return [b"".join(map(self.chunks.__getitem__, own)) for own in chunks]
